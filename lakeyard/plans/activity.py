@@ -167,3 +167,36 @@ def time_bucket_batches(spark: SparkSession, folder: str, width_seconds: int = 3
                                   "received_at", width_seconds)
     return conform(out, "batch_id bigint, batch_start timestamp_ntz, batch_end timestamp_ntz, n_rows bigint, "
                         "n_users bigint, min_event_time timestamp_ntz, max_event_time timestamp_ntz")
+
+
+STREAM_HOURLY_EVENT_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start,
+       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       lower(trim(event_name, {_TRIM_CHARS})) AS event_name, COUNT(DISTINCT event_id) AS events
+FROM app_events GROUP BY 1, 2, 3
+"""
+
+
+def stream_hourly_event_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Distinct events per hour of event time and normalised name, maintained
+    by a restartable streaming aggregation over events in arrival order."""
+    from lakeyard.streaming.events import hourly_event_counts_stream
+    root = root or run_folder(spark, "hourly_events")
+    return conform(hourly_event_counts_stream(spark, folder, root),
+                   "window_start timestamp_ntz, window_end timestamp_ntz, event_name string, events bigint")
+
+
+STREAM_USER_DAY_ACTIVITY_SQL = """
+SELECT user_id, CAST(event_time AS DATE) AS event_date, COUNT(*) AS num_events,
+       COUNT(DISTINCT event_name) AS num_event_types
+FROM (SELECT DISTINCT * FROM app_events) t GROUP BY 1, 2
+"""
+
+
+def stream_user_day_activity(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Per-user daily activity maintained from the event stream, each event
+    counted once."""
+    from lakeyard.streaming.events import user_day_activity_stream
+    root = root or run_folder(spark, "user_day_activity")
+    return conform(user_day_activity_stream(spark, folder, root),
+                   "user_id bigint, event_date date, num_events bigint, num_event_types bigint")

@@ -644,9 +644,15 @@ GROUP BY GROUPING SETS ((month_start, country, category), (month_start, country)
 def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sales at five grouping levels, tagged 0 (month, country, category) to
     4 (grand total), computed from a pre-aggregate at the finest level."""
-    star = star_join(fact(spark, folder, "product_id", "store_id", "date_id", "sales_amount", "cost_amount"), [
-        (dim(spark, folder, "dim_product", "product_id", "category"), "product_id"),
-        (dim(spark, folder, "dim_store", "store_id", "country"), "store_id"),
+    return sales_summary_of(fact(spark, folder), read_table(spark, folder, "dim_product"),
+                            read_table(spark, folder, "dim_store"))
+
+
+def sales_summary_of(facts: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """:func:`sales_summary` over given fact, product and store tables."""
+    star = star_join(facts.select("product_id", "store_id", "date_id", "sales_amount", "cost_amount"), [
+        (products.select("product_id", "category"), "product_id"),
+        (stores.select("store_id", "country"), "store_id"),
     ])
     dims = ["month_start", "country", "category"]
     pre = star.groupBy(_month_start().alias("month_start"), "country", "category").agg(

@@ -65,7 +65,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_stream_table(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw table ``name`` as a stream of its files, in file order."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    return read_stream_files(spark, table_path(folder, name), RAW_SCHEMAS[name], max_files_per_trigger)
+
+
+def read_stream_files(spark: SparkSession, path: str, schema: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files at ``path`` (a folder, or a single file) as a stream.
+
+    The last path segment is given as a one-choice glob (``{name}``), which
+    matches exactly that file or folder; a plain path would be taken as the
+    base folder, which a single file cannot be."""
+    parent, _, last = path.rstrip("/").rpartition("/")
+    if not any(ch in last for ch in "{}[]*?"):
+        path = f"{parent}/{{{last}}}"
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(path)
