@@ -73,45 +73,49 @@ def measure_statistics(df: DataFrame, by: Sequence[str], measure: str) -> DataFr
     return base.join(med, list(by), "left")
 
 
-def exact_median(df: DataFrame, by: Sequence[str], measure: str, buckets: int = 512) -> DataFrame:
+def exact_median(df: DataFrame, by: Sequence[str], measure: str, buckets: int = 1000,
+                 band: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """Exact median of ``measure`` per group (mean of the two middle values for
     an even count), as a double, without gathering a group in one task.
 
-    1. Count rows per (group, value), combined map-side.
-    2. Cut each group's values into about ``buckets`` ranges at approximate
-       quantiles and count each range exactly.
-    3. Find the range holding the middle rank(s) and resolve the exact values
-       inside that range only.
+    1. A mergeable sketch per group gives values a little below and above the
+       middle (the ``0.5 - band`` and ``0.5 + band`` quantiles, rank error about
+       1 / ``accuracy``), and the exact count.
+    2. Rows are counted per (group, value), combined map-side, and each value
+       is placed in one of ``buckets`` equal-width buckets between those two
+       values (bucket 0 below, ``buckets + 1`` above); each bucket is counted
+       exactly.
+    3. Cumulative bucket counts locate the bucket holding each middle rank;
+       only that bucket's values are ordered to find the exact value.
     The answer is exact whatever the sketch's error; the sketch only decides
-    how evenly the work is split.
+    how little work step 3 has.
     """
     keys = list(by)
-    vc = df.where(F.col(measure).isNotNull()).groupBy(*keys, measure).agg(F.count("*").alias("_c"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = vc.groupBy(*keys).agg(
-        F.percentile_approx(F.col(measure).cast("double"), probs, 10 * buckets).alias("_cuts"),
-        F.sum("_c").alias("_n"),
-    )
     v = F.col(measure).cast("double")
-    placed = (vc.join(cuts, keys)
-                .withColumn("_b", F.size(F.filter("_cuts", lambda b: b < v))))
+    present = df.where(F.col(measure).isNotNull())
+    stats = present.groupBy(*keys).agg(
+        F.percentile_approx(v, [0.5 - band, 0.5 + band], accuracy).alias("_q"), F.count("*").alias("_n"))
+    vc = present.groupBy(*keys, measure).agg(F.count("*").alias("_c"))
+    lo, hi = F.col("_q")[0], F.col("_q")[1]
+    b = F.when(lo < hi, F.width_bucket(v, lo, hi, F.lit(buckets))).otherwise(
+        F.when(v < lo, 0).when(v == lo, 1).otherwise(buckets + 1))
+    placed = vc.join(stats, keys).withColumn("_b", b.cast("long"))
     per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
-    w = F.sum("_bc").over(_window(keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
-    ranges = (per_bucket.withColumn("_hi", w)
+    upto = F.sum("_bc").over(_window(keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    r1 = F.floor((F.col("_n") + 1) / 2)
+    r2 = F.floor(F.col("_n") / 2) + 1
+    ranges = (per_bucket.withColumn("_hi", upto)
                         .withColumn("_lo", F.col("_hi") - F.col("_bc"))
-                        .withColumn("_r1", F.floor((F.col("_n") + 1) / 2))
-                        .withColumn("_r2", F.floor(F.col("_n") / 2) + 1)
-                        .where(((F.col("_r1") > F.col("_lo")) & (F.col("_r1") <= F.col("_hi")))
-                               | ((F.col("_r2") > F.col("_lo")) & (F.col("_r2") <= F.col("_hi"))))
-                        .select(*keys, "_b", "_lo", "_n", "_r1", "_r2"))
+                        .where(((r1 > F.col("_lo")) & (r1 <= F.col("_hi")))
+                               | ((r2 > F.col("_lo")) & (r2 <= F.col("_hi"))))
+                        .select(*keys, "_b", "_lo"))
     inside = placed.join(ranges, keys + ["_b"])
     run = F.sum("_c").over(_window(keys + ["_b"]).orderBy(measure).rowsBetween(Window.unboundedPreceding, 0))
-    located = (inside.withColumn("_hi", F.col("_lo") + run)
-                     .withColumn("_from", F.col("_hi") - F.col("_c")))
-    hit1 = F.when((F.col("_r1") > F.col("_from")) & (F.col("_r1") <= F.col("_hi")), v)
-    hit2 = F.when((F.col("_r2") > F.col("_from")) & (F.col("_r2") <= F.col("_hi")), v)
-    return (located.groupBy(*keys)
-                   .agg(((F.max(hit1) + F.max(hit2)) / 2).alias("median")))
+    located = (inside.withColumn("_to", F.col("_lo") + run)
+                     .withColumn("_from", F.col("_to") - F.col("_c")))
+    hit1 = F.when((r1 > F.col("_from")) & (r1 <= F.col("_to")), v)
+    hit2 = F.when((r2 > F.col("_from")) & (r2 <= F.col("_to")), v)
+    return located.groupBy(*keys).agg(((F.max(hit1) + F.max(hit2)) / 2).alias("median"))
 
 
 def _window(keys):
