@@ -105,6 +105,18 @@ def load_history_row(spark: SparkSession, batch_id: str, pipeline: str, table: s
         "row_count_staging bigint, row_count_dw bigint, load_ts timestamp")
 
 
+def stage_batch(df: DataFrame, target: str, batch_id: str, load_ts, schema: str | None = None) -> int:
+    """Append one batch to a staging table partitioned by ``batch_id``: rows
+    are cast to ``schema`` (when given) but not cleansed, and tagged with the
+    batch id and the load time. Returns the number of rows staged, counted
+    while writing."""
+    from lakeyard.functions.schema import conform
+    from lakeyard.sources.files import write_parquet_counted
+    rows = conform(df, schema) if schema else df
+    tagged = rows.withColumns({"batch_id": F.lit(batch_id), "load_ts": F.lit(load_ts).cast("timestamp")})
+    return write_parquet_counted(tagged, target, mode="append", partition_by=["batch_id"])
+
+
 def backfill_load_counts(history: DataFrame, counts: DataFrame) -> DataFrame:
     """Set ``row_count_dw`` where (batch_id, pipeline, table_name) match."""
     return update_by_key(history, counts, ["batch_id", "pipeline", "table_name"], ["row_count_dw"])

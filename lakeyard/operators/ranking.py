@@ -88,15 +88,20 @@ def sequence_number(df: DataFrame, key: str, name: str, descending: bool = False
     if n <= SINGLE_TASK_ROWS and buckets is None:
         return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + base).cast("long"))
     k = buckets or max(2, n // (SINGLE_TASK_ROWS // 4))
-    cuts = df.approxQuantile(key, [i / k for i in range(1, k)], 1.0 / (4 * k))
-    cuts = sorted(set(cuts))
-    arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    v = F.col(key).cast("double")
-    pos = F.size(F.filter(arr, lambda b: b <= v))
-    bucket = (F.lit(len(cuts)) - pos) if descending else pos
+    cuts = sorted(set(df.approxQuantile(key, [i / k for i in range(1, k)], 1.0 / (4 * k))))
+    splits = [float("-inf"), *cuts, float("inf")]
+    # A JVM-side binary search over the cut points places each row; null keys
+    # get the extra bucket len(splits) - 1.
+    from pyspark.ml.feature import Bucketizer
+    placer = Bucketizer(splits=splits, inputCol="_key", outputCol="_b", handleInvalid="keep")
+    placed = placer.transform(df.withColumn("_key", F.col(key).cast("double")))
+    last = len(splits) - 2
+    b = F.col("_b").cast("int")
+    bucket = (F.lit(last) - b) if descending else b
     # Nulls sort last ascending and first descending, as Spark orders them.
-    bucket = F.when(v.isNull(), F.lit(-1 if descending else len(cuts) + 1)).otherwise(bucket)
-    tagged = df.withColumn("_bucket", bucket)
+    bucket = F.when(F.col("_key").isNull(), F.lit(-1 if descending else last + 1)).otherwise(bucket)
+    df = placed.withColumn("_bucket", bucket).drop("_b", "_key")
+    tagged = df
     counts = tagged.groupBy("_bucket").agg(F.count("*").alias("_bn"))
     offsets = counts.withColumn(
         "_off", F.sum("_bn").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
@@ -117,3 +122,12 @@ def ntile_from_position(position: Column, total: Column | int, tiles: int) -> Co
     return F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1).otherwise(
         r + F.floor((position - big - 1) / F.greatest(q, F.lit(1))) + 1
     ).cast("int")
+
+
+def sample_rows(df: DataFrame, keys: Sequence[str], n: int, seed: int, name: str = "sample_rank") -> DataFrame:
+    """A repeatable sample: the ``n`` distinct keys with the smallest MD5 of
+    '<seed>:<key values joined by ":">', ranked from 1. The same seed and data
+    give the same sample however the data is partitioned."""
+    text = F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
+    keyed = df.select(*keys).distinct().withColumn("_digest", F.md5(text))
+    return top_k(keyed, [F.col("_digest").asc(), *[F.col(k).asc() for k in keys]], n, name).drop("_digest")

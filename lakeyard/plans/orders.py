@@ -30,7 +30,7 @@ from lakeyard.operators.quality import (
     reconcile,
     schema_drift as drift_report,
 )
-from lakeyard.operators.ranking import sequence_number, top_k
+from lakeyard.operators.ranking import sample_rows, sequence_number
 from lakeyard.session import run_folder
 from lakeyard.sources.catalog import (
     create_table_if_absent,
@@ -581,9 +581,7 @@ QUALIFY sample_rank <= 100
 def sample_orders(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable sample: the ``n`` orders with the smallest MD5 of
     '<seed>:<order_id>', ranked from 1. Independent of partitioning."""
-    ids = read_table(spark, folder, "src_orders").select("order_id").distinct()
-    keyed = ids.withColumn("_digest", F.md5(F.concat(F.lit(f"{seed}:"), F.col("order_id").cast("string"))))
-    out = top_k(keyed, [F.col("_digest").asc(), F.col("order_id").asc()], n, "sample_rank")
+    out = sample_rows(read_table(spark, folder, "src_orders"), ["order_id"], n, seed)
     return conform(out, "order_id bigint, sample_rank int")
 
 

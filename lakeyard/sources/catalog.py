@@ -73,3 +73,25 @@ def publish_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> list[
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return list(frames)
+
+
+def reload_csv_table(spark: SparkSession, path: str, schema: str, database: str, table: str,
+                     root: str) -> int:
+    """Truncate-and-load: replace ``database.table`` with a typed CSV (header
+    skipped, columns by position). The first malformed row fails the load and
+    the old contents stay. Returns the rows loaded."""
+    from lakeyard.sources.files import read_csv
+    replace_table(spark, read_csv(spark, path, schema), database, table, root)
+    return spark.table(f"`{database}`.`{table}`").count()
+
+
+def append_csv_table(spark: SparkSession, path: str, schema: str, database: str, table: str) -> int:
+    """Typed append of a CSV into an existing table; any bad row fails the
+    whole load (nothing is appended). Returns the rows appended."""
+    from lakeyard.sources.files import read_csv
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    obs = Observation(f"append_{table}")
+    read_csv(spark, path, schema).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
+        f"`{database}`.`{table}`")
+    return int(obs.get["rows"])

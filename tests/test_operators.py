@@ -277,3 +277,30 @@ def test_snapshot_diffs(spark):
     assert got == [(1, "delete"), (2, "update"), (4, "insert")]
     cand = sorted((r["k"], r["change"]) for r in diff_candidates(old, new, ["k"], ["v"], ["v"]).collect())
     assert cand == [(2, "update"), (4, "insert")]
+
+
+def test_sample_is_repeatable_and_partition_independent(spark):
+    from lakeyard.operators.ranking import sample_rows
+    df = spark.range(0, 1000).withColumnRenamed("id", "k")
+    a = sample_rows(df, ["k"], 10, 42).collect()
+    b = sample_rows(df.repartition(7), ["k"], 10, 42).collect()
+    assert a == b and [r["sample_rank"] for r in a] == list(range(1, 11))
+
+
+def test_stage_batch_and_csv_table_loads(spark, scratch):
+    import datetime as _dt
+    from lakeyard.operators.loading import stage_batch
+    from lakeyard.sources.catalog import append_csv_table, ensure_database, recreate_table, reload_csv_table
+    df = spark.createDataFrame([(1, "a"), (1, "a")], "k int, v string")
+    assert stage_batch(df, f"{scratch}/stage", "2024-01-01", _dt.datetime(2024, 1, 1)) == 2
+    assert stage_batch(df, f"{scratch}/stage", "2024-01-02", _dt.datetime(2024, 1, 2)) == 2
+    assert spark.read.parquet(f"{scratch}/stage").where("batch_id = '2024-01-02'").count() == 2
+    path = f"{scratch}/t.csv"
+    with open(path, "w") as f:
+        f.write("k,v\n1,a\n2,b\n")
+    ensure_database(spark, "lakeyard_test", scratch)
+    assert reload_csv_table(spark, path, "k int, v string", "lakeyard_test", "t", scratch) == 2
+    assert reload_csv_table(spark, path, "k int, v string", "lakeyard_test", "t", scratch) == 2
+    recreate_table(spark, "lakeyard_test", "u", "k int, v string", scratch)
+    assert append_csv_table(spark, path, "k int, v string", "lakeyard_test", "u") == 2
+    assert spark.table("lakeyard_test.u").count() == 2
