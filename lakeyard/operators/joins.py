@@ -13,13 +13,31 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Proven row bounds of file-backed frames, by (plan, input files). A rewrite
+# of the input produces new file names, so it never reuses an old proof.
+_PROVEN: dict[tuple, int] = {}
+_PROVEN_LIMIT = 512
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it is proven to hold at most
     ``max_rows`` rows; otherwise ``df`` unchanged, so the join shuffles.
 
-    The proof is a count that stops after ``max_rows + 1`` rows.
+    The proof is a count that stops after ``max_rows + 1`` rows. For frames
+    read from files it is remembered per plan and input file list, so the
+    same dimension projection is counted once per session.
     """
-    n = df.limit(max_rows + 1).count()
+    key = None
+    files = tuple(sorted(df.inputFiles()))
+    if files:
+        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
+    n = _PROVEN.get(key) if key else None
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        if key:
+            if len(_PROVEN) >= _PROVEN_LIMIT:
+                _PROVEN.clear()
+            _PROVEN[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -67,23 +67,20 @@ def check_inputs(spark: SparkSession, folder: str, names: Sequence[str], suffix:
     """Begin check report, one row per expected input: ``present`` when the
     path exists, ``ok`` when it is present and holds at least one byte.
 
-    Sizes come from a listing of the folder (a Spark binary-file scan that
-    reads no file content), so nothing is opened."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                    .load(folder).select("path", "length").drop("content"))
-    base = folder.rstrip("/")
+    Each input's own files are listed (a binary-file scan that reads no file
+    content); nothing else in the folder is touched."""
     rows = []
     for name in names:
-        rows.append((name, f"{base}/{name}{suffix}"))
-    expected = spark.createDataFrame(rows, "input_name string, location string")
-    files = listing.select(F.regexp_replace("path", r"^file:(//)?", "").alias("p"), "length")
-    base_norm = F.regexp_replace(F.col("location"), r"^file:(//)?", "")
-    matched = expected.join(
-        files, (files.p == base_norm) | files.p.startswith(F.concat(base_norm, F.lit("/"))), "left")
-    return (matched.groupBy("input_name")
-                   .agg(F.max(F.col("p").isNotNull()).alias("present"),
-                        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
-                   .select("input_name", "present", (F.col("present") & (F.col("bytes") > 0)).alias("ok")))
+        path = f"{folder.rstrip('/')}/{name}{suffix}"
+        try:
+            listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            size = listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+            rows.append((name, True, int(size) > 0))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            rows.append((name, False, False))
+    return spark.createDataFrame(rows, "input_name string, present boolean, ok boolean")
 
 
 def schema_drift(actual: Mapping[str, Sequence[str]], expected: Mapping[str, Sequence[str]],

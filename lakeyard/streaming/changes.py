@@ -80,19 +80,41 @@ def append_to_log(batch: DataFrame, log_root: str, batch_id: int) -> None:
     spark = batch.sparkSession
     rows = log_rows(batch).dropDuplicates(["topic", "partition", "event_offset"])
     earlier = read_batches(spark, log_root, LOG_DDL).where(F.col("batch") < batch_id)
+    top = _last_id(spark, log_root, batch_id - 1, earlier)
     low = rows.agg(F.min("event_offset")).first()[0]
     if low is None:
         write_batch(spark.createDataFrame([], LOG_DDL), log_root, batch_id)
+        _write_last_id(spark, log_root, batch_id, top)
         return
     seen = earlier.where(F.col("event_offset") >= low).select("topic", "partition", "event_offset")
     fresh = rows.join(seen, ["topic", "partition", "event_offset"], "left_anti")
-    top = earlier.agg(F.max("id")).first()[0] or 0
     numbered = sequence_number(fresh.withColumn("_ts", F.unix_micros("timestamp")), "_ts", "id",
                                tie_breakers=[F.col("topic"), F.col("partition"), F.col("event_offset")],
-                               start=int(top) + 1)
+                               start=top + 1)
     out = numbered.withColumn("log_ts", F.current_timestamp()).select(
         *[c.split()[0] for c in LOG_DDL.split(", ")])
     write_batch(out, log_root, batch_id)
+    written = spark.read.schema(LOG_DDL).parquet(f"{log_root}/batch={batch_id}").agg(F.max("id")).first()[0]
+    _write_last_id(spark, log_root, batch_id, max(top, int(written or 0)))
+
+
+def _last_id(spark: SparkSession, log_root: str, batch_id: int, earlier: DataFrame) -> int:
+    """Largest log id after ``batch_id``: kept beside the log per batch, so a
+    micro-batch reads one tiny file instead of the whole log (the log is read
+    only when that file is missing)."""
+    if batch_id < 0:
+        return 0
+    try:
+        return int(spark.read.parquet(f"{log_root}/_last_id/batch={batch_id}").first()[0])
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return int(earlier.agg(F.max("id")).first()[0] or 0)
+
+
+def _write_last_id(spark: SparkSession, log_root: str, batch_id: int, last: int) -> None:
+    spark.createDataFrame([(last,)], "last_id bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{log_root}/_last_id/batch={batch_id}")
 
 
 def state_changes(batch: DataFrame, table: str) -> DataFrame:
