@@ -610,7 +610,7 @@ WAREHOUSE_TABLES = {
     "dw": {"customers": DW_CUSTOMERS_DDL, "orders": DW_ORDERS_DDL},
 }
 AUDIT_TABLES = {
-    "load_history": "id bigint, " + HISTORY_DDL + ", file_path string, load_ts timestamp",
+    "load_history": HISTORY_DDL,
     "data_inventory": "id bigint, " + PROFILE_SOURCES_COLUMNS,
     "universe_compare_log": ("id bigint, table_name string, compare_ts timestamp, source_count bigint, "
                              "dw_count bigint, source_checksum bigint, dw_checksum bigint, status string"),
@@ -650,3 +650,55 @@ def export_orders_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     write_jdbc(state, url, table, batch_size=1000, mode="overwrite")
     back = read_jdbc(spark, url, query=f"SELECT COUNT(*) AS N FROM {table}")
     return back.select(F.lit(table).alias("table_name"), F.col("N").cast("bigint").alias("rows_exported"))
+
+
+# ------------------------------------------------------- one batch at a time
+
+def elt_batch(spark: SparkSession, customers: DataFrame, orders: DataFrame, batch_id: str,
+              database_prefix: str = "lakeyard_", load_ts: dt.datetime | None = None) -> DataFrame:
+    """Apply one day's extracts (raw customer and order lines) to the catalog
+    warehouse, as a daily ELT run would:
+
+    1. stage both extracts unchanged, tagged with ``batch_id`` and the load
+       time (append, partitioned by batch id);
+    2. append the batch's load-history rows with ``row_count_dw`` empty;
+    3. unless either extract holds a key twice, upsert both into the current
+       ``dw`` tables (each replaced only after its new version is written);
+    4. fill ``row_count_dw`` for a merged batch;
+    5. end check: the customers table is not empty.
+
+    Tables are created by :func:`reset_warehouse_tables`. Returns the
+    batch's history rows."""
+    from lakeyard.operators.loading import duplicate_keys, stage_batch, upsert_scd1
+    from lakeyard.sources.catalog import replace_table
+    root = warehouse_root(spark)
+    stg, dw, meta = (database_prefix + n for n in ("staging", "dw", "metadata"))
+    load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    frames = {"customers": customers, "orders": orders}
+    keys = {"customers": "customer_id", "orders": "order_id"}
+    counts = {}
+    for table, df in frames.items():
+        ddl = STAGED_CUSTOMERS_DDL if table == "customers" else STAGED_ORDERS_DDL
+        cols = ", ".join(c for c in ddl.split(", ") if not c.startswith(("batch_id", "load_ts")))
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED `{stg}`.`{table}`").where("col_name = 'Location'").first()[1]
+        counts[table] = stage_batch(df, location, batch_id, load_ts, cols)
+        spark.sql(f"REFRESH TABLE `{stg}`.`{table}`")
+    merged = all(duplicate_keys(df, [keys[t]]).isEmpty() for t, df in frames.items())
+    pending = spark.createDataFrame(
+        [(batch_id, "ELT", t, counts[t], counts[t], None) for t in frames], HISTORY_DDL)
+    history = spark.table(f"`{meta}`.`load_history`").select(*[c.split()[0] for c in HISTORY_DDL.split(", ")])
+    history = history.unionByName(pending)
+    if merged:
+        filled = []
+        for table, df in frames.items():
+            ddl = DW_CUSTOMERS_DDL if table == "customers" else DW_ORDERS_DDL
+            batch = conform(_typed(df, keys[table]).withColumn("is_active", F.lit(True)), ddl)
+            nxt = upsert_scd1(spark.table(f"`{dw}`.`{table}`"), batch.drop("is_active"), [keys[table]])
+            replace_table(spark, conform(nxt, ddl), dw, table, root)
+            loaded = spark.table(f"`{dw}`.`{table}`").join(batch.select(keys[table]), keys[table], "left_semi").count()
+            filled.append((batch_id, "ELT", table, loaded))
+        history = backfill_load_counts(history, spark.createDataFrame(
+            filled, "batch_id string, pipeline string, table_name string, row_count_dw bigint"))
+    replace_table(spark, conform(history, HISTORY_DDL), meta, "load_history", root)
+    check_not_empty(spark.table(f"`{dw}`.`customers`"), "dw customers")
+    return spark.table(f"`{meta}`.`load_history`").where(F.col("batch_id") == batch_id)
