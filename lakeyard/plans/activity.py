@@ -200,3 +200,20 @@ def stream_user_day_activity(spark: SparkSession, folder: str, root: str | None
     root = root or run_folder(spark, "user_day_activity")
     return conform(user_day_activity_stream(spark, folder, root),
                    "user_id bigint, event_date date, num_events bigint, num_event_types bigint")
+
+
+STREAM_TIME_BUCKET_BATCHES_SQL = f"""
+SELECT * FROM ({TIME_BUCKET_BATCHES_SQL}) b
+WHERE batch_end <= (SELECT MAX(received_at) FROM app_events) - INTERVAL 10 MINUTE
+"""
+
+
+def stream_time_bucket_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Five-minute load batches by arrival time, from a watermarked stream:
+    every batch closed by the watermark (ten minutes behind the latest
+    arrival), reported once."""
+    from lakeyard.streaming.events import load_batches_stream
+    root = root or run_folder(spark, "load_batches")
+    return conform(load_batches_stream(spark, folder, root),
+                   "batch_id bigint, batch_start timestamp_ntz, batch_end timestamp_ntz, n_rows bigint, "
+                   "n_users bigint, min_event_time timestamp_ntz, max_event_time timestamp_ntz")

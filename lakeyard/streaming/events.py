@@ -53,3 +53,36 @@ def user_day_activity_stream(spark: SparkSession, folder: str, root: str,
         ["user_id", "event_date", "event_name"])
     return latest.groupBy("user_id", "event_date").agg(F.sum("events").alias("num_events"),
                                                        F.count("event_name").alias("num_event_types"))
+
+
+def load_batches_stream(spark: SparkSession, folder: str, root: str, width: str = "5 minutes",
+                        lateness: str = "10 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuously arriving events grouped into fixed load batches by arrival
+    time, each batch reported once it has closed.
+
+    A watermark on arrival time (``lateness`` behind the latest arrival) closes
+    batches; the stream first counts per (batch, user) and then per batch, so
+    known users are counted exactly without a distinct aggregation. Batches
+    still open when the stream stops are reported by a later run. Arrival
+    times are read as UTC."""
+    ev = read_stream_table(spark, folder, "app_events", max_files_per_trigger)
+    ev = ev.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", lateness)
+    per_user = ev.groupBy(F.window("_arrival", width).alias("_w"), "user_id").agg(
+        F.count("*").alias("_n"), F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"))
+    per_batch = per_user.groupBy(F.window(F.window_time("_w"), width).alias("_b")).agg(
+        F.sum("_n").alias("n_rows"), F.count("user_id").alias("n_users"),
+        F.min("_lo").alias("min_event_time"), F.max("_hi").alias("max_event_time"))
+    out = f"{root}/load_batches"
+    run_available(per_batch, f"{root}/checkpoint_batches", batch_writer(out), output_mode="append")
+    closed = read_batches(spark, out, "_b struct<start: timestamp, end: timestamp>, n_rows bigint, n_users bigint, "
+                                      "min_event_time timestamp_ntz, max_event_time timestamp_ntz")
+    start = F.col("_b.start")
+    return closed.select(
+        (F.unix_seconds(start) / F.lit(_seconds(width))).cast("long").alias("batch_id"),
+        start.cast("timestamp_ntz").alias("batch_start"), F.col("_b.end").cast("timestamp_ntz").alias("batch_end"),
+        "n_rows", "n_users", "min_event_time", "max_event_time")
+
+
+def _seconds(interval: str) -> int:
+    amount, unit = interval.split()
+    return int(amount) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
