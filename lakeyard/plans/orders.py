@@ -82,10 +82,21 @@ def cleanse_orders(spark: SparkSession, folder: str) -> DataFrame:
                           "status string, updated_at timestamp")
 
 
+def _latest_first_lines(raw: DataFrame, key: str) -> DataFrame:
+    """Per key, the first line (smallest file_row) of the latest extract
+    holding it: the line that survives keeping the first line per extract and
+    then applying the extracts in date order. One map-side combined
+    aggregation (one shuffle) instead of two."""
+    from lakeyard.operators.cleanse import keep_latest
+    ranked = raw.withColumn("_neg_row", -F.col("file_row"))
+    return keep_latest(ranked, [key], ["extract_date", "_neg_row"]).drop("_neg_row")
+
+
 def etl_orders_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state orders after applying every cleansed extract in date order."""
-    lines = cleanse_order_lines(read_table(spark, folder, "src_orders"))
-    return conform(fold_upserts(lines, ["order_id"], ["extract_date"]), DW_ORDERS_DDL)
+    latest = _latest_first_lines(read_table(spark, folder, "src_orders"), "order_id")
+    lines = cleanse_order_lines(latest)
+    return conform(lines.withColumn("is_active", F.lit(True)), DW_ORDERS_DDL)
 
 
 ETL_ORDERS_SQL = f"""
@@ -108,8 +119,9 @@ def etl_orders(spark: SparkSession, folder: str, target: str | None = None) -> D
 
 def etl_customers_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state customers after applying every cleansed extract in order."""
-    lines = cleanse_customer_lines(read_table(spark, folder, "src_customers"))
-    return conform(fold_upserts(lines, ["customer_id"], ["extract_date"]), DW_CUSTOMERS_DDL)
+    latest = _latest_first_lines(read_table(spark, folder, "src_customers"), "customer_id")
+    lines = cleanse_customer_lines(latest)
+    return conform(lines.withColumn("is_active", F.lit(True)), DW_CUSTOMERS_DDL)
 
 
 ETL_CUSTOMERS_SQL = """
@@ -622,7 +634,11 @@ CDC_LOG_DDL = ("id bigint, topic string, partition int, event_offset bigint, key
 def reset_warehouse_tables(spark: SparkSession, folder: str | None = None, prefix: str = "lakeyard_") -> DataFrame:
     """Create the namespaces if needed, drop and recreate the staging and
     warehouse tables (and the change log) empty, and create the audit tables
-    only when missing, so their history survives. Returns what was done."""
+    only when missing, so their history survives.
+
+    Returns what was done per table; with a source ``folder``, each staging
+    table's row also gives the lines its source extract holds now (what the
+    next full load will stage)."""
     root = warehouse_root(spark)
     actions = []
     for db in ("staging", "dw", "metadata"):
@@ -637,7 +653,15 @@ def reset_warehouse_tables(spark: SparkSession, folder: str | None = None, prefi
     for table, ddl in AUDIT_TABLES.items():
         created = create_table_if_absent(spark, prefix + "metadata", table, ddl, root)
         actions.append((prefix + "metadata", table, "created" if created else "kept"))
-    return spark.createDataFrame(actions, "database string, table_name string, action string")
+    report = spark.createDataFrame(actions, "database string, table_name string, action string")
+    if folder is None:
+        return report.withColumn("source_rows", F.lit(None).cast("bigint"))
+    sources = None
+    for table, src in SOURCE_TABLES.items():
+        n = read_table(spark, folder, src).agg(F.count("*").alias("source_rows")).select(
+            F.lit(prefix + "staging").alias("database"), F.lit(table).alias("table_name"), "source_rows")
+        sources = n if sources is None else sources.unionByName(n)
+    return report.join(sources, ["database", "table_name"], "left")
 
 
 def export_orders_jdbc(spark: SparkSession, folder: str, url: str | None = None,
