@@ -11,7 +11,7 @@ A null value is a tombstone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,20 +83,40 @@ def latest_change_per_key(changes: DataFrame, keys: Sequence[str] = ("key_id",),
     return rows.groupBy(*keys).agg(win.alias("_w")).select(*keys, "_w.*")
 
 
+def change_states(changes: DataFrame, key: str, attrs: Sequence[str], conditions: Mapping[str, Column],
+                  timestamps: Sequence[str] = ("updated_at",)) -> DataFrame:
+    """Several current states of the same keys in one pass: one row per key,
+    and for each named condition a struct of ``attrs``, ``is_active`` and
+    ``last_offset`` from the highest-offset change meeting it (null when no
+    change does). ``max_by`` skips rows whose ordering is null, so each
+    condition only masks the ordering; one aggregation, combined map-side,
+    yields every state."""
+    rows = changes.where(F.col("op").isin(list(UPSERT_OPS + (DELETE_OP,))))
+    value = F.struct("op", "offset", "before", "after")
+    order = F.struct("offset", "partition")
+    grouped = rows.groupBy("key_id").agg(
+        *[F.max_by(value, F.when(cond, order)).alias(f"_w_{name}") for name, cond in conditions.items()])
+    cols = [F.col("key_id").alias(key)]
+    for name in conditions:
+        w = F.col(f"_w_{name}")
+        deleted = w["op"] == DELETE_OP
+        fields = []
+        for a in attrs:
+            v = F.when(deleted, w["before"][a]).otherwise(w["after"][a])
+            fields.append((parse_utc_timestamp(v) if a in timestamps else v).alias(a))
+        fields += [(~deleted).alias("is_active"), w["offset"].alias("last_offset")]
+        cols.append(F.when(w.isNotNull(), F.struct(*fields)).alias(name))
+    return grouped.select(*cols)
+
+
 def apply_changes(changes: DataFrame, key: str, attrs: Sequence[str],
                   timestamps: Sequence[str] = ("updated_at",)) -> DataFrame:
     """Current state from captured changes: per key the highest-offset change
     decides; an upsert (r, c, u) takes its ``after`` image and is active, a
     delete takes its ``before`` image and is inactive. ``last_offset`` keeps
     the deciding offset. ISO-8601 ``timestamps`` become UTC instants."""
-    last = latest_change_per_key(changes)
-    deleted = F.col("op") == DELETE_OP
-    cols = [F.col("key_id").alias(key)]
-    for a in attrs:
-        v = F.when(deleted, F.col("before")[a]).otherwise(F.col("after")[a])
-        cols.append((parse_utc_timestamp(v) if a in timestamps else v).alias(a))
-    cols += [(~deleted).alias("is_active"), F.col("offset").alias("last_offset")]
-    return last.select(*cols)
+    states = change_states(changes, key, attrs, {"_s": F.lit(True)}, timestamps)
+    return states.select(key, *[F.col(f"_s.{c}").alias(c) for c in (*attrs, "is_active", "last_offset")])
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str],

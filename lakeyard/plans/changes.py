@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeyard.functions import conform
 from lakeyard.operators import changes as ch
-from lakeyard.operators.loading import deactivate_missing, update_by_key
+from lakeyard.operators.loading import update_by_key
 from lakeyard.operators.ranking import top_k
 from lakeyard.plans.orders import ETL_ORDERS_SQL, etl_orders_state
 from lakeyard.session import run_folder
@@ -169,12 +169,33 @@ _DIFF_DDL = ("order_id bigint, change string, old_amount decimal(10,2), new_amou
              "old_status string, new_status string")
 
 
+def _order_states(spark, folder, conditions):
+    key, attrs, image = sc.STATE_TABLES["orders"]
+    imgs = ch.change_images(records(spark, folder).where(F.col("topic") == ORDERS_TOPIC), image)
+    return ch.change_states(imgs, key, attrs, conditions)
+
+
+def _changed(old, new):
+    same = F.lit(True)
+    for c in _COMPARED:
+        same = same & old[c].eqNullSafe(new[c])
+    return ~same
+
+
 def diff_snapshots(spark: SparkSession, folder: str, boundary_ms: int = MID_YEAR_MS) -> DataFrame:
     """Net inserts, updates and deletes of orders between the snapshot at the
-    boundary and the final one."""
-    old = _state(spark, folder, "orders", boundary_ms).where("is_active")
-    new = _state(spark, folder, "orders").where("is_active")
-    out = ch.diff_snapshots(old, new, ["order_id"], _COMPARED, ["amount", "status"])
+    boundary and the final one. Both snapshots come from one aggregation over
+    the change records, so the diff is a projection of its rows."""
+    states = _order_states(spark, folder, {"old": F.col("ts_ms") < boundary_ms, "new": F.lit(True)})
+    old_in = F.coalesce(F.col("old.is_active"), F.lit(False))
+    new_in = F.coalesce(F.col("new.is_active"), F.lit(False))
+    change = (F.when(~old_in & new_in, "insert").when(old_in & ~new_in, "delete")
+               .when(old_in & new_in & _changed(F.col("old"), F.col("new")), "update"))
+    out = states.select("order_id", change.alias("change"),
+                        F.when(old_in, F.col("old.amount")).alias("old_amount"),
+                        F.when(new_in, F.col("new.amount")).alias("new_amount"),
+                        F.when(old_in, F.col("old.status")).alias("old_status"),
+                        F.when(new_in, F.col("new.status")).alias("new_status")).where(F.col("change").isNotNull())
     return conform(out, _DIFF_DDL)
 
 
@@ -193,15 +214,18 @@ WHERE o.order_id IS NULL
 
 def diff_candidates(spark: SparkSession, folder: str, boundary_ms: int = MID_YEAR_MS) -> DataFrame:
     """Inserts and updates that the order images captured from the boundary on
-    would make to the snapshot at the boundary (never deletes)."""
-    old = _state(spark, folder, "orders", boundary_ms).where("is_active")
-    key, attrs, image = sc.STATE_TABLES["orders"]
-    imgs = ch.change_images(records(spark, folder).where(F.col("topic") == ORDERS_TOPIC), image)
-    late = imgs.where(F.col("ts_ms") >= boundary_ms)
-    last = ch.latest_change_per_key(late, ops=ch.UPSERT_OPS)
-    cand = conform(ch.apply_changes(last.select("key_id", "offset", "partition", "op", "ts_ms", "before", "after"),
-                                    key, attrs), sc.STATE_DDL["orders"])
-    out = ch.diff_candidates(old, cand, ["order_id"], _COMPARED, ["amount", "status"])
+    would make to the snapshot at the boundary (never deletes). The snapshot
+    and the candidates come from one aggregation over the change records."""
+    late_upsert = (F.col("ts_ms") >= boundary_ms) & F.col("op").isin(list(ch.UPSERT_OPS))
+    states = _order_states(spark, folder, {"old": F.col("ts_ms") < boundary_ms, "cand": late_upsert})
+    old_in = F.coalesce(F.col("old.is_active"), F.lit(False))
+    change = F.when(F.col("cand").isNull(), None).when(~old_in, "insert").when(
+        _changed(F.col("old"), F.col("cand")), "update")
+    out = states.select("order_id", change.alias("change"),
+                        F.when(old_in, F.col("old.amount")).alias("old_amount"),
+                        F.col("cand.amount").alias("new_amount"),
+                        F.when(old_in, F.col("old.status")).alias("old_status"),
+                        F.col("cand.status").alias("new_status")).where(F.col("change").isNotNull())
     return conform(out, _DIFF_DDL)
 
 
@@ -215,11 +239,14 @@ FROM t LEFT JOIN s ON t.order_id = s.order_id
 
 
 def deactivate_missing_orders(spark: SparkSession, folder: str, boundary_ms: int = MID_YEAR_MS) -> DataFrame:
-    """Soft-delete orders of the boundary snapshot that the final full
-    snapshot no longer holds as active."""
-    target = _state(spark, folder, "orders", boundary_ms).drop("last_offset")
-    snapshot = _state(spark, folder, "orders").where("is_active").select("order_id")
-    out = deactivate_missing(target, snapshot, ["order_id"])
+    """Soft-delete orders of the boundary snapshot (all its rows, inactive
+    ones included) that the final full snapshot no longer holds as active.
+    Target and snapshot come from one aggregation over the change records."""
+    states = _order_states(spark, folder, {"old": F.col("ts_ms") < boundary_ms, "new": F.lit(True)})
+    in_snapshot = F.coalesce(F.col("new.is_active"), F.lit(False))
+    out = states.where(F.col("old").isNotNull()).select(
+        "order_id", "old.customer_id", "old.amount", "old.status", "old.updated_at",
+        F.when(in_snapshot, F.col("old.is_active")).otherwise(F.lit(False)).alias("is_active"))
     return conform(out, "order_id bigint, customer_id bigint, amount decimal(10,2), status string, "
                         "updated_at timestamp, is_active boolean")
 
