@@ -60,6 +60,7 @@ def measure_statistics(df: DataFrame, by: Sequence[str], measure: str) -> DataFr
     Everything but the median is a partial (map-side combined) aggregate. The
     median comes from :func:`exact_median`, which never gathers a whole group.
     """
+    v = F.col(measure).cast("double")
     base = df.groupBy(*by).agg(
         F.count("*").alias("n_lines"),
         F.sum(measure).alias("sum"),
@@ -68,13 +69,20 @@ def measure_statistics(df: DataFrame, by: Sequence[str], measure: str) -> DataFr
         F.max(measure).alias("max"),
         F.var_samp(measure).alias("var"),
         F.stddev_samp(measure).alias("stddev"),
+        F.percentile_approx(v, [0.5 - MEDIAN_BAND, 0.5 + MEDIAN_BAND], MEDIAN_ACCURACY).alias("_q"),
+        F.count(measure).alias("_n"),
     )
-    med = exact_median(df, by, measure)
-    return base.join(med, list(by), "left")
+    med = exact_median(df, by, measure, bounds=base.select(*by, "_q", "_n"))
+    return base.drop("_q", "_n").join(med, list(by), "left")
+
+
+MEDIAN_BAND = 0.01
+MEDIAN_ACCURACY = 10_000
 
 
 def exact_median(df: DataFrame, by: Sequence[str], measure: str, buckets: int = 1000,
-                 band: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+                 band: float = MEDIAN_BAND, accuracy: int = MEDIAN_ACCURACY,
+                 bounds: DataFrame | None = None) -> DataFrame:
     """Exact median of ``measure`` per group (mean of the two middle values for
     an even count), as a double, without gathering a group in one task.
 
@@ -88,12 +96,14 @@ def exact_median(df: DataFrame, by: Sequence[str], measure: str, buckets: int =
     3. Cumulative bucket counts locate the bucket holding each middle rank;
        only that bucket's values are ordered to find the exact value.
     The answer is exact whatever the sketch's error; the sketch only decides
-    how little work step 3 has.
+    how little work step 3 has. ``bounds`` (columns ``by``, ``_q`` = the two
+    sketch values, ``_n`` = the non-null count) may come from an aggregation
+    the caller runs anyway, saving a pass.
     """
     keys = list(by)
     v = F.col(measure).cast("double")
     present = df.where(F.col(measure).isNotNull())
-    stats = present.groupBy(*keys).agg(
+    stats = bounds if bounds is not None else present.groupBy(*keys).agg(
         F.percentile_approx(v, [0.5 - band, 0.5 + band], accuracy).alias("_q"), F.count("*").alias("_n"))
     vc = present.groupBy(*keys, measure).agg(F.count("*").alias("_c"))
     lo, hi = F.col("_q")[0], F.col("_q")[1]

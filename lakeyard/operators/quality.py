@@ -40,21 +40,33 @@ def check_constraints(df: DataFrame, rules: Mapping[str, Column],
 def check_foreign_keys(fact: DataFrame, refs: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """Orphans per reference ``(name, fact column, parent table, parent column)``:
     ``orphan_rows`` counts fact rows with a non-null key missing from the
-    parent, ``orphan_keys`` the distinct such keys. Null keys are no orphans."""
-    parts = []
+    parent, ``orphan_keys`` the distinct such keys. Null keys are no orphans.
+
+    One pass over the fact: each parent's distinct keys are joined on (a
+    broadcast when their size is proven small) to flag orphans, only the
+    (reference, key) pairs of orphan rows are emitted, and those are counted
+    per key and then per reference."""
+    flagged = fact
+    pairs = []
+    any_orphan = F.lit(False)
     for name, col, parent, pcol in refs:
+        flag = f"_known_{name}"
         keys = parent.select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        orphans = (fact.select(col).where(F.col(col).isNotNull())
-                       .join(bounded_broadcast(keys), col, "left_anti"))
-        # Orphans are grouped by key first, so each key is counted once.
-        per_key = orphans.groupBy(col).agg(F.count("*").alias("n"))
-        parts.append(per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                                 F.count("*").cast("bigint").alias("orphan_keys"))
-                            .select(F.lit(name).alias("fk"), "orphan_rows", "orphan_keys"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        flagged = flagged.join(bounded_broadcast(keys.withColumn(flag, F.lit(True))), col, "left")
+        orphan = F.col(col).isNotNull() & F.col(flag).isNull()
+        any_orphan = any_orphan | orphan
+        pairs.append(F.when(orphan, F.struct(F.lit(name).alias("fk"), F.col(col).cast("string").alias("key"))))
+    # Orphans are rare: a plain filter keeps only rows with one before the
+    # (slower, interpreted) array step runs.
+    emitted = flagged.where(any_orphan).select(
+        F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
+    per_key = emitted.groupBy("p.fk", "p.key").agg(F.count("*").alias("n"))
+    per_ref = per_key.groupBy("fk").agg(F.sum("n").alias("orphan_rows"), F.count("*").alias("orphan_keys"))
+    names = fact.sparkSession.createDataFrame([(r[0], i) for i, r in enumerate(refs)], "fk string, _pos int")
+    return (names.join(per_ref, "fk", "left")
+                 .select("fk", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+                         F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"), "_pos")
+                 .orderBy("_pos").drop("_pos"))
 
 
 def check_not_empty(df: DataFrame, label: str) -> None:

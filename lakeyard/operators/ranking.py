@@ -71,7 +71,7 @@ def moving_average(df: DataFrame, by: Sequence[str], period_index: str, measure:
 
 def sequence_number(df: DataFrame, key: str, name: str, descending: bool = False,
                     tie_breakers: Sequence[Column] = (), start: int | Column = 1,
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, count: int | None = None) -> DataFrame:
     """Number rows start, start + 1, ... in order of the numeric ``key`` (then
     ``tie_breakers``), with no gaps or repeats whatever the partitioning.
 
@@ -79,12 +79,13 @@ def sequence_number(df: DataFrame, key: str, name: str, descending: bool = False
     ones are cut into ranges at approximate quantiles of ``key``; each range is
     counted, the counts are summed into offsets (one row per range), and rows
     are numbered inside their range in parallel. Equal keys always fall into
-    the same range, so the order stays total.
+    the same range, so the order stays total. ``count`` (the exact row
+    count, when the caller has it) saves the bounding count.
     """
     direction = F.col(key).desc() if descending else F.col(key).asc()
     order = [direction, *tie_breakers]
     base = F.lit(start) if isinstance(start, int) else start
-    n = df.limit(SINGLE_TASK_ROWS + 1).count()
+    n = count if count is not None else df.limit(SINGLE_TASK_ROWS + 1).count()
     if n <= SINGLE_TASK_ROWS and buckets is None:
         return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + base).cast("long"))
     k = buckets or max(2, n // (SINGLE_TASK_ROWS // 4))

@@ -298,9 +298,9 @@ def store_quartiles(spark: SparkSession, folder: str, tiles: int = 4) -> DataFra
     The global order is numbered by :func:`sequence_number` (parallel by range
     when the store count is large) and the group follows from the position."""
     totals = _store_totals(spark, folder)
-    numbered = sequence_number(totals, "total_sales", "_pos", descending=True,
-                               tie_breakers=[F.col("store_id").asc()])
     n = totals.count()
+    numbered = sequence_number(totals, "total_sales", "_pos", descending=True,
+                               tie_breakers=[F.col("store_id").asc()], count=n)
     out = numbered.withColumn("performance_quartile", ntile_from_position(F.col("_pos"), n, tiles))
     return conform(out, "store_id bigint, store_name string, country string, total_sales decimal(24,2), "
                         "performance_quartile int")
