@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the library's plans are written for: adaptive execution (runtime
-# partition coalescing, skew-join splitting, broadcast conversion), UTC times
-# and ANSI arithmetic.
+# partition coalescing, skew-join splitting, broadcast conversion), UTC times,
+# ANSI arithmetic, and a disk-backed state store for streaming
+# de-duplication, whose state grows with the number of distinct keys.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
