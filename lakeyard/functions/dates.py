@@ -54,3 +54,26 @@ def parse_utc_timestamp(text: Column | str) -> Column:
         F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XX")),
     )
     return F.when(well_formed, parsed)
+
+
+def hour_start_ntz(c: Column | str) -> Column:
+    """The start of the hour of a zone-less timestamp, computed from its
+    fields (``date_trunc`` would pass through the session time zone)."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def ntz_as_utc_instant(c: Column | str) -> Column:
+    """A zone-less timestamp read as UTC wall-clock time, as an instant,
+    whatever the session time zone."""
+    c = _col(c)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+
+
+def utc_instant_as_ntz(c: Column | str) -> Column:
+    """An instant as zone-less UTC wall-clock time, whatever the session time
+    zone."""
+    c = _col(c)
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return epoch + F.make_dt_interval(secs=(F.unix_micros(c) / 1_000_000).cast("decimal(18,6)"))

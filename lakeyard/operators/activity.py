@@ -67,9 +67,9 @@ def event_funnel(events: DataFrame, steps: Sequence[str], user: str = "user_id",
                       F.col("users").cast("bigint")).orderBy("step")
 
 
-def _epoch_seconds_ntz(c: Column) -> Column:
-    # Seconds since 1970-01-01 00:00 of a zone-less timestamp, from its fields,
-    # so the session time zone plays no part.
+def epoch_seconds_ntz(c: Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp, from its
+    fields, so the session time zone plays no part."""
     return (F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
             + F.floor(F.second(c)))
 
@@ -83,7 +83,7 @@ def time_bucket_batches(events: DataFrame, ts: str = "received_at", width_second
     epoch, and ``batch_id`` is that multiple. Per non-empty batch: rows, known
     distinct users, and the earliest and latest event time.
     """
-    bid = F.floor(_epoch_seconds_ntz(F.col(ts)) / width_seconds).cast("long")
+    bid = F.floor(epoch_seconds_ntz(F.col(ts)) / width_seconds).cast("long")
     tagged = events.withColumn("batch_id", bid)
     out = tagged.groupBy("batch_id").agg(
         F.count("*").alias("n_rows"), F.count_distinct(user).alias("n_users"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeyard.functions.dates import hour_start_ntz, ntz_as_utc_instant, utc_instant_as_ntz
 from lakeyard.functions.text import normalize_name
 from lakeyard.sources.tables import read_stream_table
 from lakeyard.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
@@ -23,7 +24,7 @@ def hourly_event_counts_stream(spark: SparkSession, folder: str, root: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct events per (hour of event time, normalised event name)."""
     ev = read_stream_table(spark, folder, "app_events", max_files_per_trigger)
-    hour = F.date_trunc("hour", F.col("event_time"))
+    hour = hour_start_ntz("event_time")
     counts = (ev.dropDuplicates(["event_id"])
                 .groupBy(hour.alias("window_start"), normalize_name("event_name").alias("event_name"))
                 .agg(F.count("*").alias("events")))
@@ -66,7 +67,7 @@ def load_batches_stream(spark: SparkSession, folder: str, root: str, width: str
     still open when the stream stops are reported by a later run. Arrival
     times are read as UTC."""
     ev = read_stream_table(spark, folder, "app_events", max_files_per_trigger)
-    ev = ev.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", lateness)
+    ev = ev.withColumn("_arrival", ntz_as_utc_instant("received_at")).withWatermark("_arrival", lateness)
     per_user = ev.groupBy(F.window("_arrival", width).alias("_w"), "user_id").agg(
         F.count("*").alias("_n"), F.min("event_time").alias("_lo"), F.max("event_time").alias("_hi"))
     per_batch = per_user.groupBy(F.window(F.window_time("_w"), width).alias("_b")).agg(
@@ -79,7 +80,7 @@ def load_batches_stream(spark: SparkSession, folder: str, root: str, width: str
     start = F.col("_b.start")
     return closed.select(
         (F.unix_seconds(start) / F.lit(_seconds(width))).cast("long").alias("batch_id"),
-        start.cast("timestamp_ntz").alias("batch_start"), F.col("_b.end").cast("timestamp_ntz").alias("batch_end"),
+        utc_instant_as_ntz(start).alias("batch_start"), utc_instant_as_ntz(F.col("_b.end")).alias("batch_end"),
         "n_rows", "n_users", "min_event_time", "max_event_time")
 
 

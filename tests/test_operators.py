@@ -332,3 +332,21 @@ def test_daily_elt_batches_equal_the_set_based_load(spark, data_root):
     want = orders.elt_history(sc, so, merged)
     got = spark.table(f"{prefix}metadata.load_history")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_zone_free_time_helpers_across_daylight_saving(spark):
+    from lakeyard.functions.dates import hour_start_ntz, ntz_as_utc_instant, utc_instant_as_ntz
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; 01:30 on 2024-11-03 happens twice.
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 15, 500000),),
+                                    (dt.datetime(2024, 11, 3, 1, 30),)], "t timestamp_ntz")
+        out = df.select(hour_start_ntz("t").alias("h"), F.unix_micros(ntz_as_utc_instant("t")).alias("us"),
+                        utc_instant_as_ntz(ntz_as_utc_instant("t")).alias("back"), "t").collect()
+        assert [r["h"] for r in out] == [dt.datetime(2024, 3, 10, 2, 0), dt.datetime(2024, 11, 3, 1, 0)]
+        epoch = dt.datetime(1970, 1, 1)
+        assert [r["us"] for r in out] == [int((r["t"] - epoch) / dt.timedelta(microseconds=1)) for r in out]
+        assert [r["back"] for r in out] == [r["t"] for r in out]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
