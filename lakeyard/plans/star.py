@@ -78,7 +78,8 @@ def _month(c="date_id"):
 
 
 def _month_start(c="date_id"):
-    return F.make_date(_year(c), _month(c), F.lit(1))
+    # A key whose month part is not 1-12 has no month; it must not fail the job.
+    return F.when(_month(c).between(1, 12), F.make_date(_year(c), _month(c), F.lit(1)))
 
 
 # --------------------------------------------------------------------- totals
