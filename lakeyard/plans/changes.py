@@ -261,12 +261,14 @@ FROM t LEFT JOIN p ON t.order_id = p.order_id
 
 def patch_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed update of the ETL orders table: status from each order's latest
-    captured upsert image; no other column and no unknown key is touched."""
+    captured upsert image; no other column and no unknown key is touched.
+    Only the status travels through the per-key aggregation."""
     target = etl_orders_state(spark, folder)
-    key, attrs, image = sc.STATE_TABLES["orders"]
-    imgs = ch.change_images(records(spark, folder).where(F.col("topic") == ORDERS_TOPIC), image)
-    last = ch.latest_change_per_key(imgs, ops=ch.UPSERT_OPS)
-    patch = last.select(F.col("key_id").alias("order_id"), F.col("after")["status"].alias("status"))
+    imgs = ch.change_images(records(spark, folder).where(F.col("topic") == ORDERS_TOPIC),
+                            sc.STATE_TABLES["orders"][2])
+    slim = imgs.select("key_id", "offset", "partition", "op", F.col("after")["status"].alias("status"))
+    last = ch.latest_change_per_key(slim, ops=ch.UPSERT_OPS)
+    patch = last.select(F.col("key_id").alias("order_id"), "status")
     out = update_by_key(target, patch, ["order_id"], ["status"])
     return conform(out, "order_id bigint, customer_id bigint, amount decimal(10,2), status string, "
                         "is_active boolean, updated_at timestamp")
