@@ -19,26 +19,30 @@ _PROVEN: dict[tuple, int] = {}
 _PROVEN_LIMIT = 512
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it is proven to hold at most
-    ``max_rows`` rows; otherwise ``df`` unchanged, so the join shuffles.
-
-    The proof is a count that stops after ``max_rows + 1`` rows. For frames
-    read from files it is remembered per plan and input file list, so the
-    same dimension projection is counted once per session.
-    """
+def proven_rows(df: DataFrame, limit: int) -> int:
+    """The row count of ``df`` if it is at most ``limit``, else ``limit + 1``:
+    a count that stops early. For frames read from files the result is
+    remembered per plan and input file list, so the same projection is
+    counted once per session."""
     key = None
     files = tuple(sorted(df.inputFiles()))
     if files:
-        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
+        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, limit)
     n = _PROVEN.get(key) if key else None
     if n is None:
-        n = df.limit(max_rows + 1).count()
+        n = df.limit(limit + 1).count()
         if key:
             if len(_PROVEN) >= _PROVEN_LIMIT:
                 _PROVEN.clear()
             _PROVEN[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return n
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it is proven to hold at most
+    ``max_rows`` rows (:func:`proven_rows`); otherwise ``df`` unchanged, so
+    the join shuffles."""
+    return F.broadcast(df) if proven_rows(df, max_rows) <= max_rows else df
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]],

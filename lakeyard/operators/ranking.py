@@ -34,20 +34,78 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
     return df.withColumn(name, fn().over(Window.partitionBy(*by).orderBy(*order)))
 
 
+def group_rank(df: DataFrame, by: Sequence[str], measure: str, name: str, kind: str = "rank",
+               descending: bool = True, max_group_rows: int | None = None,
+               buckets: int | None = None) -> DataFrame:
+    """``rank``, ``dense_rank``, ``row_number`` or ``percent_rank`` of the
+    numeric ``measure`` within each group of ``by``.
+
+    When the caller proves every group holds at most ``SINGLE_TASK_ROWS``
+    rows (``max_group_rows``, for instance a dimension's row count), each
+    group is ranked by one window task. Otherwise the input is checkpointed
+    once and ranked in parallel: every value is placed in one of ``buckets``
+    ranges cut at its group's approximate quantiles; exact per-range counts
+    (and distinct counts, for dense ranks) summed over the ranges before a
+    row's own give its offset, and rows are ranked inside their range. Equal
+    values share a range, so ties rank alike; the result equals the window's.
+    ``row_number`` breaks ties arbitrarily on both paths.
+    """
+    order = [F.col(measure).desc() if descending else F.col(measure).asc()]
+    if buckets is None and max_group_rows is not None and max_group_rows <= SINGLE_TASK_ROWS:
+        return rank_within(df, by, order, name, kind)
+    from lakeyard.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    keys = list(by)
+    if buckets is None:
+        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if largest <= SINGLE_TASK_ROWS:
+            return rank_within(df, by, order, name, kind)
+        buckets = max(2, largest // (SINGLE_TASK_ROWS // 4))
+    v = F.col(measure).cast("double")
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(v, probs, 4 * buckets).alias("_cuts"),
+                                 F.count("*").alias("_gn"))
+    pos = F.size(F.filter("_cuts", lambda b: b <= v))
+    b = (F.lit(buckets - 1) - pos) if descending else pos
+    # Nulls come last in a descending order and first in an ascending one.
+    b = F.when(v.isNull(), F.lit(buckets if descending else -1)).otherwise(b)
+    placed = df.join(cuts, keys).withColumn("_b", b)
+    per_bucket = placed.groupBy(*keys, "_b").agg(F.count("*").alias("_bc"),
+                                                 F.count_distinct(measure).alias("_bd"),
+                                                 F.max(F.col(measure).isNull().cast("int")).alias("_bnull"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
+                                F.coalesce(F.sum(F.col("_bd") + F.col("_bnull")).over(before), F.lit(0))
+                                .alias("_doff"))
+    inside = Window.partitionBy(*keys, "_b").orderBy(*order)
+    local = {"rank": F.rank(), "percent_rank": F.rank(), "dense_rank": F.dense_rank(),
+             "row_number": F.row_number()}[kind].over(inside)
+    base = F.col("_doff") if kind == "dense_rank" else F.col("_off")
+    ranked = placed.join(offsets, keys + ["_b"]).withColumn(name, base + local)
+    if kind == "percent_rank":
+        ranked = ranked.withColumn(name, F.when(F.col("_gn") > 1, (F.col(name) - 1) / (F.col("_gn") - 1))
+                                   .otherwise(F.lit(0.0)))
+    else:
+        ranked = ranked.withColumn(name, F.col(name).cast("int"))
+    return ranked.drop("_cuts", "_gn", "_b", "_off", "_doff")
+
+
 def top_n_per_group(df: DataFrame, by: Sequence[str], measure: str, n: int,
-                    name: str = "sales_rank") -> DataFrame:
+                    name: str = "sales_rank", max_group_rows: int | None = None) -> DataFrame:
     """Rows whose competition rank by ``measure`` (descending) within their
-    group is at most ``n``; ties crossing the cut are all kept. Spark plans the
-    rank filter as a per-group limit before the window."""
-    ranked = rank_within(df, by, [F.col(measure).desc()], name)
+    group is at most ``n``; ties crossing the cut are all kept. On the window
+    path Spark plans the rank filter as a per-group limit before the window."""
+    ranked = group_rank(df, by, measure, name, max_group_rows=max_group_rows)
     return ranked.where(F.col(name) <= n)
 
 
 def top_percent(df: DataFrame, by: Sequence[str], measure: str, keep_from: float,
-                name: str = "pct_rank") -> DataFrame:
+                name: str = "pct_rank", max_group_rows: int | None = None) -> DataFrame:
     """Rows whose percent rank by ``measure`` ascending within their group is at
     least ``keep_from`` (0 is the lowest, 1 the highest; top 75% is 0.25)."""
-    ranked = rank_within(df, by, [F.col(measure).asc()], name, kind="percent_rank")
+    ranked = group_rank(df, by, measure, name, kind="percent_rank", descending=False,
+                        max_group_rows=max_group_rows)
     return ranked.where(F.col(name) >= keep_from)
 
 

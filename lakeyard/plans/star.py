@@ -34,12 +34,12 @@ from lakeyard.operators.cube import (
     pivot_cube,
     slice_cube,
 )
-from lakeyard.operators.joins import star_join
+from lakeyard.operators.joins import BROADCAST_ROW_LIMIT, proven_rows, star_join
 from lakeyard.operators.ranking import (
     moving_average,
+    group_rank,
     ntile_from_position,
     previous_period,
-    rank_within,
     sequence_number,
     top_k,
     top_n_per_group,
@@ -195,11 +195,14 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def _product_totals(spark, folder, *group):
     star = star_join(fact(spark, folder, "product_id", "sales_amount"),
-                     [(dim(spark, folder, "dim_product", "product_id", "product_name", "category"),
-                       "product_id")])
+                     [(_products(spark, folder), "product_id")])
     return star.groupBy(*group).agg(rounded_sum("sales_amount").alias("total_sales"))
 
 
+def _products(spark, folder):
+    return dim(spark, folder, "dim_product", "product_id", "product_name", "category")
+
+
 TOP_PRODUCTS_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_sales DESC, product_id) AS INTEGER) AS row_num,
        product_id, product_name, total_sales
@@ -233,14 +236,22 @@ ORDER BY country, sales_rank, product_name
 """
 
 
+def _rows(df: DataFrame) -> int:
+    """Proven row count of a dimension projection (remembered per session);
+    it bounds the size of any group of rows keyed by that dimension."""
+    return proven_rows(df, BROADCAST_ROW_LIMIT)
+
+
 def rank_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Competition rank of product names by total sales within each country."""
+    products = dim(spark, folder, "dim_product", "product_id", "product_name")
     star = star_join(fact(spark, folder, "product_id", "store_id", "sales_amount"), [
-        (dim(spark, folder, "dim_product", "product_id", "product_name"), "product_id"),
+        (products, "product_id"),
         (dim(spark, folder, "dim_store", "store_id", "country"), "store_id"),
     ])
     totals = star.groupBy("country", "product_name").agg(rounded_sum("sales_amount").alias("total_sales"))
-    out = rank_within(totals, ["country"], [F.col("total_sales").desc()], "sales_rank")
+    # A country ranks at most one row per product.
+    out = group_rank(totals, ["country"], "total_sales", "sales_rank", max_group_rows=_rows(products))
     return conform(out.orderBy("country", "sales_rank", "product_name"),
                    "country string, product_name string, total_sales decimal(24,2), sales_rank int")
 
@@ -262,23 +273,28 @@ ORDER BY region, channel_name, category_rank, category
 
 def dense_rank_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Dense rank of categories by sales within each (region, channel)."""
+    products = dim(spark, folder, "dim_product", "product_id", "category")
     star = star_join(fact(spark, folder, "product_id", "store_id", "channel_id", "sales_amount"), [
-        (dim(spark, folder, "dim_product", "product_id", "category"), "product_id"),
+        (products, "product_id"),
         (dim(spark, folder, "dim_store", "store_id", "region"), "store_id"),
         (dim(spark, folder, "dim_channel", "channel_id", "channel_name"), "channel_id"),
     ])
     totals = (star.groupBy("region", "channel_name", "category")
                   .agg(rounded_sum("sales_amount").alias("total_sales")))
-    out = rank_within(totals, ["region", "channel_name"], [F.col("total_sales").desc()],
-                      "category_rank", kind="dense_rank")
+    # A (region, channel) ranks at most one row per product's category.
+    out = group_rank(totals, ["region", "channel_name"], "total_sales", "category_rank", kind="dense_rank",
+                     max_group_rows=_rows(products))
     return conform(out.orderBy("region", "channel_name", "category_rank", "category"),
                    "region string, channel_name string, category string, total_sales decimal(24,2), "
                    "category_rank int")
 
 
+def _stores(spark, folder):
+    return dim(spark, folder, "dim_store", "store_id", "store_name", "country")
+
+
 def _store_totals(spark, folder):
-    star = star_join(fact(spark, folder, "store_id", "sales_amount"), [
-        (dim(spark, folder, "dim_store", "store_id", "store_name", "country"), "store_id")])
+    star = star_join(fact(spark, folder, "store_id", "sales_amount"), [(_stores(spark, folder), "store_id")])
     return star.groupBy("store_id", "store_name", "country").agg(
         rounded_sum("sales_amount").alias("total_sales"))
 
@@ -322,7 +338,8 @@ WHERE sales_rank <= 5
 def top_products_per_category(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Products ranked in the top ``n`` by sales within their category, ties kept."""
     totals = _product_totals(spark, folder, "category", "product_id", "product_name")
-    out = top_n_per_group(totals, ["category"], "total_sales", n)
+    out = top_n_per_group(totals, ["category"], "total_sales", n,
+                          max_group_rows=_rows(_products(spark, folder)))
     return conform(out, "category string, product_id bigint, product_name string, "
                         "total_sales decimal(24,2), sales_rank int")
 
@@ -343,7 +360,7 @@ def top_percent_stores(spark: SparkSession, folder: str, keep_from: float = 0.25
     """Stores in the top 75% of their country by total sales (percent rank
     ascending at least 0.25)."""
     totals = _store_totals(spark, folder)
-    out = top_percent(totals, ["country"], "total_sales", keep_from)
+    out = top_percent(totals, ["country"], "total_sales", keep_from, max_group_rows=_rows(_stores(spark, folder)))
     return conform(out, "country string, store_id bigint, total_sales decimal(24,2), pct_rank double")
 
 

@@ -350,3 +350,17 @@ def test_zone_free_time_helpers_across_daylight_saving(spark):
         assert [r["back"] for r in out] == [r["t"] for r in out]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("kind,descending", [("rank", True), ("dense_rank", True), ("percent_rank", False),
+                                             ("rank", False), ("dense_rank", False)])
+def test_parallel_group_rank_equals_window(spark, kind, descending):
+    from lakeyard.operators.ranking import group_rank
+    rows = [(g, float(v) if v is not None else None)
+            for g in ("a", "b", "c")
+            for v in ([i % 37 for i in range(400)] + [None, None] if g != "c" else [5])]
+    df = spark.createDataFrame(rows, "g string, v double")
+    order = [F.col("v").desc() if descending else F.col("v").asc()]
+    want = rank_within(df, ["g"], order, "r", kind)
+    got = group_rank(df, ["g"], "v", "r", kind=kind, descending=descending, buckets=6)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
