@@ -70,8 +70,13 @@ def deactivate_missing(target: DataFrame, snapshot_keys: DataFrame, keys: Sequen
     return joined.select(*[flag.alias(c) if c == active_col else F.col(c) for c in target.columns])
 
 
+# Lines of one member that a single window task may order; members with more
+# are split into time ranges ordered in parallel.
+HISTORY_CHUNK_ROWS = 1_000_000
+
+
 def history_scd2(changes: DataFrame, keys: Sequence[str], ts: str, tracked: Sequence[str],
-                 order: Sequence[Column] = ()) -> DataFrame:
+                 order: Sequence[Column] = (), chunk_rows: int | None = None) -> DataFrame:
     """Type 2 history: one row per version of each member.
 
     Rows are ordered per key by ``ts`` then ``order``; a row starts a new
@@ -79,20 +84,80 @@ def history_scd2(changes: DataFrame, keys: Sequence[str], ts: str, tracked: Sequ
     equal); the first row always does. ``valid_from`` is the row's ``ts``,
     ``valid_to`` the next version's start (null for the current one), and
     ``version`` counts from 1.
+
+    When a count proves no member has more than ``chunk_rows`` lines, each
+    member is ordered by one window task. Otherwise the lines are
+    checkpointed and every large member is split into time ranges at its own
+    approximate quantiles; ranges are ordered in parallel, and small per-range
+    tables carry the previous line, the version count and the next version's
+    start across range boundaries.
     """
+    limit = chunk_rows or HISTORY_CHUNK_ROWS
+    if chunk_rows is None:
+        largest = changes.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if largest <= limit:
+            return _history_in_one_window(changes, keys, ts, tracked, order)
+    from lakeyard.session import checkpoint_root
+    checkpoint_root(changes.sparkSession)
+    return _history_in_ranges(changes.checkpoint(), keys, ts, tracked, order, limit)
+
+
+def _history_in_one_window(changes, keys, ts, tracked, order):
     w = Window.partitionBy(*keys).orderBy(F.col(ts), *order)
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
     starts = changes.withColumn("_first", F.row_number().over(w) == 1).withColumn("_same", same)
     versions = starts.where(F.col("_first") | ~F.coalesce(F.col("_same"), F.lit(False)))
-    wv = Window.partitionBy(*keys).orderBy(F.col(ts), *order)
     return versions.select(
         *keys,
-        F.row_number().over(wv).cast("int").alias("version"),
+        F.row_number().over(w).cast("int").alias("version"),
+        *tracked,
+        F.col(ts).alias("valid_from"),
+        F.lead(ts).over(w).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def _history_in_ranges(changes, keys, ts, tracked, order, limit):
+    keys = list(keys)
+    sort_key = F.struct(F.col(ts), *order)
+    # Time ranges of large members, cut at approximate quantiles of their times.
+    sizes = changes.groupBy(*keys).agg(F.count("*").alias("_n"))
+    big = sizes.where(F.col("_n") > limit)
+    t = F.unix_micros(F.col(ts)).cast("double")
+    cuts = (changes.join(big, keys, "left_semi").join(big, keys)
+                   .groupBy(*keys).agg(F.percentile_approx(t, [i / 64 for i in range(1, 64)], 1000).alias("_cuts")))
+    ranged = (changes.join(cuts, keys, "left")
+                     .withColumn("_r", F.coalesce(F.size(F.filter("_cuts", lambda b: b <= t)), F.lit(0)))
+                     .drop("_cuts"))
+    inside = Window.partitionBy(*keys, "_r").orderBy(F.col(ts), *order)
+    # The last line of each range, handed to the first line of the next non-empty range.
+    last = ranged.groupBy(*keys, "_r").agg(F.max_by(F.struct(*tracked), sort_key).alias("_last"))
+    prev_range = Window.partitionBy(*keys).orderBy("_r")
+    carried = last.select(*keys, "_r", F.lag("_last").over(prev_range).alias("_carry"))
+    lined = ranged.join(carried, keys + ["_r"])
+    same = F.lit(True)
+    for c in tracked:
+        before = F.when(F.row_number().over(inside) == 1, F.col("_carry")[c]).otherwise(F.lag(c).over(inside))
+        same = same & F.col(c).eqNullSafe(before)
+    first_of_member = (F.row_number().over(inside) == 1) & F.col("_carry").isNull()
+    versions = (lined.withColumn("_new", first_of_member | ~same)
+                     .where(F.col("_new")).drop("_new", "_carry"))
+    # Version numbers: versions in earlier ranges, plus the position in this range.
+    counts = versions.groupBy(*keys, "_r").agg(F.count("*").alias("_vc"), F.min_by(F.col(ts), sort_key)
+                                                .alias("_first_ts"))
+    offsets = counts.select(
+        *keys, "_r",
+        F.coalesce(F.sum("_vc").over(prev_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+         .alias("_voff"),
+        F.lead("_first_ts").over(prev_range).alias("_next_ts"))
+    numbered = versions.join(offsets, keys + ["_r"])
+    return numbered.select(
+        *keys,
+        (F.col("_voff") + F.row_number().over(inside)).cast("int").alias("version"),
         *tracked,
         F.col(ts).alias("valid_from"),
-        F.lead(ts).over(wv).alias("valid_to"),
+        F.coalesce(F.lead(ts).over(inside), F.col("_next_ts")).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -364,3 +364,24 @@ def test_parallel_group_rank_equals_window(spark, kind, descending):
     want = rank_within(df, ["g"], order, "r", kind)
     got = group_rank(df, ["g"], "v", "r", kind=kind, descending=descending, buckets=6)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_history_in_time_ranges_equals_one_window(spark, data_root):
+    import os as _os
+    from lakeyard.functions import parse_utc_timestamp as parse
+    src = spark.read.parquet(_os.path.join(data_root, "odd", "src_customers.parquet"))
+    lines = src.select("customer_id", "extract_date", "file_row", "city", "name",
+                       parse("updated_at").alias("updated_at")).where(F.col("updated_at").isNotNull())
+    # One made-up member with many lines, so ranges cut a member's history.
+    many = spark.range(0, 300).select(F.lit(-1).cast("bigint").alias("customer_id"),
+                                       F.lit(dt.date(2024, 1, 1)).alias("extract_date"),
+                                       F.col("id").alias("file_row"),
+                                       (F.col("id") % 3 == 0).cast("string").alias("city"),
+                                       F.lit("x").alias("name"),
+                                       F.timestamp_seconds(1_700_000_000 + F.col("id") * 60 * (F.col("id") % 5))
+                                        .alias("updated_at"))
+    lines = lines.unionByName(many)
+    order = [F.col("extract_date"), F.col("file_row")]
+    one = history_scd2(lines, ["customer_id"], "updated_at", ["name", "city"], order=order)
+    ranged = history_scd2(lines, ["customer_id"], "updated_at", ["name", "city"], order=order, chunk_rows=20)
+    assert sorted(map(tuple, ranged.collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)
