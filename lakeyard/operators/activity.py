@@ -46,18 +46,17 @@ def event_funnel(events: DataFrame, steps: Sequence[str], user: str = "user_id",
     the previous step, followed by a per-user minimum (combined map-side; a
     skewed user in the join is split by adaptive execution), so no user's
     events are gathered in one place. Each step's per-user times are
-    checkpointed to the session's checkpoint folder, so every step scans the
-    events once instead of recomputing the steps before it.
+    written once under the session's checkpoint folder, so every step scans
+    the events once instead of recomputing the steps before it.
     """
-    from lakeyard.session import checkpoint_root
-    checkpoint_root(events.sparkSession)
+    from lakeyard.session import materialize
     ev = events.where(F.col(user).isNotNull() & F.col(name).isin(list(steps))).select(
         F.col(user).alias("_u"), F.col(ts).alias("_t"), F.col(name).alias("_n"))
-    reached = ev.where(F.col("_n") == steps[0]).groupBy("_u").agg(F.min("_t").alias("_at")).checkpoint()
+    reached = materialize(ev.where(F.col("_n") == steps[0]).groupBy("_u").agg(F.min("_t").alias("_at")), "step1")
     counts = [reached.agg(F.count("*").alias("users")).select(F.lit(1).alias("step"), "users")]
     for k, step in enumerate(steps[1:], start=2):
         cand = ev.where(F.col("_n") == step).join(reached, "_u").where(F.col("_t") > F.col("_at"))
-        reached = cand.groupBy("_u").agg(F.min("_t").alias("_at")).checkpoint()
+        reached = materialize(cand.groupBy("_u").agg(F.min("_t").alias("_at")), f"step{k}")
         counts.append(reached.agg(F.count("*").alias("users")).select(F.lit(k).alias("step"), "users"))
     out = counts[0]
     for c in counts[1:]:

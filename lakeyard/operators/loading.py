@@ -87,8 +87,8 @@ def history_scd2(changes: DataFrame, keys: Sequence[str], ts: str, tracked: Sequ
 
     When a count proves no member has more than ``chunk_rows`` lines, each
     member is ordered by one window task. Otherwise the lines are
-    checkpointed and every large member is split into time ranges at its own
-    approximate quantiles; ranges are ordered in parallel, and small per-range
+    written once under the checkpoint folder and every large member is split into time ranges at its
+    own approximate quantiles; ranges are ordered in parallel, and small per-range
     tables carry the previous line, the version count and the next version's
     start across range boundaries.
     """
@@ -97,9 +97,8 @@ def history_scd2(changes: DataFrame, keys: Sequence[str], ts: str, tracked: Sequ
         largest = changes.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
         if largest <= limit:
             return _history_in_one_window(changes, keys, ts, tracked, order)
-    from lakeyard.session import checkpoint_root
-    checkpoint_root(changes.sparkSession)
-    return _history_in_ranges(changes.checkpoint(), keys, ts, tracked, order, limit)
+    from lakeyard.session import materialize
+    return _history_in_ranges(materialize(changes, "history_lines"), keys, ts, tracked, order, limit)
 
 
 def _history_in_one_window(changes, keys, ts, tracked, order):

@@ -42,8 +42,8 @@ def group_rank(df: DataFrame, by: Sequence[str], measure: str, name: str, kind:
 
     When the caller proves every group holds at most ``SINGLE_TASK_ROWS``
     rows (``max_group_rows``, for instance a dimension's row count), each
-    group is ranked by one window task. Otherwise the input is checkpointed
-    once and ranked in parallel: every value is placed in one of ``buckets``
+    group is ranked by one window task. Otherwise the input is written once
+    under the checkpoint folder and ranked in parallel: every value is placed in one of ``buckets``
     ranges cut at its group's approximate quantiles; exact per-range counts
     (and distinct counts, for dense ranks) summed over the ranges before a
     row's own give its offset, and rows are ranked inside their range. Equal
@@ -53,9 +53,8 @@ def group_rank(df: DataFrame, by: Sequence[str], measure: str, name: str, kind:
     order = [F.col(measure).desc() if descending else F.col(measure).asc()]
     if buckets is None and max_group_rows is not None and max_group_rows <= SINGLE_TASK_ROWS:
         return rank_within(df, by, order, name, kind)
-    from lakeyard.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint()
+    from lakeyard.session import materialize
+    df = materialize(df, "ranked_input")
     keys = list(by)
     if buckets is None:
         largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0

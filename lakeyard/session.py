@@ -58,3 +58,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     base = checkpoint_root(spark)
     return f"{base}/lakeyard/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "step"):
+    """Write ``df`` once to a new folder under the shared checkpoint root and
+    return it read back.
+
+    The lineage is cut (a lost executor never recomputes the steps before it),
+    the input is computed only once (an uncached eager checkpoint computes it
+    twice), and no executor memory is held for a cache. ``name`` labels the
+    folder."""
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'materialized')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
