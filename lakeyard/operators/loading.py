@@ -86,11 +86,11 @@ def history_scd2(changes: DataFrame, keys: Sequence[str], ts: str, tracked: Sequ
     ``version`` counts from 1.
 
     When a count proves no member has more than ``chunk_rows`` lines, each
-    member is ordered by one window task. Otherwise the lines are
-    written once under the checkpoint folder and every large member is split into time ranges at its
-    own approximate quantiles; ranges are ordered in parallel, and small per-range
-    tables carry the previous line, the version count and the next version's
-    start across range boundaries.
+    member is ordered by one window task. Otherwise the lines are written once
+    under the checkpoint folder and every large member is split into time
+    ranges at its own approximate quantiles; ranges are ordered in parallel,
+    and small per-range tables carry the previous line, the version count and
+    the next version's start across range boundaries.
     """
     limit = chunk_rows or HISTORY_CHUNK_ROWS
     if chunk_rows is None:

@@ -43,11 +43,12 @@ def group_rank(df: DataFrame, by: Sequence[str], measure: str, name: str, kind:
     When the caller proves every group holds at most ``SINGLE_TASK_ROWS``
     rows (``max_group_rows``, for instance a dimension's row count), each
     group is ranked by one window task. Otherwise the input is written once
-    under the checkpoint folder and ranked in parallel: every value is placed in one of ``buckets``
-    ranges cut at its group's approximate quantiles; exact per-range counts
-    (and distinct counts, for dense ranks) summed over the ranges before a
-    row's own give its offset, and rows are ranked inside their range. Equal
-    values share a range, so ties rank alike; the result equals the window's.
+    under the checkpoint folder and ranked in parallel: every value is placed
+    in one of ``buckets`` ranges cut at its group's approximate quantiles;
+    exact per-range counts (and distinct counts, for dense ranks) summed over
+    the ranges before a row's own give its offset, and rows are ranked inside
+    their range. Equal values share a range, so ties rank alike; the result
+    equals the window's.
     ``row_number`` breaks ties arbitrarily on both paths.
     """
     order = [F.col(measure).desc() if descending else F.col(measure).asc()]
