@@ -182,9 +182,14 @@ def row_checksum(cols: Sequence[str]) -> Column:
 
 def quarantine_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Adds ``reasons``: the names of the broken rules, in rule order (empty
-    when the row is clean). Each rule is a predicate true for a broken row."""
-    reasons = F.array(*[F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in rules])
-    return df.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
+    when the row is clean). Each rule is a predicate true for a broken row.
+
+    The names of broken rules are joined and split again (``concat_ws`` skips
+    the unbroken ones), which keeps the step inside generated code; rule names
+    must not contain commas."""
+    joined = F.concat_ws(",", *[F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in rules])
+    reasons = F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
+    return df.withColumn("reasons", reasons)
 
 
 def missing_feeds(deliveries: DataFrame, senders: DataFrame, periods: DataFrame,

@@ -11,7 +11,7 @@ the reports that have one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeyard.functions import conform, date_from_key, iso_weekday
@@ -36,8 +36,9 @@ from lakeyard.operators.cube import (
 )
 from lakeyard.operators.joins import BROADCAST_ROW_LIMIT, proven_rows, star_join
 from lakeyard.operators.ranking import (
-    moving_average,
+    SINGLE_TASK_ROWS,
     group_rank,
+    moving_average,
     ntile_from_position,
     previous_period,
     sequence_number,
@@ -312,13 +313,19 @@ FROM (SELECT s.store_id, s.store_name, s.country,
 def store_quartiles(spark: SparkSession, folder: str, tiles: int = 4) -> DataFrame:
     """Stores dealt into ``tiles`` performance groups by total sales, 1 best.
 
-    The global order is numbered by :func:`sequence_number` (parallel by range
-    when the store count is large) and the group follows from the position."""
+    Stores with sales are at most the store dimension's rows: when that proven
+    count is small, one window deals them; otherwise the global order is
+    numbered in parallel by range (:func:`sequence_number`) and the group
+    follows from the position."""
     totals = _store_totals(spark, folder)
-    n = totals.count()
-    numbered = sequence_number(totals, "total_sales", "_pos", descending=True,
-                               tie_breakers=[F.col("store_id").asc()], count=n)
-    out = numbered.withColumn("performance_quartile", ntile_from_position(F.col("_pos"), n, tiles))
+    order = [F.col("total_sales").desc(), F.col("store_id").asc()]
+    if _rows(_stores(spark, folder)) <= SINGLE_TASK_ROWS:
+        out = totals.withColumn("performance_quartile", F.ntile(tiles).over(Window.orderBy(*order)))
+    else:
+        n = totals.count()
+        numbered = sequence_number(totals, "total_sales", "_pos", descending=True,
+                                   tie_breakers=[F.col("store_id").asc()], count=n)
+        out = numbered.withColumn("performance_quartile", ntile_from_position(F.col("_pos"), n, tiles))
     return conform(out, "store_id bigint, store_name string, country string, total_sales decimal(24,2), "
                         "performance_quartile int")
 
