@@ -1,15 +1,10 @@
-"""Shared fixtures: a local Spark session, the test data folder and DuckDB views."""
+"""Shared fixtures: a local Spark session, the test data folder and a scratch folder."""
 
 from __future__ import annotations
 
-import datetime
-import decimal
-import glob
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -39,28 +34,3 @@ def data_root() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(f"{folder}/*.parquet"):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return str(v)
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def as_rows(values) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in values), key=repr)

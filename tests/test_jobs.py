@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_rows
+from table_compare import as_rows
 from lakeyard.plans import activity, multisource, orders, star, star_load
 from lakeyard.sources.tables import table_path
 

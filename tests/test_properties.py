@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import as_rows
+from table_compare import as_rows
 from lakeyard.operators.aggregates import subtotals
 from lakeyard.operators.loading import upsert_scd1
 from lakeyard.plans import changes, star

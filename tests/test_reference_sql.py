@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import as_rows, duck
+from table_compare import as_rows, duck
 from lakeyard.plans import activity, changes, multisource, orders, star
 
 # Reports whose reference SQL has a different name, and SQL constants that

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import as_rows
+from table_compare import as_rows
 from lakeyard.plans import activity, changes
 from lakeyard.sources.tables import table_path
 from lakeyard.streaming import changes as sc
