@@ -57,3 +57,24 @@ def test_cube_expands_a_pre_aggregate(spark, data_root):
     expand = tree.index("Expand")
     assert expand < tree.index("BroadcastHashJoin")
     assert "HashAggregate" in tree[expand:tree.index("BroadcastHashJoin")]
+
+
+FACT_REPORTS = [(star, "sales_by_category"), (star, "sales_rollup"), (star, "sales_cube"), (star, "monthly_sales"),
+                (star, "check_star_foreign_keys"), (star, "sales_statistics_by_category"),
+                (activity, "events_user_week"), (multisource, "property_fact"), (orders, "etl_orders_state"),
+                (changes, "diff_snapshots")]
+
+
+@pytest.mark.parametrize("module,name", FACT_REPORTS, ids=[n for _, n in FACT_REPORTS])
+def test_no_single_partition_exchange_over_fact_rows(spark, data_root, module, name):
+    tree = plan_text(getattr(module, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "SinglePartition" not in tree
+
+
+def test_global_order_only_over_aggregated_rows(spark, data_root):
+    # The quartile window orders all stores at once, but only after the facts
+    # were aggregated to one row per store.
+    text = plan_text(star.store_quartiles(spark, os.path.join(data_root, "sf0.001")))
+    tree = text.split("\n\n")[0]
+    window = tree.index("Window")
+    assert "HashAggregate" in tree[window:]
