@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, mode: str = "FAILFAST") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, mode: str = "FAILFAST",
+             multiline: bool = False) -> DataFrame:
     """Typed CSV with a header line: columns by position, doubled quotes as
-    escapes, and (by default) the first malformed row fails the load."""
+    escapes, LF or CRLF line ends, and (by default) the first malformed row
+    fails the load.
+
+    Files are split across tasks; ``multiline`` (quoted fields holding line
+    breaks) reads each file in one task instead, so use it only for files
+    that need it."""
     return (spark.read.schema(schema)
                  .option("header", "true")
                  .option("escape", '"')
                  .option("mode", mode)
-                 .option("multiLine", "true")
+                 .option("multiLine", "true" if multiline else "false")
                  .option("encoding", "UTF-8")
                  .csv(path))
 

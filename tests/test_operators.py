@@ -385,3 +385,12 @@ def test_history_in_time_ranges_equals_one_window(spark, data_root):
     one = history_scd2(lines, ["customer_id"], "updated_at", ["name", "city"], order=order)
     ranged = history_scd2(lines, ["customer_id"], "updated_at", ["name", "city"], order=order, chunk_rows=20)
     assert sorted(map(tuple, ranged.collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)
+
+
+def test_csv_field_with_a_line_break_needs_multiline(spark, scratch):
+    # Made-up file whose quoted field holds a line break.
+    path = f"{scratch}/ml.csv"
+    with open(path, "w", newline="") as f:
+        f.write('id,note\n1,"two\nlines"\n2,plain\n')
+    rows = sorted(read_csv(spark, path, "id int, note string", multiline=True).collect())
+    assert rows == [(1, "two\nlines"), (2, "plain")]
