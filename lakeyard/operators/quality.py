@@ -197,8 +197,12 @@ def missing_feeds(deliveries: DataFrame, senders: DataFrame, periods: DataFrame,
     """Expected (sender x period) combinations with no delivery.
 
     ``senders`` and ``periods`` list the expected members; ``deliveries`` has
-    the same key columns. Periods are a small calendar, exploded per sender."""
+    the same key columns. Periods are a calendar (at most
+    ``MEMBER_LIST_LIMIT`` of them), exploded per sender."""
+    from lakeyard.operators.cube import MEMBER_LIST_LIMIT
     period_col = periods.columns[0]
-    values = [r[0] for r in periods.collect()]
+    values = [r[0] for r in periods.limit(MEMBER_LIST_LIMIT + 1).collect()]
+    if len(values) > MEMBER_LIST_LIMIT:
+        raise ValueError(f"more than {MEMBER_LIST_LIMIT} expected periods")
     expected = senders.withColumn(period_col, F.explode(F.array(*[F.lit(v) for v in values])))
     return expected.join(deliveries.select(*keys).distinct(), list(keys), "left_anti")
