@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from lakeyard.operators.joins import bounded_broadcast
+from lakeyard.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, proven_rows
 
 
 def check_constraints(df: DataFrame, rules: Mapping[str, Column],
@@ -37,33 +37,47 @@ def check_constraints(df: DataFrame, rules: Mapping[str, Column],
     return out
 
 
-def check_foreign_keys(fact: DataFrame, refs: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
+def check_foreign_keys(fact: DataFrame, refs: Sequence[tuple[str, str, DataFrame, str]],
+                       broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Orphans per reference ``(name, fact column, parent table, parent column)``:
     ``orphan_rows`` counts fact rows with a non-null key missing from the
     parent, ``orphan_keys`` the distinct such keys. Null keys are no orphans.
 
-    One pass over the fact: each parent's distinct keys are joined on (a
-    broadcast when their size is proven small) to flag orphans, only the
-    (reference, key) pairs of orphan rows are emitted, and those are counted
-    per key and then per reference."""
-    flagged = fact
-    pairs = []
-    any_orphan = F.lit(False)
+    References whose parent keys are proven small are checked together in one
+    pass over the fact: each parent's keys are broadcast to flag orphans, and
+    only the (reference, key) pairs of orphan rows move on. A parent too large
+    to broadcast is checked on its own: fact rows are first counted per key
+    (combined map-side, over that one column) and only the distinct keys are
+    anti-joined, so the whole fact never shuffles."""
+    small, large = [], []
     for name, col, parent, pcol in refs:
-        flag = f"_known_{name}"
         keys = parent.select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        flagged = flagged.join(bounded_broadcast(keys.withColumn(flag, F.lit(True))), col, "left")
-        orphan = F.col(col).isNotNull() & F.col(flag).isNull()
-        any_orphan = any_orphan | orphan
-        pairs.append(F.when(orphan, F.struct(F.lit(name).alias("fk"), F.col(col).cast("string").alias("key"))))
-    # Orphans are rare: a plain filter keeps only rows with one before the
-    # (slower, interpreted) array step runs.
-    emitted = flagged.where(any_orphan).select(
-        F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
-    per_key = emitted.groupBy("p.fk", "p.key").agg(F.count("*").alias("n"))
-    per_ref = per_key.groupBy("fk").agg(F.sum("n").alias("orphan_rows"), F.count("*").alias("orphan_keys"))
+        (small if proven_rows(keys, broadcast_limit) <= broadcast_limit else large).append((name, col, keys))
+    parts = []
+    if small:
+        flagged, pairs, any_orphan = fact, [], F.lit(False)
+        for name, col, keys in small:
+            flag = f"_known_{name}"
+            flagged = flagged.join(F.broadcast(keys.withColumn(flag, F.lit(True))), col, "left")
+            orphan = F.col(col).isNotNull() & F.col(flag).isNull()
+            any_orphan = any_orphan | orphan
+            pairs.append(F.when(orphan, F.struct(F.lit(name).alias("fk"), F.col(col).cast("string").alias("key"))))
+        # Orphans are rare: a plain filter keeps only rows with one before the
+        # (interpreted) array step runs.
+        emitted = flagged.where(any_orphan).select(
+            F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
+        per_key = emitted.groupBy("p.fk", "p.key").agg(F.count("*").alias("n"))
+        parts.append(per_key.groupBy("fk").agg(F.sum("n").alias("orphan_rows"), F.count("*").alias("orphan_keys")))
+    for name, col, keys in large:
+        per_key = fact.select(col).where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n"))
+        orphans = per_key.join(keys, col, "left_anti")
+        parts.append(orphans.agg(F.sum("n").alias("orphan_rows"), F.count("*").alias("orphan_keys"))
+                            .select(F.lit(name).alias("fk"), "orphan_rows", "orphan_keys"))
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
     names = fact.sparkSession.createDataFrame([(r[0], i) for i, r in enumerate(refs)], "fk string, _pos int")
-    return (names.join(per_ref, "fk", "left")
+    return (names.join(found, "fk", "left")
                  .select("fk", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
                          F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"), "_pos")
                  .orderBy("_pos").drop("_pos"))

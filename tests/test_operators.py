@@ -394,3 +394,15 @@ def test_csv_field_with_a_line_break_needs_multiline(spark, scratch):
         f.write('id,note\n1,"two\nlines"\n2,plain\n')
     rows = sorted(read_csv(spark, path, "id int, note string", multiline=True).collect())
     assert rows == [(1, "two\nlines"), (2, "plain")]
+
+
+def test_foreign_key_report_same_with_and_without_broadcast(spark, data_root):
+    import os as _os
+    from lakeyard.operators.quality import check_foreign_keys
+    folder = _os.path.join(data_root, "odd")
+    fact = spark.read.parquet(f"{folder}/fact_sales.parquet")
+    refs = [("product", "product_id", spark.read.parquet(f"{folder}/dim_product.parquet"), "product_id"),
+            ("customer", "customer_id", spark.read.parquet(f"{folder}/src_customers.parquet"), "customer_id")]
+    broadcast = check_foreign_keys(fact, refs).collect()
+    shuffled = check_foreign_keys(fact, refs, broadcast_limit=1).collect()
+    assert broadcast == shuffled and [r["fk"] for r in broadcast] == ["product", "customer"]
