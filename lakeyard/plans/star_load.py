@@ -71,16 +71,19 @@ def load_star_schema(spark: SparkSession, folder: str, root: str | None = None,
     for name, key, parent in (("product", "product_id", dims["dim_product"]), ("store", "store_id", dims["dim_store"]),
                               ("channel", "channel_id", dims["dim_channel"]), ("customer", "customer_id", customers),
                               ("date", "date_id", calendar)):
-        known = parent.select(key).distinct().withColumn(f"_has_{name}", F.lit(True))
-        flags = flags.join(bounded_broadcast(known), key, "left")
+        # Orphan keys first (distinct fact keys missing from the parent, one
+        # column per pass); they are few, so flagging the fact rows needs no
+        # fact shuffle even when the parent itself is too large to broadcast.
+        fact_keys = read_table(spark, folder, "fact_sales").select(key).where(F.col(key).isNotNull()).distinct()
+        orphan_keys = fact_keys.join(bounded_broadcast(parent.select(key).distinct()), key, "left_anti")
+        flags = flags.join(bounded_broadcast(orphan_keys.withColumn(f"_orphan_{name}", F.lit(True))), key, "left")
     rules = [(f"not_null_{c}", F.col(c).isNull()) for c in FACT_COLUMNS]
     rules += [("quantity_positive", F.col("quantity") <= 0), ("unit_price_nonnegative", F.col("unit_price") < 0),
               ("discount_nonnegative", F.col("discount_rate") < 0),
               ("sales_amount_nonnegative", F.col("sales_amount") < 0),
               ("cost_amount_nonnegative", F.col("cost_amount") < 0)]
-    rules += [(f"fk_{name}", F.col(key).isNotNull() & F.col(f"_has_{name}").isNull())
-              for name, key in (("product", "product_id"), ("store", "store_id"), ("channel", "channel_id"),
-                                ("customer", "customer_id"), ("date", "date_id"))]
+    rules += [(f"fk_{name}", F.coalesce(F.col(f"_orphan_{name}"), F.lit(False)))
+              for name in ("product", "store", "channel", "customer", "date")]
     checked = quarantine_rows(flags, rules)
     loaded = write_parquet_counted(checked.where(F.size("reasons") == 0).select(*FACT_COLUMNS),
                                    f"{root}/fact_sales")
