@@ -97,3 +97,18 @@ def count_loaded_keys(dw: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 def missing_keys(dw: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct batch keys that no warehouse row has."""
     return batch.select(*keys).distinct().join(dw.select(*keys), list(keys), "left_anti")
+
+
+def flag_orphans(df: DataFrame, col: str, parent_keys: DataFrame, flag: str) -> DataFrame:
+    """``df`` with a boolean ``flag``: true where ``col`` is non-null and
+    missing from ``parent_keys`` (a one-column frame of the parent's keys).
+
+    The orphan keys are found first, from the distinct keys of ``df`` alone;
+    they are usually few, so they are broadcast (behind a proven bound) to
+    flag the rows, and ``df`` itself is not shuffled even when the parent is
+    too large to broadcast."""
+    keys = df.select(col).where(F.col(col).isNotNull()).distinct()
+    parent = parent_keys.select(F.col(parent_keys.columns[0]).alias(col)).distinct()
+    orphans = keys.join(bounded_broadcast(parent), col, "left_anti").withColumn(flag, F.lit(True))
+    flagged = df.join(bounded_broadcast(orphans), col, "left")
+    return flagged.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeyard.functions import conform, parse_utc_timestamp, trim_whitespace
 from lakeyard.operators.cleanse import ORDER_STATUSES, cleanse_customer_lines, cleanse_order_lines
-from lakeyard.operators.joins import bounded_broadcast
+from lakeyard.operators.joins import bounded_broadcast, flag_orphans
 from lakeyard.operators.loading import backfill_load_counts, fold_upserts, history_scd2
 from lakeyard.operators.quality import (
     check_inputs,
@@ -467,9 +467,8 @@ def quarantine_orders(spark: SparkSession, folder: str, root: str | None = None)
     reason under ``root``, and return the quarantined lines."""
     root = root or run_folder(spark, "quarantine")
     orders = read_table(spark, folder, "src_orders")
-    known = read_table(spark, folder, "src_customers").select("customer_id").distinct().withColumn(
-        "_known", F.lit(True))
-    checked = orders.join(bounded_broadcast(known), "customer_id", "left")
+    checked = flag_orphans(orders, "customer_id", read_table(spark, folder, "src_customers").select("customer_id"),
+                           "_unknown_customer")
     status = trim_whitespace("status")
     rules = [
         ("amount_null", F.col("amount").isNull()),
@@ -478,9 +477,9 @@ def quarantine_orders(spark: SparkSession, folder: str, root: str | None = None)
         ("status_invalid", F.col("status").isNotNull() & ~status.isin(list(ORDER_STATUSES))),
         ("updated_at_null", F.col("updated_at").isNull()),
         ("updated_at_unparseable", F.col("updated_at").isNotNull() & parse_utc_timestamp("updated_at").isNull()),
-        ("customer_unknown", F.col("customer_id").isNotNull() & F.col("_known").isNull()),
+        ("customer_unknown", F.col("_unknown_customer")),
     ]
-    tagged = quarantine_rows(checked, rules).drop("_known")
+    tagged = quarantine_rows(checked, rules).drop("_unknown_customer")
     bad = tagged.where(F.size("reasons") > 0).select("extract_date", "file_row", "order_id", "reasons")
     write_parquet_counted(bad, f"{root}/quarantined")
     write_parquet_counted(tagged.where(F.size("reasons") == 0).drop("reasons"), f"{root}/clean")
@@ -607,10 +606,10 @@ GROUP BY 1, 2
 def orphan_order_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose customer is absent from the customer source, counted
     per (order, customer)."""
-    known = read_table(spark, folder, "src_customers").select("customer_id").distinct()
     orders = read_table(spark, folder, "src_orders").select("order_id", "customer_id")
-    out = (orders.join(bounded_broadcast(known), "customer_id", "left_anti")
-                 .groupBy("order_id", "customer_id").agg(F.count("*").alias("n_lines")))
+    flagged = flag_orphans(orders, "customer_id", read_table(spark, folder, "src_customers").select("customer_id"),
+                           "_orphan")
+    out = flagged.where("_orphan").groupBy("order_id", "customer_id").agg(F.count("*").alias("n_lines"))
     return conform(out, "order_id bigint, customer_id bigint, n_lines bigint")
 
 

@@ -406,3 +406,11 @@ def test_foreign_key_report_same_with_and_without_broadcast(spark, data_root):
     broadcast = check_foreign_keys(fact, refs).collect()
     shuffled = check_foreign_keys(fact, refs, broadcast_limit=1).collect()
     assert broadcast == shuffled and [r["fk"] for r in broadcast] == ["product", "customer"]
+
+
+def test_flag_orphans(spark):
+    from lakeyard.operators.joins import flag_orphans
+    df = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 10)], "id int, k int")
+    parent = spark.createDataFrame([(10,), (12,)], "k int")
+    got = sorted((r["id"], r["bad"]) for r in flag_orphans(df, "k", parent, "bad").collect())
+    assert got == [(1, False), (2, True), (3, False), (4, False)]
