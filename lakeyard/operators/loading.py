@@ -181,6 +181,21 @@ def stage_batch(df: DataFrame, target: str, batch_id: str, load_ts, schema: str
     return write_parquet_counted(tagged, target, mode="append", partition_by=["batch_id"])
 
 
+def stage_batch_into(df: DataFrame, table: str, batch_id: str, load_ts) -> int:
+    """Append one batch to a catalog staging table partitioned by
+    ``batch_id`` (the partition is registered in the catalog): rows are cast
+    to the table's columns, not cleansed, and tagged with the batch id and
+    the load time. Returns the number of rows staged, counted while writing."""
+    from pyspark.sql import Observation
+    spark = df.sparkSession
+    schema = spark.table(table).schema
+    tagged = df.withColumns({"batch_id": F.lit(batch_id), "load_ts": F.lit(load_ts).cast("timestamp")})
+    obs = Observation(f"stage_{batch_id}")
+    rows = tagged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    return int(obs.get["rows"])
+
+
 def backfill_load_counts(history: DataFrame, counts: DataFrame) -> DataFrame:
     """Set ``row_count_dw`` where (batch_id, pipeline, table_name) match."""
     return update_by_key(history, counts, ["batch_id", "pipeline", "table_name"], ["row_count_dw"])

@@ -692,7 +692,7 @@ def elt_batch(spark: SparkSession, customers: DataFrame, orders: DataFrame, batc
 
     Tables are created by :func:`reset_warehouse_tables`. Returns the
     batch's history rows."""
-    from lakeyard.operators.loading import duplicate_keys, stage_batch, upsert_scd1
+    from lakeyard.operators.loading import duplicate_keys, stage_batch_into, upsert_scd1
     from lakeyard.sources.catalog import replace_table
     root = warehouse_root(spark)
     stg, dw, meta = (database_prefix + n for n in ("staging", "dw", "metadata"))
@@ -701,11 +701,7 @@ def elt_batch(spark: SparkSession, customers: DataFrame, orders: DataFrame, batc
     keys = {"customers": "customer_id", "orders": "order_id"}
     counts = {}
     for table, df in frames.items():
-        ddl = STAGED_CUSTOMERS_DDL if table == "customers" else STAGED_ORDERS_DDL
-        cols = ", ".join(c for c in ddl.split(", ") if not c.startswith(("batch_id", "load_ts")))
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED `{stg}`.`{table}`").where("col_name = 'Location'").first()[1]
-        counts[table] = stage_batch(df, location, batch_id, load_ts, cols)
-        spark.sql(f"REFRESH TABLE `{stg}`.`{table}`")
+        counts[table] = stage_batch_into(df, f"`{stg}`.`{table}`", batch_id, load_ts)
     merged = all(duplicate_keys(df, [keys[t]]).isEmpty() for t, df in frames.items())
     pending = spark.createDataFrame(
         [(batch_id, "ELT", t, counts[t], counts[t], None) for t in frames], HISTORY_DDL)

@@ -332,6 +332,11 @@ def test_daily_elt_batches_equal_the_set_based_load(spark, data_root):
     want = orders.elt_history(sc, so, merged)
     got = spark.table(f"{prefix}metadata.load_history")
     assert sorted(got.collect()) == sorted(want.collect())
+    # Every line of the applied days is staged and visible through the catalog.
+    staged = spark.table(f"{prefix}staging.orders")
+    assert staged.count() == ords.where(F.col("extract_date").between(days[0], days[-1])).count()
+    assert sorted(r[0] for r in staged.select("batch_id").distinct().collect()) == \
+        sorted(r[0] for r in so.select("batch_id").distinct().collect())
 
 
 def test_zone_free_time_helpers_across_daylight_saving(spark):
