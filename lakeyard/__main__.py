@@ -61,6 +61,7 @@ def run(spark: SparkSession, job: str, folder: str, output: str | None = None, f
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line, then list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="python -m lakeyard", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", help="module.function, for example star.sales_rollup")
     parser.add_argument("--input", help="folder holding the raw tables")

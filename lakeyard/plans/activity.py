@@ -26,6 +26,7 @@ CLEAN_EVENTS_DDL = (
 
 
 def events(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """The raw app events, optionally only the named columns."""
     df = read_table(spark, folder, "app_events")
     return df.select(*cols) if cols else df
 

@@ -43,6 +43,7 @@ FROM (SELECT *, CASE WHEN json_type(value, '$.payload') = 'OBJECT' THEN json_ext
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw change records as the topics delivered them."""
     return read_table(spark, folder, "change_records")
 
 

@@ -63,10 +63,12 @@ FACT_DDL = (
 
 
 def fact(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """The sales facts, only the named columns (all 13 by default)."""
     return read_table(spark, folder, "fact_sales").select(*(cols or FACT_COLUMNS))
 
 
 def dim(spark: SparkSession, folder: str, name: str, *cols: str) -> DataFrame:
+    """Dimension table ``name``, only the named columns."""
     return read_table(spark, folder, name).select(*cols)
 
 

@@ -143,6 +143,7 @@ def apply_batch(batch: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:
+    """The change log kept by :func:`append_to_log` under ``log_root``."""
     cols = [c.split()[0] for c in LOG_DDL.split(", ")]
     return read_batches(spark, log_root, LOG_DDL).select(*cols)
 

@@ -20,6 +20,7 @@ BATCH_COL = "batch"
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """The folder holding micro-batch ``batch_id`` under ``root``."""
     return f"{root.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
