@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from lakeyard.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, proven_rows
+from lakeyard.operators.joins import BROADCAST_ROW_LIMIT, proven_rows
 
 
 def check_constraints(df: DataFrame, rules: Mapping[str, Column],
