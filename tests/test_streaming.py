@@ -61,3 +61,15 @@ def test_stream_counts_equal_batch_counts(spark, data_root, scratch):
     from lakeyard.operators.activity import events_user_day
     batch = events_user_day(clean)
     assert as_rows(streamed.collect()) == as_rows(batch.collect()) == as_rows(again.collect())
+
+
+def test_change_counts_restart_without_double_counting(spark, data_root, scratch):
+    src, landing = _split_records(spark, data_root, scratch)
+    root = f"{scratch}/counts"
+    first = as_rows(sc.change_counts_stream(spark, landing, root, max_per_trigger=1).collect())
+    again = as_rows(sc.change_counts_stream(spark, landing, root, max_per_trigger=1).collect())
+    from lakeyard.operators.changes import decode_records
+    dec = decode_records(src).dropDuplicates(["topic", "partition", "offset"])
+    hour = F.timestamp_seconds(F.floor(F.col("ts_ms") / 3_600_000) * 3600)
+    batch = dec.groupBy("topic", "op", hour.alias("window_start")).agg(F.count("*").alias("changes"))
+    assert first == again == as_rows(batch.collect())
