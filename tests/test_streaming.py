@@ -73,3 +73,19 @@ def test_change_counts_restart_without_double_counting(spark, data_root, scratch
     hour = F.timestamp_seconds(F.floor(F.col("ts_ms") / 3_600_000) * 3600)
     batch = dec.groupBy("topic", "op", hour.alias("window_start")).agg(F.count("*").alias("changes"))
     assert first == again == as_rows(batch.collect())
+
+
+def test_hourly_event_counts_restart_without_double_counting(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    root = f"{scratch}/hourly"
+    first = as_rows(activity.stream_hourly_event_counts(spark, folder, root).collect())
+    again = as_rows(activity.stream_hourly_event_counts(spark, folder, root).collect())
+    from lakeyard.functions.dates import hour_start_ntz
+    from lakeyard.functions.text import normalize_name
+    raw = spark.read.parquet(table_path(folder, "app_events"))
+    batch = (raw.groupBy(hour_start_ntz("event_time").alias("window_start"),
+                         normalize_name("event_name").alias("event_name"))
+                .agg(F.count_distinct("event_id").alias("events"))
+                .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                        "event_name", "events"))
+    assert first == again == as_rows(batch.collect())
