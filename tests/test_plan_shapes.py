@@ -78,3 +78,10 @@ def test_global_order_only_over_aggregated_rows(spark, data_root):
     tree = text.split("\n\n")[0]
     window = tree.index("Window")
     assert "HashAggregate" in tree[window:]
+
+
+def test_fact_scan_reads_only_the_columns_a_report_uses(spark, data_root):
+    text = plan_text(star.sales_by_category(spark, os.path.join(data_root, "sf0.001")))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert "ReadSchema: struct<product_id:bigint,quantity:int,sales_amount:decimal(14,2)>" in schemas
+    assert not any("cost_amount" in s or "customer_id" in s for s in schemas)
