@@ -14,6 +14,9 @@ Sub-packages:
   ranking, loading, quality, cube navigation, change data).
 - ``streaming``: Structured Streaming jobs over change topics and events.
 - ``plans``: ready-made reports and jobs over the warehouse's raw tables.
+- ``session``: recommended settings, shared folders and lineage cutting.
+
+Run ``python -m lakeyard --list`` for the reports and jobs by name.
 """
 
-__all__ = ["session"]
+__version__ = "0.1.0"
