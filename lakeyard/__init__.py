@@ -9,7 +9,7 @@ with rollups, cubes, rankings and activity metrics.
 Sub-packages:
 
 - ``sources``: reading and writing files, JDBC, catalog tables.
-- ``functions``: column expressions (dates, text, checksums, schemas).
+- ``functions``: column expressions (dates and times, text, output schemas).
 - ``operators``: reusable table operators (cleansing, joins, aggregation,
   ranking, loading, quality, cube navigation, change data).
 - ``streaming``: Structured Streaming jobs over change topics and events.
