@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeyard.llm.columns import bound
 from lakeyard.session import materialize
 
+SAMPLE_ROWS = 2_000  # on which the rules' cost and rejections are measured
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -63,10 +64,14 @@ def repeated_words(words: Column) -> Column:
     return bound(hashes, lambda h: F.when(h.isNull() | (F.size(F.array_distinct(h)) == F.size(h)), 0).otherwise(covered(h)))
 
 
-def by_rejections_per_cost(docs: DataFrame, rules: list[Rule], sample_rows: int = 2_000) -> list[Rule]:
-    """Order ``rules`` by how much they reject per second on about ``sample_rows`` rows."""
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = materialize(docs.sample(share, seed=1), "rule-sample")
+def about(docs: DataFrame, rows: int) -> DataFrame:
+    """A repeatable sample of about ``rows`` rows, all if there are fewer."""
+    return docs.sample(min(1.0, rows / max(1, docs.count())), seed=1)
+
+
+def by_rejections_per_cost(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """Order ``rules`` by how much they reject per second on ``sample``."""
+    sample = materialize(sample, "rule-sample")
     worth = {}
     for rule in rules:
         start = time.perf_counter()
@@ -96,8 +101,9 @@ def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure every document and tell whether it passes the base rule (enough
     words, not mostly repetition) and the cascade of the others."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    measured = docs.withColumn("m", text_measures(F.col("text")))
-    rules = by_rejections_per_cost(measured, [Rule(name, F.expr(fails)) for name, fails in TEXT_RULES])
+    measures = text_measures(F.col("text")).alias("m")
+    measured = docs.select("*", measures)
+    rules = by_rejections_per_cost(about(docs, SAMPLE_ROWS).select("*", measures), [Rule(name, F.expr(fails)) for name, fails in TEXT_RULES])
     return measured.withColumn("base_failed", F.expr(BASE_RULE)).select(
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         "base_failed", passes([Rule("base", F.col("base_failed")), *rules]).alias("kept"))
