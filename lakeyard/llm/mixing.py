@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeyard.session import materialize
+
 # Above this mean a draw is the sum of several with equal smaller means, since
 # the chance of no copies, where an inversion starts, would round to zero.
 LARGEST_MEAN = 32
@@ -60,11 +62,11 @@ def mix(docs: DataFrame, weight: Column, size: Column, total: float = 1.0, seed:
 
     Returns the columns of ``docs`` and ``copy``, counted from 1. Equal rows are
     drawn alike. The result is in random order within and across its partitions."""
-    rates = replication_rates(docs, weight, size, total).select(
-        F.col("source").alias("rated_source"), "rounds", "thresholds")
+    # Written first, so that Spark knows its size when it plans the join.
+    rates = materialize(replication_rates(docs, weight, size, total).select(
+        F.col("source").alias("rated_source"), "rounds", "thresholds"), "replication-rates")
     packed = docs.select(F.struct("*").alias("document"), F.col("source"),
                          F.xxhash64("doc_id", "text").alias("drawn_by"))
-    # A list of a few dozen thresholds per source; sources are few beside documents.
     rated = packed.join(rates, F.col("source").eqNullSafe(F.col("rated_source")))
     copies = F.aggregate(
         F.when(F.col("rounds") > 0, F.sequence(F.lit(1), F.col("rounds"))).otherwise(F.array().cast("array<int>")), F.lit(0),

@@ -113,6 +113,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     numbered = materialize(docs.select(
         F.monotonically_increasing_id().alias("key"), simhash("text").alias("fingerprint"),
         F.struct("*").alias("document")), "numbered")
-    surplus = near_duplicate_groups(numbered.select("key", "fingerprint")).where(
-        F.col("key") != F.col("component")).select("key")
+    surplus = materialize(near_duplicate_groups(numbered.select("key", "fingerprint")).where(
+        F.col("key") != F.col("component")).select("key"), "surplus")
     return numbered.join(surplus, "key", "left_anti").select("document.*")
