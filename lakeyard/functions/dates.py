@@ -14,7 +14,8 @@ def _col(c: Column | str) -> Column:
 
 def date_from_key(key: Column | str) -> Column:
     """An integer YYYYMMDD key as a date; null when it is not a real date."""
-    return F.try_to_date(F.lpad(_col(key).cast("string"), 8, "0"), "yyyyMMdd")
+    text = _col(key).cast("string")
+    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
 
 
 def date_key(d: Column | str) -> Column:
@@ -39,21 +40,20 @@ def iso_weekday(d: Column | str) -> Column:
 
 
 def parse_utc_timestamp(text: Column | str) -> Column:
-    """ISO-8601 text with an offset (``Z`` or ``+hh:mm``; ``T`` or a space) as a
-    UTC instant; null when missing or not in that form.
+    """ISO-8601 text with an offset (``Z``, ``+hh:mm``, ``+hhmm`` or ``+hh``; ``T``
+    or a space) as a UTC instant; null when missing or not in that form.
 
-    The text is trimmed first. A value without an offset is not accepted,
-    since its instant is unknown.
+    The text is trimmed first. Seconds may be missing; digits beyond
+    microseconds are cut off. A value without an offset is not accepted, since
+    its instant is unknown.
     """
     t = trim_whitespace(_col(text))
     t = F.regexp_replace(t, r"[zZ]$", "+00:00")
-    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?[+-]\d{2}:?\d{2}$")
-    normalized = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    parsed = F.coalesce(
-        F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
-        F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XX")),
-    )
-    return F.when(well_formed, parsed)
+    form = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(?:\.(\d{1,9}))?([+-]\d{2}):?(\d{2})?$"
+    date, minute, second, fraction, hours, minutes = (F.regexp_extract(t, form, i) for i in range(1, 7))
+    whole = F.concat(date, F.lit("T"), minute, F.when(second == "", ":00").otherwise(second), F.lit("."),
+                     F.rpad(F.substring(fraction, 1, 6), 6, "0"), hours, F.lit(":"), F.rpad(minutes, 2, "0"))
+    return F.when(t.rlike(form), F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
 
 
 def hour_start_ntz(c: Column | str) -> Column:

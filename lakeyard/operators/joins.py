@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,3 +114,10 @@ def flag_orphans(df: DataFrame, col: str, parent_keys: DataFrame, flag: str) ->
     orphans = keys.join(bounded_broadcast(parent), col, "left_anti").withColumn(flag, F.lit(True))
     flagged = df.join(bounded_broadcast(orphans), col, "left")
     return flagged.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def match_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null, keeping the left side's keys."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    condition = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys))
+    return left.join(renamed, condition, how).drop(*(f"_right_{k}" for k in keys))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeyard.operators.joins import match_keys
+
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that occur more than once."""
@@ -123,10 +125,12 @@ def _history_in_ranges(changes, keys, ts, tracked, order, limit):
     # Time ranges of large members, cut at approximate quantiles of their times.
     sizes = changes.groupBy(*keys).agg(F.count("*").alias("_n"))
     big = sizes.where(F.col("_n") > limit)
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    ranges = max(2, 4 * largest // limit)
     t = F.unix_micros(F.col(ts)).cast("double")
-    cuts = (changes.join(big, keys, "left_semi").join(big, keys)
-                   .groupBy(*keys).agg(F.percentile_approx(t, [i / 64 for i in range(1, 64)], 1000).alias("_cuts")))
-    ranged = (changes.join(cuts, keys, "left")
+    cuts = (match_keys(changes, big, keys)
+                   .groupBy(*keys).agg(F.percentile_approx(t, [i / ranges for i in range(1, ranges)], 4 * ranges).alias("_cuts")))
+    ranged = (match_keys(changes, cuts, keys, "left")
                      .withColumn("_r", F.coalesce(F.size(F.filter("_cuts", lambda b: b <= t)), F.lit(0)))
                      .drop("_cuts"))
     inside = Window.partitionBy(*keys, "_r").orderBy(F.col(ts), *order)
@@ -134,7 +138,7 @@ def _history_in_ranges(changes, keys, ts, tracked, order, limit):
     last = ranged.groupBy(*keys, "_r").agg(F.max_by(F.struct(*tracked), sort_key).alias("_last"))
     prev_range = Window.partitionBy(*keys).orderBy("_r")
     carried = last.select(*keys, "_r", F.lag("_last").over(prev_range).alias("_carry"))
-    lined = ranged.join(carried, keys + ["_r"])
+    lined = match_keys(ranged, carried, keys + ["_r"])
     same = F.lit(True)
     for c in tracked:
         before = F.when(F.row_number().over(inside) == 1, F.col("_carry")[c]).otherwise(F.lag(c).over(inside))
@@ -150,7 +154,7 @@ def _history_in_ranges(changes, keys, ts, tracked, order, limit):
         F.coalesce(F.sum("_vc").over(prev_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          .alias("_voff"),
         F.lead("_first_ts").over(prev_range).alias("_next_ts"))
-    numbered = versions.join(offsets, keys + ["_r"])
+    numbered = match_keys(versions, offsets, keys + ["_r"])
     return numbered.select(
         *keys,
         (F.col("_voff") + F.row_number().over(inside)).cast("int").alias("version"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeyard.operators.joins import bounded_broadcast
+from lakeyard.operators.joins import bounded_broadcast, match_keys
 
 # Rows a single task may number on its own; larger inputs are numbered by
 # range buckets in parallel.
@@ -70,7 +70,7 @@ def group_rank(df: DataFrame, by: Sequence[str], measure: str, name: str, kind:
     b = (F.lit(buckets - 1) - pos) if descending else pos
     # Nulls come last in a descending order and first in an ascending one.
     b = F.when(v.isNull(), F.lit(buckets if descending else -1)).otherwise(b)
-    placed = df.join(cuts, keys).withColumn("_b", b)
+    placed = match_keys(df, cuts, keys).withColumn("_b", b)
     per_bucket = placed.groupBy(*keys, "_b").agg(F.count("*").alias("_bc"),
                                                  F.count_distinct(measure).alias("_bd"),
                                                  F.max(F.col(measure).isNull().cast("int")).alias("_bnull"))
@@ -82,7 +82,7 @@ def group_rank(df: DataFrame, by: Sequence[str], measure: str, name: str, kind:
     local = {"rank": F.rank(), "percent_rank": F.rank(), "dense_rank": F.dense_rank(),
              "row_number": F.row_number()}[kind].over(inside)
     base = F.col("_doff") if kind == "dense_rank" else F.col("_off")
-    ranked = placed.join(offsets, keys + ["_b"]).withColumn(name, base + local)
+    ranked = match_keys(placed, offsets, keys + ["_b"]).withColumn(name, base + local)
     if kind == "percent_rank":
         ranked = ranked.withColumn(name, F.when(F.col("_gn") > 1, (F.col(name) - 1) / (F.col("_gn") - 1))
                                    .otherwise(F.lit(0.0)))
@@ -133,17 +133,17 @@ def sequence_number(df: DataFrame, key: str, name: str, descending: bool = False
     """Number rows start, start + 1, ... in order of the numeric ``key`` (then
     ``tie_breakers``), with no gaps or repeats whatever the partitioning.
 
-    Small inputs (proven by a bounded count) are numbered in one task. Larger
-    ones are cut into ranges at approximate quantiles of ``key``; each range is
+    Small inputs are numbered in one task. Larger ones are cut into ranges, as
+    many as their row count asks for, at approximate quantiles of ``key``; each range is
     counted, the counts are summed into offsets (one row per range), and rows
     are numbered inside their range in parallel. Equal keys always fall into
     the same range, so the order stays total. ``count`` (the exact row
-    count, when the caller has it) saves the bounding count.
+    count, when the caller has it) saves counting.
     """
     direction = F.col(key).desc() if descending else F.col(key).asc()
     order = [direction, *tie_breakers]
     base = F.lit(start) if isinstance(start, int) else start
-    n = count if count is not None else df.limit(SINGLE_TASK_ROWS + 1).count()
+    n = count if count is not None else df.count()
     if n <= SINGLE_TASK_ROWS and buckets is None:
         return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + base).cast("long"))
     k = buckets or max(2, n // (SINGLE_TASK_ROWS // 4))

@@ -166,7 +166,7 @@ def stage_order_batches(spark: SparkSession, folder: str, target: str | None = N
     (at ``target``, a new folder of this run by default), write the staged row
     count per batch beside it, and return the staged rows read back."""
     path = target or f"{run_folder(spark, 'staging')}/orders"
-    rows = staged(spark, folder, "orders", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    rows = staged(spark, folder, "orders", dt.datetime.now(dt.timezone.utc))
     write_parquet_counted(rows, path, partition_by=["batch_id"])
     back = spark.read.schema(STAGED_ORDERS_DDL).parquet(path)
     back.groupBy("batch_id").agg(F.count("*").alias("rows_staged")).write.mode("overwrite").json(
@@ -264,7 +264,7 @@ def elt_load_job(spark: SparkSession, folder: str, root: str | None = None) -> d
     failed = [r["input_name"] for r in report.collect() if not r["ok"]]
     if failed:
         raise RuntimeError(f"begin check failed: {failed}")
-    load_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    load_ts = dt.datetime.now(dt.timezone.utc)
     paths = {"staging_customers": f"{root}/staging/customers", "staging_orders": f"{root}/staging/orders",
              "dw_customers": f"{root}/dw/customers", "dw_orders": f"{root}/dw/orders",
              "history_pending": f"{root}/metadata/load_history_pending",
@@ -696,7 +696,7 @@ def elt_batch(spark: SparkSession, customers: DataFrame, orders: DataFrame, batc
     from lakeyard.sources.catalog import replace_table
     root = warehouse_root(spark)
     stg, dw, meta = (database_prefix + n for n in ("staging", "dw", "metadata"))
-    load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
     frames = {"customers": customers, "orders": orders}
     keys = {"customers": "customer_id", "orders": "order_id"}
     counts = {}

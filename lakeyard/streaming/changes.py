@@ -165,7 +165,7 @@ def cdc_sync(spark: SparkSession, source: str, root: str, max_per_trigger: int |
             batch.unpersist()
 
     run_available(read_change_stream(spark, source, max_per_trigger=max_per_trigger),
-                  f"{root}/checkpoint", sink)
+                  f"{root}/checkpoint", sink, list(paths.values()))
     return paths
 
 
@@ -174,7 +174,7 @@ def apply_changes_stream(spark: SparkSession, source: str, root: str, table: str
     """Keep one current-state table from the change stream and return it."""
     target = f"{root}/dw_{table}"
     run_available(read_change_stream(spark, source, max_per_trigger=max_per_trigger),
-                  f"{root}/checkpoint_{table}", lambda b, i: apply_batch(b, target, table, i))
+                  f"{root}/checkpoint_{table}", lambda b, i: apply_batch(b, target, table, i), [target])
     return read_state(spark, target, table)
 
 
@@ -182,7 +182,7 @@ def change_log_stream(spark: SparkSession, source: str, root: str, max_per_trigg
     """Log every change once (restartable) and return the log."""
     log = f"{root}/cdc_events"
     run_available(read_change_stream(spark, source, max_per_trigger=max_per_trigger),
-                  f"{root}/checkpoint_log", lambda b, i: append_to_log(b, log, i))
+                  f"{root}/checkpoint_log", lambda b, i: append_to_log(b, log, i), [log])
     return read_log(spark, log)
 
 
@@ -198,6 +198,6 @@ def change_counts_stream(spark: SparkSession, source: str, root: str,
     counts = (dec.dropDuplicates(["topic", "partition", "offset"])
                  .groupBy("topic", "op", hour.alias("window_start")).agg(F.count("*").alias("changes")))
     out = f"{root}/change_counts"
-    run_available(counts, f"{root}/checkpoint_counts", batch_writer(out), output_mode="update")
+    run_available(counts, f"{root}/checkpoint_counts", batch_writer(out), [out], output_mode="update")
     return latest_per_key(read_batches(spark, out, "topic string, op string, window_start timestamp, changes bigint"),
                           ["topic", "op", "window_start"])

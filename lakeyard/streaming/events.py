@@ -29,7 +29,7 @@ def hourly_event_counts_stream(spark: SparkSession, folder: str, root: str,
                 .groupBy(hour.alias("window_start"), normalize_name("event_name").alias("event_name"))
                 .agg(F.count("*").alias("events")))
     out = f"{root}/hourly_event_counts"
-    run_available(counts, f"{root}/checkpoint_hourly", batch_writer(out), output_mode="update")
+    run_available(counts, f"{root}/checkpoint_hourly", batch_writer(out), [out], output_mode="update")
     latest = latest_per_key(read_batches(spark, out, "window_start timestamp_ntz, event_name string, events bigint"),
                             ["window_start", "event_name"])
     return latest.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -48,7 +48,7 @@ def user_day_activity_stream(spark: SparkSession, folder: str, root: str,
                   .groupBy("user_id", F.to_date("event_time").alias("event_date"), "event_name")
                   .agg(F.count("*").alias("events")))
     out = f"{root}/user_day_name_counts"
-    run_available(per_name, f"{root}/checkpoint_user_day", batch_writer(out), output_mode="update")
+    run_available(per_name, f"{root}/checkpoint_user_day", batch_writer(out), [out], output_mode="update")
     latest = latest_per_key(
         read_batches(spark, out, "user_id bigint, event_date date, event_name string, events bigint"),
         ["user_id", "event_date", "event_name"])
@@ -74,7 +74,7 @@ def load_batches_stream(spark: SparkSession, folder: str, root: str, width: str
         F.sum("_n").alias("n_rows"), F.count("user_id").alias("n_users"),
         F.min("_lo").alias("min_event_time"), F.max("_hi").alias("max_event_time"))
     out = f"{root}/load_batches"
-    run_available(per_batch, f"{root}/checkpoint_batches", batch_writer(out), output_mode="append")
+    run_available(per_batch, f"{root}/checkpoint_batches", batch_writer(out), [out], output_mode="append")
     closed = read_batches(spark, out, "_b struct<start: timestamp, end: timestamp>, n_rows bigint, n_users bigint, "
                                       "min_event_time timestamp_ntz, max_event_time timestamp_ntz")
     start = F.col("_b.start")

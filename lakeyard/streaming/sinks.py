@@ -4,7 +4,8 @@
 last batch may run again with the same id and the same rows. These sinks
 write each batch to a folder named by its id, replacing whatever a previous
 attempt left there, so a replay changes nothing. Readers fold the batches into
-the current table.
+the current table. A stream that starts anew, with another checkpoint, numbers its
+batches after all that are there, so it never replaces another stream's rows.
 """
 
 from __future__ import annotations
@@ -58,14 +59,28 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(win.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
+def first_batch(spark: SparkSession, checkpoint: str, outputs: Sequence[str]) -> int:
+    """The number of a stream's batch 0 among all batches under ``outputs``.
+
+    A new checkpoint starts after the largest number there and remembers it."""
+    kept = f"{checkpoint}/first_batch"
+    known = read_batches(spark, kept, "first bigint").agg(F.max("first")).first()[0]
+    if known is None:
+        last = [read_batches(spark, root, StructType()).agg(F.max(BATCH_COL)).first()[0] for root in outputs]
+        known = max((n + 1 for n in last if n is not None), default=0)
+        write_batch(spark.createDataFrame([(known,)], "first bigint"), kept, 0)
+    return known
+
+
 def run_available(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None],
-                  output_mode: str = "append", name: str | None = None) -> None:
+                  outputs: Sequence[str], output_mode: str = "append", name: str | None = None) -> None:
     """Run a stream over everything available now, in bounded micro-batches,
     then stop. Progress is kept in ``checkpoint``, so the next run resumes
-    where this one stopped."""
+    where this one stopped. ``outputs`` are the folders that ``sink`` writes to."""
+    first = first_batch(query_builder.sparkSession, checkpoint, outputs)
     writer = (query_builder.writeStream.outputMode(output_mode)
                            .option("checkpointLocation", checkpoint)
-                           .foreachBatch(sink)
+                           .foreachBatch(lambda batch, number: sink(batch, first + number))
                            .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
