@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeyard.functions import conform, normalize_name
+from lakeyard.functions.dates import week_start
 from lakeyard.operators import activity as act
 from lakeyard.operators.aggregates import approx_distinct
 from lakeyard.session import run_folder
@@ -111,6 +112,35 @@ def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return conform(out, "week_start date, wau bigint")
 
 
+WEEKLY_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week
+                FROM app_events WHERE user_id IS NOT NULL),
+seen AS (SELECT user_id, week, MIN(week) OVER (PARTITION BY user_id) AS cohort_week FROM active),
+counted AS (SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, COUNT(*) AS active_users
+            FROM seen GROUP BY ALL)
+SELECT cohort_week, weeks_since, FIRST_VALUE(active_users) OVER (PARTITION BY cohort_week ORDER BY weeks_since)
+       AS cohort_users, active_users,
+       active_users / FIRST_VALUE(active_users) OVER (PARTITION BY cohort_week ORDER BY weeks_since) AS retention
+FROM counted
+"""
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users first seen in a week are active again in each later week.
+
+    A user's weeks are collected as a set, which is small for any user (one
+    entry a week), so the events are shuffled once, after a partial aggregation."""
+    events = read_table(spark, folder, "app_events").where(F.col("user_id").isNotNull())
+    users = events.groupBy("user_id").agg(F.collect_set(week_start(F.to_date("event_time"))).alias("weeks"))
+    active = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counted = active.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(
+        F.count("*").alias("active_users"))
+    cohorts = counted.where("weeks_since = 0").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return conform(
+        counted.join(cohorts, "cohort_week").withColumn("retention", F.col("active_users") / F.col("cohort_users")),
+        "cohort_week date, weeks_since int, cohort_users bigint, active_users bigint, retention double")
+
+
 _TRIM_CHARS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160)"
 
 EVENT_FUNNEL_SQL = f"""

@@ -35,6 +35,7 @@ from lakeyard.operators.cube import (
     slice_cube,
 )
 from lakeyard.operators.joins import BROADCAST_ROW_LIMIT, proven_rows, star_join
+from lakeyard.operators.loading import insert_if_absent
 from lakeyard.operators.ranking import (
     SINGLE_TASK_ROWS,
     group_rank,
@@ -107,6 +108,45 @@ def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
                    "category string, total_sales decimal(24,2), total_qty bigint")
 
 
+SALES_BY_PROMOTION_SQL = """
+WITH members AS (
+    SELECT promotion_id, promotion_name, promo_type FROM dim_promotion
+    UNION ALL SELECT 0, 'No Promotion', 'None' WHERE NOT EXISTS (SELECT 1 FROM dim_promotion WHERE promotion_id = 0)),
+priced AS (
+    SELECT m.*, f.sales_amount, f.cost_amount, f.quantity * f.unit_price * f.discount_rate AS discount
+    FROM fact_sales f JOIN members m ON f.promotion_id = m.promotion_id)
+SELECT promo_type, promotion_id, promotion_name,
+       COUNT(*) AS n_lines, CAST(SUM(sales_amount) AS DECIMAL(24,2)) AS total_sales,
+       CAST(ROUND(SUM(discount), 2) AS DECIMAL(24,2)) AS total_discount,
+       CAST(SUM(sales_amount) - SUM(cost_amount) AS DECIMAL(25,2)) AS total_margin
+FROM priced GROUP BY GROUPING SETS ((promo_type, promotion_id, promotion_name), (promo_type))
+"""
+
+
+def sales_by_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, discount and margin per promotion, with a subtotal per promotion type.
+
+    Facts are summed per promotion id before they meet the dimension, and the
+    subtotals add up those sums."""
+    discount = F.col("quantity") * F.col("unit_price") * F.col("discount_rate")
+    sums = fact(spark, folder, "promotion_id", "quantity", "unit_price", "discount_rate", "sales_amount",
+                "cost_amount").groupBy("promotion_id").agg(
+        F.count("*").alias("n_lines"), F.sum("sales_amount").alias("sales"), F.sum("cost_amount").alias("cost"),
+        F.sum(discount).alias("discount"))
+    members = insert_if_absent(
+        dim(spark, folder, "dim_promotion", "promotion_id", "promotion_name", "promo_type"),
+        spark.sql("SELECT 0L AS promotion_id, 'No Promotion' AS promotion_name, 'None' AS promo_type"), ["promotion_id"])
+    totals = [F.sum("n_lines").alias("n_lines"), F.sum("sales").alias("total_sales"),
+              F.round(F.sum("discount"), 2).alias("total_discount"), (F.sum("sales") - F.sum("cost")).alias("total_margin")]
+    joined = sums.join(members, "promotion_id")
+    single = joined.groupBy("promo_type", "promotion_id", "promotion_name").agg(*totals)
+    by_type = joined.groupBy("promo_type").agg(*totals).select(
+        "promo_type", F.lit(None).cast("bigint").alias("promotion_id"), F.lit(None).cast("string").alias("promotion_name"),
+        "n_lines", "total_sales", "total_discount", "total_margin")
+    return conform(single.union(by_type), "promo_type string, promotion_id bigint, promotion_name string, n_lines bigint, "
+                   "total_sales decimal(24,2), total_discount decimal(24,2), total_margin decimal(25,2)")
+
+
 SALES_BY_COUNTRY_CHANNEL_SQL = """
 SELECT s.country, c.channel_name,
        CAST(ROUND(SUM(f.sales_amount), 2) AS DECIMAL(24,2)) AS total_sales

@@ -25,11 +25,8 @@ NO_PROMOTION = (0, "No Promotion", "None")
 
 
 def promotion_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Promotion members seen in the fact (ids above 0), named 'Promo NN'.
-    The raw tables carry no promotion attributes, so the type is unknown."""
-    ids = read_table(spark, folder, "fact_sales").select("promotion_id").where(F.col("promotion_id") > 0).distinct()
-    return conform(ids.select("promotion_id", F.format_string("Promo %02d", "promotion_id").alias("promotion_name"),
-                              F.lit(None).cast("string").alias("promo_type")), PROMOTION_DDL)
+    """The promotions that the source lists."""
+    return conform(read_table(spark, folder, "dim_promotion"), PROMOTION_DDL)
 
 
 def add_default_promotion(spark: SparkSession, folder: str, dimension: DataFrame | None = None) -> DataFrame:

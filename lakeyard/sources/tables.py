@@ -22,6 +22,7 @@ RAW_SCHEMAS: dict[str, str] = {
     ),
     "dim_store": "store_id bigint, store_name string, city string, region string, country string",
     "dim_channel": "channel_id int, channel_name string",
+    "dim_promotion": "promotion_id bigint, promotion_name string, promo_type string",
     "src_customers": (
         "customer_id bigint, extract_date date, file_row bigint, name string, city string, "
         "segment string, country string, updated_at string"

@@ -48,8 +48,8 @@ def test_default_promotion_member(spark, odd):
     dim = star_load.add_default_promotion(spark, odd)
     rows = {r["promotion_id"]: r for r in dim.collect()}
     assert rows[0]["promotion_name"] == "No Promotion" and rows[0]["promo_type"] == "None"
-    ids = {r[0] for r in spark.read.parquet(table_path(odd, "fact_sales")).select("promotion_id").collect()}
-    assert set(rows) == {i for i in ids if i is not None and i > 0} | {0}
+    listed = spark.read.parquet(table_path(odd, "dim_promotion")).select("promotion_id", "promotion_name").collect()
+    assert {i: r["promotion_name"] for i, r in rows.items()} == dict(listed) | {0: "No Promotion"}
 
 
 def test_star_load_splits_every_distinct_fact_row(spark, odd, scratch):
