@@ -167,7 +167,9 @@ def stage_order_batches(spark: SparkSession, folder: str, target: str | None = N
     count per batch beside it, and return the staged rows read back."""
     path = target or f"{run_folder(spark, 'staging')}/orders"
     rows = staged(spark, folder, "orders", dt.datetime.now(dt.timezone.utc))
-    write_parquet_counted(rows, path, partition_by=["batch_id"])
+    # Rebalanced, a day takes few files however many tasks read it, and a large
+    # day is still split among several tasks.
+    write_parquet_counted(rows.hint("rebalance", "batch_id"), path, partition_by=["batch_id"])
     back = spark.read.schema(STAGED_ORDERS_DDL).parquet(path)
     back.groupBy("batch_id").agg(F.count("*").alias("rows_staged")).write.mode("overwrite").json(
         f"{path}_batch_counts")
@@ -271,9 +273,8 @@ def elt_load_job(spark: SparkSession, folder: str, root: str | None = None) -> d
              "history": f"{root}/metadata/load_history"}
     sc, so = staged(spark, folder, "customers", load_ts), staged(spark, folder, "orders", load_ts)
     for rows, key in ((sc, "staging_customers"), (so, "staging_orders")):
-        # Every task writes its own files per batch, so a batch holding a large
-        # share of the rows is still written in parallel.
-        write_parquet_counted(rows, paths[key], partition_by=["batch_id"])
+        # Few files per batch; a batch with a large share of the rows is split.
+        write_parquet_counted(rows.hint("rebalance", "batch_id"), paths[key], partition_by=["batch_id"])
     # The merge reads the same staged rows (a deterministic projection of the
     # extracts), without listing one staging folder per batch.
     dw_c, dw_o, merged = elt_state(sc, so)
