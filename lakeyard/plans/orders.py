@@ -1,6 +1,6 @@
-"""Order-system loading: ETL and ELT of daily customer and order extracts into
-current-state warehouse tables, with staging, load audit, reconciliation,
-profiling, quarantine, lineage and Type 2 history.
+"""Order-system loading: ETL of daily customer and order extracts into
+current-state tables, with staging, profiling, quarantine, lineage and Type 2
+history. The lasting warehouse is in ``order_warehouse``.
 
 The extracts (``src_customers``, ``src_orders``) hold one stacked file per
 ``extract_date``; ``file_row`` is a line's position in its file. Applying the
@@ -20,24 +20,18 @@ from pyspark.sql import functions as F
 
 from lakeyard.functions import conform, parse_utc_timestamp, trim_whitespace
 from lakeyard.operators.cleanse import ORDER_STATUSES, cleanse_customer_lines, cleanse_order_lines
-from lakeyard.operators.joins import bounded_broadcast, flag_orphans
-from lakeyard.operators.loading import backfill_load_counts, fold_upserts, history_scd2
+from lakeyard.operators.joins import flag_orphans
+from lakeyard.operators.loading import history_scd2
 from lakeyard.operators.quality import (
     check_inputs,
     check_not_empty,
     profile_columns as profile_table_columns,
     quarantine_rows,
-    reconcile,
     schema_drift as drift_report,
 )
 from lakeyard.operators.ranking import sample_rows, sequence_number
 from lakeyard.session import run_folder
-from lakeyard.sources.catalog import (
-    create_table_if_absent,
-    ensure_database,
-    recreate_table,
-    warehouse_root,
-)
+from lakeyard.sources.catalog import warehouse_root
 from lakeyard.sources.files import write_parquet_counted
 from lakeyard.sources.jdbc import read_jdbc, write_jdbc
 from lakeyard.sources.tables import read_table
@@ -45,8 +39,6 @@ from lakeyard.sources.tables import read_table
 DW_ORDERS_DDL = ("order_id bigint, customer_id bigint, amount decimal(10,2), status string, "
                  "is_active boolean, updated_at timestamp")
 DW_CUSTOMERS_DDL = "customer_id bigint, name string, city string, is_active boolean, updated_at timestamp"
-HISTORY_DDL = ("batch_id string, pipeline string, table_name string, row_count_source bigint, "
-               "row_count_staging bigint, row_count_dw bigint")
 # Columns each source dataset is expected to deliver, in order.
 EXPECTED_COLUMNS = {
     "customers": ["customer_id", "name", "city", "updated_at"],
@@ -144,7 +136,7 @@ def etl_customers(spark: SparkSession, folder: str, target: str | None = None) -
     return table
 
 
-# ------------------------------------------------------------------------ ELT
+# -------------------------------------------------------------------- staging
 
 STAGED_ORDERS_DDL = ("batch_id string, order_id bigint, file_row bigint, customer_id bigint, "
                      "amount decimal(10,2), status string, updated_at string, load_ts timestamp")
@@ -152,11 +144,14 @@ STAGED_CUSTOMERS_DDL = ("batch_id string, customer_id bigint, file_row bigint, n
                         "segment string, country string, updated_at string, load_ts timestamp")
 
 
-def staged(spark: SparkSession, folder: str, table: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """An extract's lines unchanged, tagged with batch id (the extract date)
-    and load time (the same for every row of a run)."""
+def staged(spark: SparkSession, folder: str, table: str, load_ts: dt.datetime | None = None,
+           days: list[dt.date] | None = None) -> DataFrame:
+    """An extract's lines unchanged (of the given ``days``, or all), tagged with
+    batch id (the extract date) and load time (the same for every row of a run)."""
     ts = F.lit(load_ts) if load_ts else F.current_timestamp()
     src = read_table(spark, folder, SOURCE_TABLES[table])
+    if days is not None:
+        src = src.where(F.col("extract_date").isin(days))
     ddl = STAGED_ORDERS_DDL if table == "orders" else STAGED_CUSTOMERS_DDL
     return conform(src.withColumn("batch_id", _batch_id()).withColumn("load_ts", ts), ddl)
 
@@ -176,185 +171,8 @@ def stage_order_batches(spark: SparkSession, folder: str, target: str | None = N
     return conform(back, STAGED_ORDERS_DDL)
 
 
-def _typed(df: DataFrame, key: str) -> DataFrame:
-    return df.withColumn("updated_at", parse_utc_timestamp("updated_at"))
-
-
-def elt_merged_batches(staged_customers: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    """Batches that merge: neither table holds a key twice in the batch (one
-    unique-key failure rolls back the whole batch)."""
-    def dups(df, key):
-        return df.groupBy("batch_id", key).agg(F.count("*").alias("n")).where(F.col("n") > 1).select("batch_id")
-    bad = dups(staged_customers, "customer_id").union(dups(staged_orders, "order_id")).distinct()
-    batches = staged_customers.select("batch_id").union(staged_orders.select("batch_id")).distinct()
-    return batches.join(bad, "batch_id", "left_anti")
-
-
-def elt_state(staged_customers: DataFrame, staged_orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Warehouse customers and orders after merging every batch in order, and
-    the merged batch ids. Staged lines are typed but not cleansed."""
-    merged = elt_merged_batches(staged_customers, staged_orders)
-    m = bounded_broadcast(merged)
-    cust = _typed(staged_customers.join(m, "batch_id", "left_semi"), "customer_id")
-    orders = _typed(staged_orders.join(m, "batch_id", "left_semi"), "order_id")
-    dw_c = conform(fold_upserts(cust.select("customer_id", "batch_id", "name", "city", "updated_at"),
-                                ["customer_id"], ["batch_id"]), DW_CUSTOMERS_DDL)
-    dw_o = conform(fold_upserts(orders.select("order_id", "batch_id", "customer_id", "amount", "status",
-                                              "updated_at"), ["order_id"], ["batch_id"]), DW_ORDERS_DDL)
-    return dw_c, dw_o, merged
-
-
-def elt_history(staged_customers: DataFrame, staged_orders: DataFrame, merged: DataFrame,
-                fill_dw: bool = True) -> DataFrame:
-    """Load history: one row per batch and table with source and staging line
-    counts; ``row_count_dw`` (warehouse rows whose key is in the batch right
-    after its merge, which is every distinct key of a merged batch) is filled
-    for merged batches and null for the others."""
-    batches = staged_customers.select("batch_id").union(staged_orders.select("batch_id")).distinct()
-    merged_flag = merged.withColumn("_merged", F.lit(True))
-    parts = []
-    for table, df, key in (("customers", staged_customers, "customer_id"), ("orders", staged_orders, "order_id")):
-        counts = df.groupBy("batch_id").agg(F.count("*").alias("n"), F.count_distinct(key).alias("k"))
-        rows = (batches.join(counts, "batch_id", "left").join(merged_flag, "batch_id", "left")
-                       .select("batch_id", F.lit("ELT").alias("pipeline"), F.lit(table).alias("table_name"),
-                               F.coalesce("n", F.lit(0)).alias("row_count_source"),
-                               F.coalesce("n", F.lit(0)).alias("row_count_staging"),
-                               F.when(F.col("_merged") & F.lit(fill_dw), F.coalesce("k", F.lit(0)))
-                                .alias("row_count_dw")))
-        parts.append(rows)
-    return conform(parts[0].unionByName(parts[1]), HISTORY_DDL)
-
-
-ELT_LOAD_SQL = """
-WITH batches AS (
-  SELECT DISTINCT strftime(extract_date, '%Y-%m-%d') AS batch_id FROM src_customers
-  UNION SELECT DISTINCT strftime(extract_date, '%Y-%m-%d') FROM src_orders),
-bad AS (
-  SELECT strftime(extract_date, '%Y-%m-%d') AS batch_id FROM src_customers
-  GROUP BY extract_date, customer_id HAVING COUNT(*) > 1
-  UNION SELECT strftime(extract_date, '%Y-%m-%d') FROM src_orders
-  GROUP BY extract_date, order_id HAVING COUNT(*) > 1),
-c AS (SELECT strftime(extract_date, '%Y-%m-%d') AS batch_id, COUNT(*) AS n,
-             COUNT(DISTINCT customer_id) AS k FROM src_customers GROUP BY 1),
-o AS (SELECT strftime(extract_date, '%Y-%m-%d') AS batch_id, COUNT(*) AS n,
-             COUNT(DISTINCT order_id) AS k FROM src_orders GROUP BY 1)
-SELECT b.batch_id, 'ELT' AS pipeline, 'customers' AS table_name,
-       COALESCE(c.n, 0) AS row_count_source, COALESCE(c.n, 0) AS row_count_staging,
-       CASE WHEN b.batch_id NOT IN (SELECT batch_id FROM bad) THEN COALESCE(c.k, 0) END AS row_count_dw
-FROM batches b LEFT JOIN c ON b.batch_id = c.batch_id
-UNION ALL
-SELECT b.batch_id, 'ELT', 'orders', COALESCE(o.n, 0), COALESCE(o.n, 0),
-       CASE WHEN b.batch_id NOT IN (SELECT batch_id FROM bad) THEN COALESCE(o.k, 0) END
-FROM batches b LEFT JOIN o ON b.batch_id = o.batch_id
-"""
-
-
-def elt_load_job(spark: SparkSession, folder: str, root: str | None = None) -> dict[str, str]:
-    """The whole ELT run, writing every step under ``root`` (a new folder of
-    this run by default):
-
-    1. begin check: both extracts exist and are non-empty (raises otherwise);
-    2. stage both tables unchanged, partitioned by batch id;
-    3. merge set-based into warehouse customers and orders;
-    4. append the load history with ``row_count_dw`` empty, then write it
-       again with the count filled (a new version, so the first stays intact);
-    5. end check: warehouse customers not empty.
-
-    Returns the locations written."""
-    root = root or run_folder(spark, "elt")
-    report = check_inputs(spark, folder, list(SOURCE_TABLES.values()))
-    failed = [r["input_name"] for r in report.collect() if not r["ok"]]
-    if failed:
-        raise RuntimeError(f"begin check failed: {failed}")
-    load_ts = dt.datetime.now(dt.timezone.utc)
-    paths = {"staging_customers": f"{root}/staging/customers", "staging_orders": f"{root}/staging/orders",
-             "dw_customers": f"{root}/dw/customers", "dw_orders": f"{root}/dw/orders",
-             "history_pending": f"{root}/metadata/load_history_pending",
-             "history": f"{root}/metadata/load_history"}
-    sc, so = staged(spark, folder, "customers", load_ts), staged(spark, folder, "orders", load_ts)
-    for rows, key in ((sc, "staging_customers"), (so, "staging_orders")):
-        # Few files per batch; a batch with a large share of the rows is split.
-        write_parquet_counted(rows.hint("rebalance", "batch_id"), paths[key], partition_by=["batch_id"])
-    # The merge reads the same staged rows (a deterministic projection of the
-    # extracts), without listing one staging folder per batch.
-    dw_c, dw_o, merged = elt_state(sc, so)
-    write_parquet_counted(dw_c, paths["dw_customers"])
-    write_parquet_counted(dw_o, paths["dw_orders"])
-    elt_history(sc, so, merged, fill_dw=False).write.mode("append").parquet(paths["history_pending"])
-    pending = spark.read.schema(HISTORY_DDL).parquet(paths["history_pending"])
-    counts = elt_history(sc, so, merged).select("batch_id", "pipeline", "table_name", "row_count_dw")
-    backfill_load_counts(pending, counts).write.mode("overwrite").parquet(paths["history"])
-    check_not_empty(spark.read.schema(DW_CUSTOMERS_DDL).parquet(paths["dw_customers"]), "dw customers")
-    return paths
-
-
-def elt_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the ELT job and return its load history."""
-    paths = elt_load_job(spark, folder)
-    return spark.read.schema(HISTORY_DDL).parquet(paths["history"])
-
-
-def _elt_lazy(spark, folder):
-    sc, so = staged(spark, folder, "customers"), staged(spark, folder, "orders")
-    return sc, so, *elt_state(sc, so)
-
-
-MISSING_LOADED_KEYS_SQL = """
-WITH bad AS (
-  SELECT extract_date FROM src_customers GROUP BY extract_date, customer_id HAVING COUNT(*) > 1
-  UNION SELECT extract_date FROM src_orders GROUP BY extract_date, order_id HAVING COUNT(*) > 1),
-k AS (SELECT DISTINCT extract_date, 'customers' AS table_name, customer_id AS key_id FROM src_customers
-      UNION SELECT DISTINCT extract_date, 'orders', order_id FROM src_orders),
-first_loaded AS (SELECT table_name, key_id, MIN(extract_date) AS d FROM k
-                 WHERE extract_date NOT IN (SELECT extract_date FROM bad) GROUP BY 1, 2)
-SELECT strftime(k.extract_date, '%Y-%m-%d') AS batch_id, k.table_name, k.key_id
-FROM k LEFT JOIN first_loaded f ON k.table_name = f.table_name AND k.key_id = f.key_id
-WHERE k.extract_date IN (SELECT extract_date FROM bad) AND (f.d IS NULL OR f.d > k.extract_date)
-"""
-
-
-def missing_loaded_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ELT batch and table, the batch's keys that no warehouse row has
-    right after that batch: keys of batches that did not merge and were not
-    loaded by an earlier merged batch."""
-    sc, so, _, _, merged = _elt_lazy(spark, folder)
-    flag = bounded_broadcast(merged.withColumn("_merged", F.lit(True)))
-    keys = (sc.select("batch_id", F.lit("customers").alias("table_name"), F.col("customer_id").alias("key_id"))
-              .union(so.select("batch_id", F.lit("orders").alias("table_name"), F.col("order_id").alias("key_id")))
-              .distinct().join(flag, "batch_id", "left"))
-    first = (keys.where(F.col("_merged")).groupBy("table_name", "key_id")
-                 .agg(F.min("batch_id").alias("_first")))
-    out = (keys.where(F.col("_merged").isNull()).join(first, ["table_name", "key_id"], "left")
-               .where(F.col("_first").isNull() | (F.col("_first") > F.col("batch_id"))))
-    return conform(out, "batch_id string, table_name string, key_id bigint")
-
-
 # --------------------------------------------------------- audit and quality
 
-def audit_table_path(spark: SparkSession, name: str) -> str:
-    """Append-only audit table location under the warehouse root."""
-    return f"{warehouse_root(spark)}/metadata.db/{name}"
-
-
-PROFILE_SOURCES_COLUMNS = "dataset_name string, expected_columns string, actual_columns string, " \
-                          "row_count bigint, profile_ts timestamp"
-
-
-def profile_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Inventory of each source dataset (expected and actual column lists, row
-    count), appended to the inventory audit table."""
-    parts = []
-    for name, table in SOURCE_TABLES.items():
-        df = read_table(spark, folder, table)
-        parts.append(df.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("dataset_name"), F.lit(",".join(EXPECTED_COLUMNS[name])).alias("expected_columns"),
-            F.lit(",".join(df.columns)).alias("actual_columns"), "row_count",
-            F.current_timestamp().alias("profile_ts")))
-    out = conform(parts[0].unionByName(parts[1]), PROFILE_SOURCES_COLUMNS)
-    out.write.mode("append").parquet(audit_table_path(spark, "data_inventory"))
-    return out
-
-
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Expected columns each source lacks and unexpected columns it has."""
     actual = {name: read_table(spark, folder, table).columns for name, table in SOURCE_TABLES.items()}
@@ -368,53 +186,12 @@ def check_input_files(spark: SparkSession, folder: str) -> DataFrame:
         "input_name", "present", "ok")
     rows = report.collect()
     out = spark.createDataFrame(rows, "input_name string, present boolean, ok boolean")
-    out.write.mode("append").json(audit_table_path(spark, "input_checks"))
+    out.write.mode("append").json(f"{warehouse_root(spark)}/input_checks")
     if not all(r["ok"] for r in rows):
         raise RuntimeError(f"begin check failed: {[r['input_name'] for r in rows if not r['ok']]}")
     return out
 
 
-RECONCILE_COUNTS_SQL = """
-SELECT 'customers' AS table_name, s.n AS source_count, d.n AS dw_count, s.n AS source_checksum,
-       d.n AS dw_checksum, CASE WHEN s.n = d.n THEN 'OK' ELSE 'MISMATCH' END AS status
-FROM (SELECT COUNT(DISTINCT customer_id) AS n FROM src_customers) s,
-     (SELECT COUNT(DISTINCT customer_id) AS n FROM src_customers WHERE extract_date NOT IN (
-        SELECT extract_date FROM src_customers GROUP BY extract_date, customer_id HAVING COUNT(*) > 1
-        UNION SELECT extract_date FROM src_orders GROUP BY extract_date, order_id HAVING COUNT(*) > 1)) d
-UNION ALL
-SELECT 'orders', s.n, d.n, s.n, d.n, CASE WHEN s.n = d.n THEN 'OK' ELSE 'MISMATCH' END
-FROM (SELECT COUNT(DISTINCT order_id) AS n FROM src_orders) s,
-     (SELECT COUNT(DISTINCT order_id) AS n FROM src_orders WHERE extract_date NOT IN (
-        SELECT extract_date FROM src_customers GROUP BY extract_date, customer_id HAVING COUNT(*) > 1
-        UNION SELECT extract_date FROM src_orders GROUP BY extract_date, order_id HAVING COUNT(*) > 1)) d
-"""
-
-
-def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Source key counts against active warehouse rows after the ELT merge,
-    logged OK or MISMATCH (counts only) to the compare log."""
-    _, _, dw_c, dw_o, _ = _elt_lazy(spark, folder)
-    pairs = [("customers", read_table(spark, folder, "src_customers").select("customer_id").distinct(),
-              dw_c.where("is_active")),
-             ("orders", read_table(spark, folder, "src_orders").select("order_id").distinct(),
-              dw_o.where("is_active"))]
-    out = reconcile(pairs, spark).withColumn("compare_ts", F.current_timestamp())
-    out = conform(out, "table_name string, source_count bigint, dw_count bigint, source_checksum bigint, "
-                       "dw_checksum bigint, status string, compare_ts timestamp")
-    out.write.mode("append").parquet(audit_table_path(spark, "universe_compare_log"))
-    return out
-
-
-def reconcile_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    """ETL orders against ELT orders by content: order-independent checksums
-    of every column, so equal counts with a differing value mismatch."""
-    _, _, _, dw_o, _ = _elt_lazy(spark, folder)
-    cols = ["order_id", "customer_id", "amount", "status", "is_active", "updated_at"]
-    out = reconcile([("orders", etl_orders_state(spark, folder), dw_o)], spark, checksum_cols=cols)
-    return conform(out, "table_name string, source_count bigint, dw_count bigint, source_checksum decimal(38,0), "
-                        "dw_checksum decimal(38,0), status string")
-
-
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Null count, exact distinct count, minimum and maximum of every column
     of the raw order extracts."""
@@ -616,54 +393,6 @@ def orphan_order_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ catalog and jdbc
 
-# Namespaces of the order warehouse and the tables each holds.
-WAREHOUSE_TABLES = {
-    "staging": {"customers": STAGED_CUSTOMERS_DDL, "orders": STAGED_ORDERS_DDL},
-    "dw": {"customers": DW_CUSTOMERS_DDL, "orders": DW_ORDERS_DDL},
-}
-AUDIT_TABLES = {
-    "load_history": HISTORY_DDL,
-    "data_inventory": "id bigint, " + PROFILE_SOURCES_COLUMNS,
-    "universe_compare_log": ("id bigint, table_name string, compare_ts timestamp, source_count bigint, "
-                             "dw_count bigint, source_checksum bigint, dw_checksum bigint, status string"),
-}
-CDC_LOG_DDL = ("id bigint, topic string, partition int, event_offset bigint, key string, op string, "
-               "ts_ms bigint, payload string, log_ts timestamp")
-
-
-def reset_warehouse_tables(spark: SparkSession, folder: str | None = None, prefix: str = "lakeyard_") -> DataFrame:
-    """Create the namespaces if needed, drop and recreate the staging and
-    warehouse tables (and the change log) empty, and create the audit tables
-    only when missing, so their history survives.
-
-    Returns what was done per table; with a source ``folder``, each staging
-    table's row also gives the lines its source extract holds now (what the
-    next full load will stage)."""
-    root = warehouse_root(spark)
-    actions = []
-    for db in ("staging", "dw", "metadata"):
-        ensure_database(spark, prefix + db, root)
-    for db, tables in WAREHOUSE_TABLES.items():
-        for table, ddl in tables.items():
-            parts = ["batch_id"] if db == "staging" else None
-            recreate_table(spark, prefix + db, table, ddl, root, parts)
-            actions.append((prefix + db, table, "recreated"))
-    recreate_table(spark, prefix + "metadata", "cdc_events", CDC_LOG_DDL, root)
-    actions.append((prefix + "metadata", "cdc_events", "recreated"))
-    for table, ddl in AUDIT_TABLES.items():
-        created = create_table_if_absent(spark, prefix + "metadata", table, ddl, root)
-        actions.append((prefix + "metadata", table, "created" if created else "kept"))
-    report = spark.createDataFrame(actions, "database string, table_name string, action string")
-    if folder is None:
-        return report.withColumn("source_rows", F.lit(None).cast("bigint"))
-    sources = None
-    for table, src in SOURCE_TABLES.items():
-        n = read_table(spark, folder, src).agg(F.count("*").alias("source_rows")).select(
-            F.lit(prefix + "staging").alias("database"), F.lit(table).alias("table_name"), "source_rows")
-        sources = n if sources is None else sources.unionByName(n)
-    return report.join(sources, ["database", "table_name"], "left")
-
-
 def export_orders_jdbc(spark: SparkSession, folder: str, url: str | None = None,
                        table: str = "DW_ORDERS") -> DataFrame:
     """Write the current orders table to a relational database in 1,000-row
@@ -674,51 +403,3 @@ def export_orders_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     write_jdbc(state, url, table, batch_size=1000, mode="overwrite")
     back = read_jdbc(spark, url, query=f"SELECT COUNT(*) AS N FROM {table}")
     return back.select(F.lit(table).alias("table_name"), F.col("N").cast("bigint").alias("rows_exported"))
-
-
-# ------------------------------------------------------- one batch at a time
-
-def elt_batch(spark: SparkSession, customers: DataFrame, orders: DataFrame, batch_id: str,
-              database_prefix: str = "lakeyard_", load_ts: dt.datetime | None = None) -> DataFrame:
-    """Apply one day's extracts (raw customer and order lines) to the catalog
-    warehouse, as a daily ELT run would:
-
-    1. stage both extracts unchanged, tagged with ``batch_id`` and the load
-       time (append, partitioned by batch id);
-    2. append the batch's load-history rows with ``row_count_dw`` empty;
-    3. unless either extract holds a key twice, upsert both into the current
-       ``dw`` tables (each replaced only after its new version is written);
-    4. fill ``row_count_dw`` for a merged batch;
-    5. end check: the customers table is not empty.
-
-    Tables are created by :func:`reset_warehouse_tables`. Returns the
-    batch's history rows."""
-    from lakeyard.operators.loading import duplicate_keys, stage_batch_into, upsert_scd1
-    from lakeyard.sources.catalog import replace_table
-    root = warehouse_root(spark)
-    stg, dw, meta = (database_prefix + n for n in ("staging", "dw", "metadata"))
-    load_ts = load_ts or dt.datetime.now(dt.timezone.utc)
-    frames = {"customers": customers, "orders": orders}
-    keys = {"customers": "customer_id", "orders": "order_id"}
-    counts = {}
-    for table, df in frames.items():
-        counts[table] = stage_batch_into(df, f"`{stg}`.`{table}`", batch_id, load_ts)
-    merged = all(duplicate_keys(df, [keys[t]]).isEmpty() for t, df in frames.items())
-    pending = spark.createDataFrame(
-        [(batch_id, "ELT", t, counts[t], counts[t], None) for t in frames], HISTORY_DDL)
-    history = spark.table(f"`{meta}`.`load_history`").select(*[c.split()[0] for c in HISTORY_DDL.split(", ")])
-    history = history.unionByName(pending)
-    if merged:
-        filled = []
-        for table, df in frames.items():
-            ddl = DW_CUSTOMERS_DDL if table == "customers" else DW_ORDERS_DDL
-            batch = conform(_typed(df, keys[table]).withColumn("is_active", F.lit(True)), ddl)
-            nxt = upsert_scd1(spark.table(f"`{dw}`.`{table}`"), batch.drop("is_active"), [keys[table]])
-            replace_table(spark, conform(nxt, ddl), dw, table, root)
-            loaded = spark.table(f"`{dw}`.`{table}`").join(batch.select(keys[table]), keys[table], "left_semi").count()
-            filled.append((batch_id, "ELT", table, loaded))
-        history = backfill_load_counts(history, spark.createDataFrame(
-            filled, "batch_id string, pipeline string, table_name string, row_count_dw bigint"))
-    replace_table(spark, conform(history, HISTORY_DDL), meta, "load_history", root)
-    check_not_empty(spark.table(f"`{dw}`.`customers`"), "dw customers")
-    return spark.table(f"`{meta}`.`load_history`").where(F.col("batch_id") == batch_id)

@@ -34,13 +34,22 @@ def recreate_table(spark: SparkSession, database: str, table: str, schema: str,
     return location
 
 
-def create_table_if_absent(spark: SparkSession, database: str, table: str, schema: str, root: str) -> bool:
-    """Create ``database.table`` unless it exists; True when created."""
+def point_table(spark: SparkSession, database: str, table: str, schema: str, location: str,
+                partition_by: list[str] | None = None) -> None:
+    """Make ``database.table`` show the Parquet files at ``location``.
+
+    An existing table without partitions switches in one step, so readers see
+    its old or its new contents. One with partitions is created again."""
+    name = f"`{database}`.`{table}`"
     if spark.catalog.tableExists(f"{database}.{table}"):
-        return False
-    location = f"{root}/{database}.db/{table}"
-    spark.sql(f"CREATE TABLE `{database}`.`{table}` ({schema}) USING parquet LOCATION '{location}'")
-    return True
+        if not partition_by and spark.table(name).schema == StructType.fromDDL(schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{parts} LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str, root: str,
@@ -55,15 +64,8 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"DROP TABLE {name}")
-    schema: StructType = df.schema
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{location}'")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    point_table(spark, database, table, ddl, location, partition_by)
     return location
 
 

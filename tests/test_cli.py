@@ -9,7 +9,7 @@ from lakeyard.__main__ import jobs, main, run
 
 def test_every_plan_function_is_a_job():
     names = jobs()
-    assert "star.sales_rollup" in names and "changes.cdc_sync" in names and "orders.elt_load" in names
+    assert "star.sales_rollup" in names and "changes.cdc_sync" in names and "order_warehouse.elt_load" in names
     assert all("._" not in n for n in names)
 
 

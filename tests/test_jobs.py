@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_compare import as_rows
-from lakeyard.plans import activity, multisource, orders, star, star_load
+from lakeyard.plans import activity, multisource, order_warehouse, orders, star, star_load
 from lakeyard.sources.tables import table_path
 
 
@@ -81,7 +81,7 @@ def test_warehouse_views_equal_the_reports(spark, odd):
 
 
 def test_source_inventory_and_drift(spark, odd):
-    inv = {r["dataset_name"]: r for r in orders.profile_sources(spark, odd).collect()}
+    inv = {r["dataset_name"]: r for r in order_warehouse.profile_sources(spark, odd).collect()}
     src = spark.read.parquet(table_path(odd, "src_orders"))
     assert inv["orders"]["actual_columns"] == ",".join(src.columns)
     assert inv["orders"]["row_count"] == src.count()
@@ -104,16 +104,6 @@ def test_begin_check_missing_empty_and_header_only(spark, scratch):
         orders.check_input_files(spark, folder)
 
 
-def test_content_reconciliation_matches_a_multiset_comparison(spark, odd):
-    row = orders.reconcile_checksums(spark, odd).first()
-    cols = ["order_id", "customer_id", "amount", "status", "is_active", "updated_at"]
-    etl = orders.etl_orders_state(spark, odd).select(*cols)
-    _, _, _, dw_o, _ = orders._elt_lazy(spark, odd)
-    same = etl.exceptAll(dw_o.select(*cols)).count() == 0 and dw_o.select(*cols).exceptAll(etl).count() == 0
-    assert row["status"] == ("OK" if same else "MISMATCH")
-    assert row["source_count"] == etl.count() and row["dw_count"] == dw_o.count()
-
-
 def test_staging_keeps_every_line_unchanged(spark, odd, scratch):
     staged = orders.stage_order_batches(spark, odd, target=f"{scratch}/stg")
     src = spark.read.parquet(table_path(odd, "src_orders"))
@@ -124,19 +114,6 @@ def test_staging_keeps_every_line_unchanged(spark, odd, scratch):
     assert staged.select("batch_id", "load_ts").distinct().count() == staged.select("batch_id").distinct().count()
 
 
-def test_reset_is_idempotent_and_keeps_audit_rows(spark, odd):
-    prefix = "lakeyard_r_"
-    orders.reset_warehouse_tables(spark, odd, prefix=prefix)
-    spark.sql(f"INSERT INTO {prefix}metadata.load_history VALUES ('b', 'ELT', 'orders', 1, 1, 1)")
-    again = {(r["database"], r["table_name"]): r for r in orders.reset_warehouse_tables(spark, odd,
-                                                                                       prefix=prefix).collect()}
-    assert again[(f"{prefix}metadata", "load_history")]["action"] == "kept"
-    assert spark.table(f"{prefix}metadata.load_history").count() == 1
-    assert spark.table(f"{prefix}dw.orders").count() == 0
-    assert again[(f"{prefix}staging", "orders")]["source_rows"] == spark.read.parquet(
-        table_path(odd, "src_orders")).count()
-
-
 def test_jdbc_export_round_trip(spark, odd):
     out = orders.export_orders_jdbc(spark, odd, table="T_ORDERS").first()
     assert out["rows_exported"] == orders.etl_orders_state(spark, odd).count()

@@ -306,39 +306,6 @@ def test_stage_batch_and_csv_table_loads(spark, scratch):
     assert spark.table("lakeyard_test.u").count() == 2
 
 
-def test_daily_elt_batches_equal_the_set_based_load(spark, data_root):
-    import os as _os
-    from lakeyard.plans import orders
-    folder = _os.path.join(data_root, "odd")
-    prefix = "lakeyard_t_"
-    for db in ("staging", "dw", "metadata"):
-        spark.sql(f"DROP DATABASE IF EXISTS {prefix}{db} CASCADE")
-    orders.reset_warehouse_tables(spark, prefix=prefix)
-    cust, ords = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("src_customers", "src_orders"))
-    # Start at the first batch that merges, so the end check passes from the start.
-    all_merged = sorted(r[0] for r in orders.elt_merged_batches(
-        orders.staged(spark, folder, "customers"), orders.staged(spark, folder, "orders")).collect())
-    days = sorted(r[0].isoformat() for r in cust.select("extract_date").distinct().collect())
-    days = [d for d in days if d >= all_merged[0]][:4]
-    for d in days:
-        orders.elt_batch(spark, cust.where(F.col("extract_date") == d), ords.where(F.col("extract_date") == d),
-                         d, database_prefix=prefix)
-    window = F.col("batch_id").between(days[0], days[-1])
-    sc = orders.staged(spark, folder, "customers").where(window)
-    so = orders.staged(spark, folder, "orders").where(window)
-    dw_c, dw_o, merged = orders.elt_state(sc, so)
-    assert sorted(spark.table(f"{prefix}dw.orders").collect()) == sorted(dw_o.collect())
-    assert sorted(spark.table(f"{prefix}dw.customers").collect()) == sorted(dw_c.collect())
-    want = orders.elt_history(sc, so, merged)
-    got = spark.table(f"{prefix}metadata.load_history")
-    assert sorted(got.collect()) == sorted(want.collect())
-    # Every line of the applied days is staged and visible through the catalog.
-    staged = spark.table(f"{prefix}staging.orders")
-    assert staged.count() == ords.where(F.col("extract_date").between(days[0], days[-1])).count()
-    assert sorted(r[0] for r in staged.select("batch_id").distinct().collect()) == \
-        sorted(r[0] for r in so.select("batch_id").distinct().collect())
-
-
 def test_zone_free_time_helpers_across_daylight_saving(spark):
     from lakeyard.functions.dates import hour_start_ntz, ntz_as_utc_instant, utc_instant_as_ntz
     before = spark.conf.get("spark.sql.session.timeZone")
