@@ -17,10 +17,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeyard.plans import activity, changes, multisource, order_warehouse, orders, star, star_load
+from lakeyard.plans import (activity, changes, customer_sales, multisource, order_warehouse, orders, star,
+                            star_load)
 
 MODULES = {"star": star, "star_load": star_load, "multisource": multisource, "activity": activity,
-           "orders": orders, "order_warehouse": order_warehouse, "changes": changes}
+           "orders": orders, "order_warehouse": order_warehouse, "changes": changes, "customer_sales": customer_sales}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

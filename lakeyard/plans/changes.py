@@ -9,20 +9,20 @@ run unless a ``root`` is given; giving the same ``root`` again resumes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeyard.functions import conform
 from lakeyard.operators import changes as ch
+from lakeyard.operators.aggregates import exact_median
 from lakeyard.operators.loading import update_by_key
 from lakeyard.operators.ranking import top_k
 from lakeyard.plans.orders import ETL_ORDERS_SQL, etl_orders_state
-from lakeyard.session import run_folder
+from lakeyard.session import materialize, run_folder
 from lakeyard.sources.tables import read_table, table_path
 from lakeyard.streaming import changes as sc
 
-ORDERS_TOPIC = "retaildb.source.orders"
-CUSTOMERS_TOPIC = "retaildb.source.customers"
+ORDERS_TOPIC = sc.TOPICS["orders"]
 # Boundary of the mid-year snapshot: 2024-07-01T00:00:00Z in epoch milliseconds.
 MID_YEAR_MS = 1_719_792_000_000
 
@@ -56,7 +56,7 @@ def decode_change_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _state(spark, folder, table, max_ts_ms=None):
     key, attrs, image = sc.STATE_TABLES[table]
-    recs = records(spark, folder).where(F.col("topic").endswith(f".{table}"))
+    recs = records(spark, folder).where(F.col("topic") == sc.TOPICS[table])
     imgs = ch.change_images(recs, image)
     if max_ts_ms is not None:
         imgs = imgs.where(F.col("ts_ms") < max_ts_ms)
@@ -304,7 +304,7 @@ def cdc_sync(spark: SparkSession, folder: str, root: str | None = None) -> DataF
     paths = sc.cdc_sync(spark, table_path(folder, "change_records"), root)
     log = sc.read_log(spark, paths["log"]).groupBy("topic").agg(F.count("*").alias("logged"))
     parts = []
-    for table, topic in (("orders", ORDERS_TOPIC), ("customers", CUSTOMERS_TOPIC)):
+    for table, topic in sc.TOPICS.items():
         state = sc.read_state(spark, paths[table], table)
         parts.append(state.agg(F.count("*").alias("keys"), F.count_if(~F.col("is_active")).alias("inactive_keys"))
                           .select(F.lit(topic).alias("topic"), "keys", "inactive_keys"))
@@ -325,3 +325,95 @@ SELECT s.topic, l.logged, s.keys, s.inactive_keys
 FROM (SELECT topic, COUNT(*) AS keys, COUNT(*) FILTER (WHERE op = 'd') AS inactive_keys FROM w GROUP BY 1) s
 JOIN (SELECT topic, COUNT(*) AS logged FROM r GROUP BY 1) l ON s.topic = l.topic
 """
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT partition, "offset", key,
+         CASE WHEN json_type(value, '$.payload') = 'OBJECT' THEN json_extract(value, '$.payload')
+              ELSE CAST(value AS JSON) END AS e
+  FROM change_records WHERE topic = 'retaildb.source.orders' AND value IS NOT NULL),
+c AS (
+  SELECT CAST(json_extract(key, '$.*')[1] AS BIGINT) AS order_id, "offset" AS place,
+         json_extract_string(e, '$.op') = 'd' AS gone, json_extract_string(e, '$.after.status') AS status,
+         CAST(json_extract(e, '$.ts_ms') AS BIGINT) AS ts FROM r),
+p AS (
+  SELECT *, LAG(status) OVER w AS old_status, COALESCE(LAG(gone) OVER w, TRUE) AS fresh
+  FROM c WINDOW w AS (PARTITION BY order_id ORDER BY place)),
+s AS (
+  SELECT *, SUM(CASE WHEN fresh OR gone OR status IS DISTINCT FROM old_status THEN 1 ELSE 0 END)
+              OVER (PARTITION BY order_id ORDER BY place) AS run FROM p),
+b AS (SELECT order_id, run, arg_min(ts, place) AS began FROM s GROUP BY 1, 2)
+SELECT s.old_status AS from_status, s.status AS to_status, COUNT(*) AS transitions,
+       COUNT(DISTINCT s.order_id) AS orders, AVG((s.ts - b.began) / 3600000.0) AS avg_hours,
+       MEDIAN((s.ts - b.began) / 3600000.0) AS median_hours
+FROM s JOIN b ON s.order_id = b.order_id AND b.run = s.run - 1
+WHERE NOT s.fresh AND NOT s.gone AND s.status IS DISTINCT FROM s.old_status
+GROUP BY 1, 2
+"""
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often orders move from one status to another, and how long they
+    stayed in the old one. A delete ends an order's sequence."""
+    orders = records(spark, folder).where(F.col("topic") == ORDERS_TOPIC)
+    found = ch.change_images(orders, "status string").dropDuplicates(["partition", "offset"]).select(
+        F.col("key_id").alias("order_id"), "offset", "ts_ms", (F.col("op") == ch.DELETE_OP).alias("gone"),
+        F.col("after.status").alias("status"))
+    line = Window.partitionBy("order_id").orderBy("offset")  # the changes of one order
+    fresh = F.coalesce(F.lag("gone").over(line), F.lit(True))
+    marked = found.withColumns({"from_status": F.lag("status").over(line), "fresh": fresh})
+    differs = ~F.col("status").eqNullSafe(F.col("from_status"))
+    began = F.last(F.when(F.col("fresh") | differs, F.col("ts_ms")), ignorenulls=True).over(line)
+    stays = (marked.withColumn("began", began).withColumn("stay", F.col("ts_ms") - F.lag("began").over(line))
+             .where(~F.col("fresh") & ~F.col("gone") & differs)
+             # One struct as key: a null status is equal to itself in joins.
+             .select(F.struct("from_status", F.col("status").alias("to_status")).alias("move"), "order_id", "stay"))
+    stays = materialize(stays, "stays")
+    totals = stays.groupBy("move").agg(F.count("*").alias("transitions"), F.count_distinct("order_id").alias("orders"),
+                                       F.avg("stay").alias("mean"))
+    hour_ms = 3_600_000
+    return totals.join(exact_median(stays, ["move"], "stay"), "move", "left").select(
+        "move.from_status", "move.to_status", "transitions", "orders", (F.col("mean") / hour_ms).alias("avg_hours"),
+        (F.col("median") / hour_ms).alias("median_hours"))
+
+
+COMPACT_CHANGE_STATE_SQL = f"""
+SELECT 'orders' AS table_name, order_id AS key_id, customer_id AS order_customer_id, amount, status,
+       NULL AS name, NULL AS city, updated_at, is_active, last_offset FROM ({APPLY_CHANGES_ORDERS_SQL})
+UNION ALL
+SELECT 'customers', customer_id, NULL, NULL, NULL, name, city, updated_at, is_active, last_offset
+FROM ({APPLY_CHANGES_CUSTOMERS_SQL})
+"""
+
+
+def compact_change_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the change job's state tables up to date, rewrite each as one
+    snapshot with every key once, and return both snapshots' rows."""
+    root = root or run_folder(spark, "cdc_compaction")
+    paths = sc.cdc_sync(spark, table_path(folder, "change_records"), root)
+    orders, customers = (sc.compact_state(spark, paths[t], t) for t in ("orders", "customers"))
+    both = orders.select(
+        F.lit("orders").alias("table_name"), F.col("order_id").alias("key_id"),
+        F.col("customer_id").alias("order_customer_id"), "amount", "status", "updated_at", "is_active", "last_offset",
+    ).unionByName(customers.select(
+        F.lit("customers").alias("table_name"), F.col("customer_id").alias("key_id"), "name", "city", "updated_at",
+        "is_active", "last_offset"), allowMissingColumns=True)
+    return conform(both, "table_name string, key_id bigint, order_customer_id bigint, amount decimal(10,2), "
+                         "status string, name string, city string, updated_at timestamp, is_active boolean, "
+                         "last_offset bigint")
+
+
+STREAM_ORDER_VALUE_BY_CITY_SQL = f"""
+SELECT c.city, o.status, COUNT(*) AS orders, CAST(SUM(o.amount) AS DECIMAL(20,2)) AS total_amount
+FROM ({APPLY_CHANGES_ORDERS_SQL}) o
+LEFT JOIN ({APPLY_CHANGES_CUSTOMERS_SQL}) c ON o.customer_id = c.customer_id AND c.is_active
+WHERE o.is_active GROUP BY 1, 2
+"""
+
+
+def stream_order_value_by_city(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Order counts and value per customer city and order status, kept current
+    from both change topics."""
+    root = root or run_folder(spark, "order_value_by_city")
+    return sc.order_value_stream(spark, table_path(folder, "change_records"), root)

@@ -33,6 +33,22 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "true").option("escape", '"').option("inferSchema", "true").csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """CSV files with a header naming ``columns`` in order, every field as text.
+
+    Text comes back unchanged, line breaks and padding included; an empty
+    field is null, a quoted empty one is empty text. A line with another
+    number of fields fails the read. Files may lie in folders below ``path``;
+    each is read by one task."""
+    return (spark.read.schema(", ".join(f"`{c}` string" for c in columns))
+                 .option("header", "true").option("enforceSchema", "false")
+                 .option("escape", '"').option("multiLine", "true").option("mode", "FAILFAST")
+                 # Text equal to this marker would be null; without it quoted empty text would.
+                 .option("nullValue", "\u0000null").option("emptyValue", "")
+                 .option("recursiveFileLookup", "true")
+                 .csv(path))
+
+
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write ``df`` as UTF-8 CSV files with a header and return the number of
     rows written, counted while writing."""

@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from lakeyard.operators.changes import change_images, decode_records
 from lakeyard.operators.ranking import sequence_number
 from lakeyard.sources.tables import read_stream_files
-from lakeyard.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available, write_batch
+from lakeyard.streaming.sinks import (BATCH_COL, batch_path, batch_writer, latest_per_key, read_batches,
+                                      run_available, write_batch)
 
 LOG_DDL = ("id bigint, topic string, partition int, event_offset bigint, key string, op string, "
            "ts_ms bigint, payload string, log_ts timestamp")
 ORDER_IMAGE_DDL = ("order_id bigint, customer_id bigint, amount decimal(10,2), status string, "
                    "updated_at string")
 CUSTOMER_IMAGE_DDL = "customer_id bigint, name string, city string, updated_at string"
-# Current-state tables kept from each topic: (topic suffix, key, attributes, image schema).
+TOPICS = {"orders": "retaildb.source.orders", "customers": "retaildb.source.customers"}
+# Most files, or Kafka records, that one micro-batch reads unless the caller says otherwise.
+FILES_PER_BATCH = 256
+RECORDS_PER_BATCH = 20_000_000
+# Current-state tables kept from each topic: key, attributes, image schema.
 STATE_TABLES = {
     "orders": ("order_id", ["customer_id", "amount", "status", "updated_at"], ORDER_IMAGE_DDL),
     "customers": ("customer_id", ["name", "city", "updated_at"], CUSTOMER_IMAGE_DDL),
@@ -51,12 +56,10 @@ def read_change_stream(spark: SparkSession, source: str, topics: list[str] | Non
                        .option("kafka.bootstrap.servers", source[len("kafka://"):])
                        .option("subscribe", ",".join(topics or []))
                        .option("startingOffsets", "earliest"))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        raw = reader.load()
+        raw = reader.option("maxOffsetsPerTrigger", str(max_per_trigger or RECORDS_PER_BATCH)).load()
         return raw.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"), "timestamp")
-    stream = read_stream_files(spark, source, CHANGE_RECORD_DDL, max_per_trigger)
+    stream = read_stream_files(spark, source, CHANGE_RECORD_DDL, max_per_trigger or FILES_PER_BATCH)
     return stream.where(F.col("topic").isin(topics)) if topics else stream
 
 
@@ -121,21 +124,53 @@ def state_changes(batch: DataFrame, table: str) -> DataFrame:
     """A micro-batch's per-key winning change for one current-state table."""
     from lakeyard.operators.changes import apply_changes
     key, attrs, image = STATE_TABLES[table]
-    rows = batch.where(F.col("topic").endswith(f".{table}"))
+    rows = batch.where(F.col("topic") == TOPICS[table])
     return apply_changes(change_images(rows, image), key, attrs)
 
 
 def read_state(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Current state of a table kept by :func:`apply_batch`: per key the change
-    with the highest offset over all batches (a replayed older record never
-    wins)."""
+    with the highest offset in the last snapshot and the batches after it (a
+    replayed older record never wins)."""
     key = STATE_TABLES[table][0]
-    changes = read_batches(spark, root, STATE_DDL[table])
+    covered = _last_snapshot(spark, root)
+    changes = read_batches(spark, root, STATE_DDL[table]).where(F.col(BATCH_COL) > covered).drop(BATCH_COL)
+    if covered >= 0:
+        changes = changes.unionByName(_snapshot(spark, root, table, covered))
     cols = [c.split()[0] for c in STATE_DDL[table].split(", ")]
     win = F.max_by(F.struct(*[c for c in cols if c != key]), F.col("last_offset"))
     return changes.groupBy(key).agg(win.alias("_w")).select(key, "_w.*").select(*cols)
 
 
+def _last_snapshot(spark: SparkSession, root: str) -> int:
+    """The last batch that a finished snapshot covers, or -1."""
+    done = read_batches(spark, f"{root}/_snapshots_done", "finished_at timestamp").agg(F.max(BATCH_COL)).first()[0]
+    return -1 if done is None else done
+
+
+def _snapshot(spark: SparkSession, root: str, table: str, covered: int) -> DataFrame:
+    return spark.read.schema(STATE_DDL[table]).parquet(batch_path(f"{root}/_snapshots", covered))
+
+
+def compact_state(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rewrite a current-state table as one snapshot holding every key once,
+    and return it. Run it between two runs of the stream.
+
+    Readers use the snapshot only after its record is written, and from then
+    on no batch that it covers. A replayed batch is either covered or wins
+    nothing, so replays stay harmless. Replaced files are left to the
+    storage's own clean-up."""
+    last = read_batches(spark, root, STATE_DDL[table]).agg(F.max(BATCH_COL)).first()[0]
+    covered = _last_snapshot(spark, root)
+    if last is None:
+        return read_state(spark, root, table)
+    if last > covered:
+        write_batch(read_state(spark, root, table), f"{root}/_snapshots", last)
+        done = spark.range(1).select(F.current_timestamp().alias("finished_at"))
+        write_batch(done, f"{root}/_snapshots_done", last)
+    return _snapshot(spark, root, table, last)
+
+
 def apply_batch(batch: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Apply a micro-batch's changes to a current-state table kept under
     ``root`` (its winners land in the batch's own folder)."""
@@ -201,3 +236,31 @@ def change_counts_stream(spark: SparkSession, source: str, root: str,
     run_available(counts, f"{root}/checkpoint_counts", batch_writer(out), [out], output_mode="update")
     return latest_per_key(read_batches(spark, out, "topic string, op string, window_start timestamp, changes bigint"),
                           ["topic", "op", "window_start"])
+
+
+def order_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Active orders and their value per (city of the active customer, status)."""
+    homes = customers.where("is_active").select("customer_id", "city")
+    return orders.where("is_active").join(homes, "customer_id", "left").groupBy("city", "status").agg(
+        F.count("*").alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
+
+
+def order_value_stream(spark: SparkSession, source: str, root: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Keep :func:`order_value` current and return it.
+
+    Each micro-batch updates both state tables and then writes the whole
+    report anew from them: so it does not matter which of an order's and its
+    customer's changes comes first, and a replay counts nothing twice."""
+    tables = {t: f"{root}/dw_{t}" for t in TOPICS}
+    report = f"{root}/order_value"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        for table, path in tables.items():
+            apply_batch(batch, path, table, batch_id)
+        write_batch(order_value(*(read_state(spark, tables[t], t) for t in ("orders", "customers"))), report, batch_id)
+
+    run_available(read_change_stream(spark, source, max_per_trigger=max_per_trigger), f"{root}/checkpoint_value",
+                  sink, [*tables.values(), report])
+    reports = read_batches(spark, report, "city string, status string, orders bigint, total_amount decimal(20,2)")
+    last = reports.agg(F.max(BATCH_COL)).first()[0]
+    return reports.where(F.col(BATCH_COL).eqNullSafe(F.lit(last))).drop(BATCH_COL)

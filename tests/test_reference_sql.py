@@ -8,7 +8,7 @@ import os
 import pytest
 
 from table_compare import as_rows, duck
-from lakeyard.plans import activity, changes, multisource, order_warehouse, orders, star
+from lakeyard.plans import activity, changes, customer_sales, multisource, order_warehouse, orders, star
 
 # Reports whose reference SQL has a different name, and SQL constants that
 # state only a part of a job's output (they are checked elsewhere).
@@ -18,7 +18,7 @@ PARTIAL = {"RECONCILE_COUNTS_SQL"}
 
 def _pairs():
     seen = set()
-    for module in (star, multisource, activity, orders, order_warehouse, changes):
+    for module in (star, multisource, activity, orders, order_warehouse, customer_sales, changes):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_") and attr not in PARTIAL:
                 name = RENAMED.get(attr, attr[: -len("_SQL")].lower())

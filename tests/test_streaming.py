@@ -89,3 +89,26 @@ def test_hourly_event_counts_restart_without_double_counting(spark, data_root, s
                 .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                         "event_name", "events"))
     assert first == again == as_rows(batch.collect())
+
+
+def test_compacted_state_holds_each_key_once_and_survives_replays(spark, data_root, scratch):
+    _, landing = _split_records(spark, data_root, scratch)
+    root = f"{scratch}/c"
+    state = sc.cdc_sync(spark, landing, root, max_per_trigger=1)["orders"]
+    before = as_rows(sc.read_state(spark, state, "orders").collect())
+    snapshot = sc.compact_state(spark, state, "orders")
+    assert as_rows(snapshot.collect()) == before == as_rows(sc.compact_state(spark, state, "orders").collect())
+    assert snapshot.count() == snapshot.select("order_id").distinct().count()
+    # Reading everything again, with a new checkpoint, extends the snapshot without changing it.
+    sc.run_available(sc.read_change_stream(spark, landing), f"{scratch}/other",
+                     lambda batch, number: sc.apply_batch(batch, state, "orders", number), [state])
+    assert as_rows(sc.read_state(spark, state, "orders").collect()) == before
+    assert as_rows(sc.compact_state(spark, state, "orders").collect()) == before
+
+
+def test_order_value_does_not_depend_on_batches(spark, data_root, scratch):
+    _, landing = _split_records(spark, data_root, scratch)
+    small = sc.order_value_stream(spark, landing, f"{scratch}/small", max_per_trigger=1)
+    again = sc.order_value_stream(spark, landing, f"{scratch}/small")
+    whole = sc.order_value_stream(spark, landing, f"{scratch}/whole")
+    assert as_rows(small.collect()) == as_rows(whole.collect()) == as_rows(again.collect())
