@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +15,11 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     The optimiser may otherwise repeat an expression, such as splitting a text,
     at each place that reads it, even for each element of an array."""
     return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def in_slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same values a few rows at a time, so that a task never holds the
+    results of a whole batch of texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

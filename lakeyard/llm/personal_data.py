@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from lakeyard.llm.columns import in_slices
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -135,9 +138,10 @@ ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 
 
 @F.arrow_udf(SPANS)
-def find_personal_data(texts: pa.Array) -> pa.Array:
+def find_personal_data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Spans (kind, start, end, disguised) in code points, end exclusive."""
-    return pa.array([personal_spans(t.as_py()) if maybe else [] for t, maybe in _screened(texts)], ARROW_SPANS)
+    for texts in in_slices(batches):
+        yield pa.array([personal_spans(t.as_py()) if maybe else [] for t, maybe in _screened(texts)], ARROW_SPANS)
 
 
 def redacted(text: str | None) -> str | None:
@@ -151,8 +155,9 @@ def redacted(text: str | None) -> str | None:
 
 
 @F.arrow_udf(StringType())
-def redact(texts: pa.Array) -> pa.Array:
-    return pa.array([redacted(t.as_py()) if maybe else t.as_py() for t, maybe in _screened(texts)], pa.string())
+def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in in_slices(batches):
+        yield pa.array([redacted(t.as_py()) if maybe else t.as_py() for t, maybe in _screened(texts)], pa.string())
 
 
 def _screened(texts: pa.Array):

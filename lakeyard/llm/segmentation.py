@@ -25,11 +25,13 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeyard.llm.columns import in_slices
+
 WORDS = re.compile(r" *[^ \n]+|\n| +")
-REMEMBERED = 300_000  # words whose solution a task keeps
+REMEMBERED = 150_000  # words whose solution a task keeps
 SHORT = 48  # words up to this length are solved many at a time
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -213,29 +215,42 @@ RUNNERS_UP = pa.list_(pa.struct([("cost", pa.float64()), ("edits", pa.list_(pa.s
     [("at", pa.int32()), ("removed", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
 
+def piece_bytes(pieces: list[str]) -> list[bytes]:
+    """What each id stands for in a decoded text."""
+    return [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.encode() for p in pieces]
+
+
+def decode(ids: list[int], coded: list[bytes]) -> str:
+    """The text of a segmentation, without the space that encoding put first."""
+    return b"".join(map(coded.__getitem__, ids))[1:].decode("utf-8", "replace")
+
+
 def with_pieces(docs: DataFrame, pieces: list[str], n_best: int = 3) -> DataFrame:
-    """Add the segmentation of ``text``: ``ids`` of the best, its ``cost``, and
+    """Add the segmentation of ``text``: ``ids`` of the best, its ``cost``,
     ``runners_up``, each a cost and the edits that turn the best ids into its own
-    (at index ``at``, ``removed`` ids give way to ``ids``).
+    (at index ``at``, ``removed`` ids give way to ``ids``), and ``decodes``:
+    whether the ids give the text back exactly.
 
-    A null text has null in all three. Columns that already bear these names are
+    A null text has null in all four. Columns that already bear these names are
     replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     @F.arrow_udf("ids array<int>, cost double, runners_up array<struct<"
-                 "cost: double, edits: array<struct<at: int, removed: int, ids: array<int>>>>>")
+                 "cost: double, edits: array<struct<at: int, removed: int, ids: array<int>>>>>, decodes boolean")
     def segmented(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(shared.value)
-        for texts in batches:
-            found = [f for start in range(0, len(texts), 1000) for f in segmenter.segment_all(
-                [t or "" for t in texts[start:start + 1000].to_pylist()], n_best)]
+        segmenter, coded = Segmenter(shared.value), piece_bytes(shared.value)
+        for batch in in_slices(batches):
+            texts = [t or "" for t in batch.to_pylist()]
+            found = segmenter.segment_all(texts, n_best)
             ends = np.cumsum([0] + [len(f[0]) // 4 for f in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(f[0] for f in found), "<i4")))
+            same = [decode(np.frombuffer(f[0], "<i4").tolist(), coded) == text for f, text in zip(found, texts)]
             yield pa.StructArray.from_arrays(
-                [ids, pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], RUNNERS_UP)],
-                names=["ids", "cost", "runners_up"], mask=texts.is_null())
+                [ids, pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], RUNNERS_UP),
+                 pa.array(same, pa.bool_())],
+                names=["ids", "cost", "runners_up", "decodes"], mask=batch.is_null())
 
-    added = ("ids", "cost", "runners_up")
+    added = ("ids", "cost", "runners_up", "decodes")
     packed = docs.select(F.struct("*").alias("document"), segmented("text").alias("found"))
     return packed.select(*(F.col("document")[c].alias(c) for c in docs.columns if c not in added),
                          *(F.col("found")[c].alias(c) for c in added))
@@ -243,14 +258,12 @@ def with_pieces(docs: DataFrame, pieces: list[str], n_best: int = 3) -> DataFram
 
 def decoder(spark: SparkSession, pieces: list[str]):
     """A column function that turns arrays of ids back into text."""
-    shared = spark.sparkContext.broadcast([
-        bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.encode() for p in pieces])
+    shared = spark.sparkContext.broadcast(piece_bytes(pieces))
 
     @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        coded = shared.value
-        return pa.array([None if i is None else b"".join(map(coded.__getitem__, i))[1:].decode("utf-8", "replace")
-                         for i in (None if x.values is None else x.values.to_numpy().tolist() for x in ids)], pa.string())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in in_slices(batches):
+            yield pa.array([None if ids is None else decode(ids, shared.value) for ids in batch.to_pylist()], pa.string())
 
     return decoded
 
@@ -263,10 +276,7 @@ def default_vocabulary() -> str:
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Encode ``text`` and drop it; ``decodes`` tells whether the ids give the
     text back exactly (null for a null text)."""
-    pieces = read_pieces(vocabulary or default_vocabulary())
-    encoded = with_pieces(docs, pieces)
-    checked: Column = decoder(docs.sparkSession, pieces)("ids") == F.col("text")
-    return encoded.withColumn("decodes", checked).drop("text")
+    return with_pieces(docs, read_pieces(vocabulary or default_vocabulary())).drop("text")
 
 
 def segment_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

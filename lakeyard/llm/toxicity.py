@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeyard.llm.columns import in_slices
+
 BUCKET_BITS = 18
 SIZES = (3, 4, 5)
 WINDOW = 1 << 20  # characters of a text hashed at a time, which bounds memory
@@ -127,7 +129,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     @F.arrow_udf("array<int>")
     def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         distinct = NgramSets()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.array([distinct(t.as_py()).astype(np.int32) for t in batch], pa.list_(pa.int32()))
 
     # One extra entry per text, bucket -1, counts the texts themselves.
@@ -146,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000,
     @F.arrow_udf("array<int>")
     def telling_buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         distinct = NgramSets()
-        for batch in batches:
+        for batch in in_slices(batches):
             found = (distinct(t.as_py()) for t in batch)
             yield pa.array([np.sort(b[telling.value[b]]).astype(np.int32) for b in found], pa.list_(pa.int32()))
 
@@ -165,7 +167,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         distinct = NgramSets()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pa.array([shared.value.probability(distinct(t.as_py())) for t in batch], pa.float64())
 
     return docs.withColumn(column, probability("text"))
