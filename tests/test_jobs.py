@@ -125,3 +125,18 @@ def test_event_load_drops_only_copies(spark, odd, scratch):
     assert loaded.count() == raw.select("event_id").distinct().count()
     report = spark.read.json(f"{scratch}/events_load_report").first()
     assert report["copies_dropped"] == raw.count() - loaded.count()
+
+
+@pytest.mark.parametrize("fault", ["missing", "type"])
+def test_a_feed_that_does_not_fit_changes_no_table(spark, odd, scratch, fault):
+    multisource.reload_source_feeds(spark, odd, "lakeyard_t_feeds")
+    before = spark.table("lakeyard_t_feeds.property_auctions").count()
+    for name in multisource.SOURCE_FEEDS:
+        feed = spark.read.parquet(table_path(odd, name)).limit(3)
+        if name == "property_auctions":
+            column = "num_successful_auctions"
+            feed = feed.drop(column) if fault == "missing" else feed.withColumn(column, F.lit("many"))
+        feed.write.parquet(table_path(scratch, name))
+    with pytest.raises(ValueError, match="property_auctions"):
+        multisource.reload_source_feeds(spark, scratch, "lakeyard_t_feeds")
+    assert spark.table("lakeyard_t_feeds.property_auctions").count() == before
