@@ -16,33 +16,34 @@ from lakeyard.llm.columns import bound
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Label, keyword that a text must hold (lower case), name pattern.
+# Label, keyword, name pattern. The keyword (lower case) is a part without spaces
+# that every match of the name holds, however its words are set apart.
 LICENSES = (
     ("agpl", "affero", r"(?:GNU\s+)?Affero\s+General\s+Public"),
     ("lgpl", "lesser", r"(?:GNU\s+)?Lesser\s+General\s+Public"),
-    ("gpl", "general public", r"(?:GNU\s+)?General\s+Public"),
+    ("gpl", "general", r"(?:GNU\s+)?General\s+Public"),
     ("gpl", "gpl", r"(?:GNU\s+)?GPL"),
     ("apache", "apache", r"Apache"),
     ("mit", "mit", r"MIT"),
     ("bsd", "bsd", r"(?:[234][- ]clause\s+)?BSD"),
     ("mpl", "mozilla", r"Mozilla\s+Public"),
     ("epl", "eclipse", r"Eclipse\s+Public"),
-    ("eupl", "european union", r"European\s+Union\s+Public"),
-    ("cddl", "common development", r"Common\s+Development\s+and\s+Distribution"),
+    ("eupl", "european", r"European\s+Union\s+Public"),
+    ("cddl", "development", r"Common\s+Development\s+and\s+Distribution"),
     ("isc", "isc", r"ISC"),
     ("zlib", "zlib", r"zlib"),
     ("boost", "boost", r"Boost(?:\s+Software)?"),
     ("artistic", "artistic", r"Artistic"),
-    ("ofl", "open font", r"(?:SIL\s+)?Open\s+Font"),
-    ("odbl", "open database", r"Open\s+Database"),
+    ("ofl", "font", r"(?:SIL\s+)?Open\s+Font"),
+    ("odbl", "database", r"Open\s+Database"),
     ("cc0", "cc0", r"CC0"),
-    ("cc-by-nc-nd", "cc by-nc-nd", r"CC[ -]BY-NC-ND"),
-    ("cc-by-nc-sa", "cc by-nc-sa", r"CC[ -]BY-NC-SA"),
-    ("cc-by-nc", "cc by-nc", r"CC[ -]BY-NC"),
-    ("cc-by-nd", "cc by-nd", r"CC[ -]BY-ND"),
-    ("cc-by-sa", "cc by-sa", r"CC[ -]BY-SA"),
-    ("cc-by", "cc by", r"CC[ -]BY"),
-    ("cc-by", "creative commons attribution", r"Creative\s+Commons\s+Attribution"),
+    ("cc-by-nc-nd", "by-nc-nd", r"CC[ -]BY-NC-ND"),
+    ("cc-by-nc-sa", "by-nc-sa", r"CC[ -]BY-NC-SA"),
+    ("cc-by-nc", "by-nc", r"CC[ -]BY-NC"),
+    ("cc-by-nd", "by-nd", r"CC[ -]BY-ND"),
+    ("cc-by-sa", "by-sa", r"CC[ -]BY-SA"),
+    ("cc-by", "by", r"CC[ -]BY"),
+    ("cc-by", "commons", r"Creative\s+Commons\s+Attribution"),
 )
 # Phrasings around a name, the most telling first.
 PHRASINGS = (

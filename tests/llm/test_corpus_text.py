@@ -185,6 +185,17 @@ def test_license_statements_yield_to_longer_ones(spark, docs):
     assert all(not r[0] for r in docs.select(F.coalesce(license_scan.license_statements(F.col("text")), F.array())).collect())
 
 
+def test_license_keywords_hide_no_statement(spark):
+    texts = ["SPDX-License-Identifier: CC-BY-SA-4.0", "SPDX-License-Identifier: CC-BY-4.0", "Licensed under CC BY-NC.",
+             "the GNU General\nPublic License", "Common\n  Development and Distribution License", "SIL Open\nFont License",
+             "Creative\nCommons Attribution License", "Open\tDatabase License", "European\nUnion Public Licence"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", license_scan.license_statements(F.col("text")).alias("s")).collect()
+    for row in rows:
+        matching = {label for label, _, pattern in license_scan.SIGNATURES if re.search(pattern, row.text)}
+        assert row.s and {s.label for s in row.s} <= matching, row.text
+
+
 def test_elias_fano_finds_every_number():
     rng = np.random.default_rng(1)
     for size, top in ((0, 9), (1, 5), (10, 30), (5_000, 5_001), (20_000, 10 ** 12)):
