@@ -185,15 +185,29 @@ def test_license_statements_yield_to_longer_ones(spark, docs):
     assert all(not r[0] for r in docs.select(F.coalesce(license_scan.license_statements(F.col("text")), F.array())).collect())
 
 
-def test_license_keywords_hide_no_statement(spark):
-    texts = ["SPDX-License-Identifier: CC-BY-SA-4.0", "SPDX-License-Identifier: CC-BY-4.0", "Licensed under CC BY-NC.",
-             "the GNU General\nPublic License", "Common\n  Development and Distribution License", "SIL Open\nFont License",
-             "Creative\nCommons Attribution License", "Open\tDatabase License", "European\nUnion Public Licence"]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
-        "text", license_scan.license_statements(F.col("text")).alias("s")).collect()
-    for row in rows:
-        matching = {label for label, _, pattern in license_scan.SIGNATURES if re.search(pattern, row.text)}
-        assert row.s and {s.label for s in row.s} <= matching, row.text
+STATEMENTS = {
+    "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa", "Licensed under CC BY-NC.": "cc-by-nc",
+    "the GNU General\nPublic License": "gpl", "Common\n  Development and Distribution License": "cddl",
+    "SIL Open\nFont License": "ofl", "Open\tDatabase License": "odbl", "European\nUnion Public Licence": "eupl",
+    "Creative\nCommons Attribution License": "cc-by", "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "SPDX-License-Identifier: LGPL-2.1-only": "lgpl", "SPDX-License-Identifier: AGPL-3.0": "agpl", "uses MPL-2.0 code": "mpl",
+    "EPL-2.0": "epl", "OFL-1.1": "ofl", "BSL-1.0": "boost", "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache,mit",
+    "licensed under the GPLv3": "gpl", "Licensed under Apache-2.0": "apache", '"license": "ISC"': "isc",
+    "Released under the BSD 3-Clause License": "bsd", "EUPL-1.2": "eupl", "CDDL-1.0": "cddl", "Artistic-2.0": "artistic",
+    "ODbL-1.0": "odbl", "CC0-1.0": "cc0", "https://creativecommons.org/licenses/by-nc-nd/4.0/": "cc-by-nc-nd",
+    "licensed under the MITRE rules, GPL-compatible": "", "Development by the general public is available at the library.": "",
+    **{sentence.replace(" ", "\n", 3): label for label, _, sentence in license_scan.SENTENCES if label != "epl"},
+}
+
+
+def test_license_statements_are_found_and_never_screened_out(spark):
+    texts = spark.createDataFrame([(t,) for t in STATEMENTS], "text string").coalesce(1)
+    found = texts.select("text", license_scan.license_statements(F.col("text")).alias("s")).collect()
+    assert {r.text: ",".join(sorted({s.label for s in r.s})) for r in found} == STATEMENTS
+    signatures = spark.createDataFrame(license_scan.SIGNATURES, "label string, keyword string, pattern string")
+    hidden = texts.crossJoin(signatures.coalesce(1)).where("text RLIKE pattern").where(
+        ~F.col("text").rlike(license_scan.ANY_STATEMENT) | ~F.contains(F.lower("text"), F.col("keyword")))
+    assert hidden.collect() == []
 
 
 def test_elias_fano_finds_every_number():
