@@ -85,14 +85,21 @@ def passes(rules: list[Rule]) -> Column:
     return reduce(lambda rest, rule: F.when(rule.fails, False).otherwise(rest), reversed(rules), F.lit(True))
 
 
+# Letters of scripts that put no spaces between words, and of those whose words are
+# a few letters long. SQL text, so backslashes are doubled.
+UNSPACED = r"\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}\\p{IsTibetan}ー"
+COMPACT = UNSPACED + r"\\p{IsHangul}"
+
 #: Rules over ``text`` and its measures ``m``. The bounds leave ordinary prose of
-#: any language alone.
+#: any language alone: words count as too long by their other letters only, and as
+#: too short only where a compact letter, taken for three, does not make up for it.
 TEXT_RULES = (
     ("symbols", "m.n_symbols > 0.1 * m.n_words"),
-    ("word length", "m.word_chars NOT BETWEEN 3 * m.n_words AND 12 * m.n_words"),
+    ("long words", f"m.word_chars > 12 * m.n_words AND m.word_chars - regexp_count(text, '[{UNSPACED}]') > 12 * m.n_words"),
+    ("short words", f"m.word_chars < 3 * m.n_words AND m.word_chars + 2 * regexp_count(text, '[{COMPACT}]') < 3 * m.n_words"),
     ("repeated lines", "m.n_dup_lines > 2 AND m.n_dup_lines > 0.3 * m.n_lines"),
     ("shouting", "regexp_count(text, '[A-Z]') > 0.3 * m.word_chars"),
-    ("few letters", r"regexp_count(text, '[^\\p{L}\\s]') > 0.4 * m.word_chars"),
+    ("few letters", r"regexp_count(text, '[^\\p{L}\\p{M}\\s]') > 0.4 * m.word_chars"),
 )
 BASE_RULE = "m.n_words < 50 OR 100 * m.n_repeat_words > 50 * m.n_words"
 

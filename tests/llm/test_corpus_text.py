@@ -174,6 +174,27 @@ def test_rule_order_changes_no_verdict(docs, empty):
     quality_rules.by_rejections_per_cost(empty, rules)
 
 
+@pytest.mark.parametrize("sentence, words", [  # plain sentences written for the test
+    ("今天天气很好我们一起去公园散步然后回家吃饭。", 60), ("昨日は友達と一緒に海辺のレストランで食事をしました。", 60),
+    ("วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวนสาธารณะ", 60), ("मैं हिन्दी की किताबें पढ़ती हूँ और मित्रों को चिट्ठियाँ भी लिखती हूँ।", 10),
+    ("நான் தமிழில் புத்தகங்களைப் படிக்கிறேன் நண்பர்களுக்குக் கடிதங்களும் எழுதுகிறேன்.", 10),
+    ("나는 오늘 집 앞 새 길 을 걸어 갔다.", 10), ("The sea was calm that day, so we sailed on.", 10)])
+def test_text_rules_keep_prose_of_any_script(spark, sentence, words):
+    assert _rejections(spark, " ".join([sentence] * words)) == []
+
+
+def test_text_rules_still_reject_what_is_no_prose(spark):
+    assert _rejections(spark, "internationalisation " * 60) == ["long words"]
+    assert _rejections(spark, "a b c " * 20) == ["short words"]
+    assert _rejections(spark, "12345 67890 " * 30) == ["few letters"]
+
+
+def _rejections(spark, text):
+    row = spark.createDataFrame([(text,)], "text string").select("text", quality_rules.text_measures(F.col("text")).alias("m"))
+    verdicts = row.select(*(F.expr(fails).alias(name) for name, fails in quality_rules.TEXT_RULES)).first().asDict()
+    return [name for name, fails in verdicts.items() if fails]
+
+
 def test_license_statements_yield_to_longer_ones(spark, docs):
     texts = ["Licensed under the Apache License, Version 2.0.", "the GNU Lesser General Public License", "permit licenses",
              "MIT License and mit license", "SPDX-License-Identifier: MIT"]
