@@ -35,20 +35,24 @@ LOOKALIKES = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТХІЈЅο
 LOOKALIKES |= {c: plain for c in map(chr, (*range(0x2070, 0x2500), *range(0xFF01, 0xFF5F), *range(0x1D400, 0x1D800)))
                if len(plain := unicodedata.normalize("NFKC", c)) == 1 and "!" <= plain <= "~"}
 DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
-DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
+# In either case, letter by letter: ignoring case would also take letters such as the long s.
+DIGIT_WORD = "(?:" + "|".join("".join(f"[{c}{c.upper()}]" for c in word) for word in DIGIT_WORDS) + ")"
 DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 DISGUISES = re.compile(
     rf"(?P<lookalike>[{re.escape(''.join(LOOKALIKES))}])"
-    rf"|(?P<digit>(?i:\b{DIGIT_WORD}\b(?=[\s-]+(?:{DIGIT_WORD}\b|[0-9]))|(?<=[0-9a-z][ -]){DIGIT_WORD}\b))"
-    rf"|(?P<plus>(?i:\bplus\s+(?={DIGIT_WORD}\b|[0-9])))"
+    rf"|(?P<digit>\b{DIGIT_WORD}\b(?=[\s-]+(?:{DIGIT_WORD}\b|[0-9]))|(?<=[0-9A-Za-z][ -]){DIGIT_WORD}\b)"
+    rf"|(?P<plus>\b[Pp][Ll][Uu][Ss]\s+(?={DIGIT_WORD}\b|[0-9]))"
     rf"|(?P<at>(?i:\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+{DOT}[a-z])))"
     rf"|(?P<dot>(?i:(?<=[a-z0-9]){DOT}(?=[a-z0-9])))")
 
 # Whether a text can hold any find at all, and any disguise. Arrow matches these
-# over a whole batch in one pass, so most texts never reach the detectors.
+# over a whole batch in one pass, so most texts never reach the detectors. Arrow's
+# \s holds ASCII spaces only, hence SPACE. Whatever is found by a digit word has
+# another digit next to it, with at most marks of numbers between.
+SPACE = "[" + "".join(c for c in map(chr, range(0x3001)) if c.isspace()) + "]"
 MAYBE_PLAIN = r"@|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ ().-]*[0-9]){8}"
-MAYBE_DISGUISED = (rf"[{re.escape(''.join(LOOKALIKES))}]|(?i:[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s"
-                   rf"|\b{DIGIT_WORD}[\s-]+(?:{DIGIT_WORD}\b|[0-9])|[0-9a-z][ -]{DIGIT_WORD}\b.?[ -][0-9])")
+MAYBE_DISGUISED = (rf"[{re.escape(''.join(LOOKALIKES))}]|(?i:[\[({{<]{SPACE}*(?:at|dot|@|\.){SPACE}*[\])}}>]|{SPACE}dot{SPACE})"
+                   rf"|\b{DIGIT_WORD}\b[ ().-]*(?:{DIGIT_WORD}\b|[0-9])|[0-9][ ().-]*\b{DIGIT_WORD}\b")
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:

@@ -6,8 +6,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -95,6 +96,20 @@ def test_disguised_personal_data_is_found_at_its_place(text, kind, source):
     assert [(s["kind"], text[s["start"]:s["end"]], s["disguised"]) for s in spans] == [(kind, source, True)]
 
 
+PARTS = ["jo", "at", "dot", "org", "example", "(", ")", "@", ".", "-", " ", " ", "\u00a0", "\u2003", "\n", "+1", "plus", "555", "0123",
+         "4111 1111 1111 111", "seven", "One", "\u017fix", "\uff11"]
+
+
+@settings(max_examples=3_000, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=24).map("".join))
+@example("mail jo\u00a0at\u00a0example\u00a0dot\u00a0org")  # these are invented for the test
+@example("+1 555 0123 seven")
+@example("host one.2.3.4")
+def test_screening_hides_no_personal_data(text):
+    (_, maybe), = personal_data._screened(pa.array([text]))
+    assert maybe or not personal_data.personal_spans(text)
+
+
 def test_ordinary_text_holds_no_personal_data(docs, empty):
     assert not personal_data.personal_spans("Look at example.com: the dot at one of them, in two thousand three.")
     clean = personal_data.redact_documents(docs)
