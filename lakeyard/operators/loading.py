@@ -164,6 +164,36 @@ def _history_in_ranges(changes, keys, ts, tracked, order, limit):
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def extend_history(history: DataFrame, lines: DataFrame, key: str, ts: str, tracked: Sequence[str],
+                   order: Sequence[str]) -> DataFrame:
+    """Take new ``lines`` into a stored Type 2 ``history``, also lines older than
+    those it has seen, and return the versions that this adds or changes.
+
+    The result has a row per version like :func:`history_scd2`, and ``seen``: the
+    times of the lines that found the member so, each with its ``order`` values.
+    A late line splits the version it falls into where the next such line
+    confirms the old state. Loading lines in any order and any number of times
+    gives one history. Versions keep or raise their number, so storing the result
+    by (key, version) brings ``history`` up to date; members without new lines
+    are not read further than their key, and not written."""
+    place = F.struct(ts, *order)
+    touched = lines.select(key).distinct()
+    known = history.join(touched, key, "left_semi")
+    before = known.select(key, *tracked, F.explode("seen").alias("_place"))
+    every = before.unionByName(lines.select(key, *tracked, place.alias("_place"))).dropDuplicates([key, "_place"])
+    line = Window.partitionBy(key).orderBy("_place")
+    state = F.struct(*tracked)
+    starts = every.withColumn("_new", F.when(F.lag(state).over(line).eqNullSafe(state), 0).otherwise(1))
+    versions = starts.withColumn("version", F.sum("_new").over(line).cast("int")).groupBy(key, "version").agg(
+        F.first(state).alias("_state"), F.array_sort(F.collect_list("_place")).alias("seen"))
+    start = F.col("seen")[0][ts]
+    dated = versions.select(key, "version", "_state.*", start.alias("valid_from"), F.lead(start).over(
+        Window.partitionBy(key).orderBy("version")).alias("valid_to"), "seen").withColumn("is_current", F.col("valid_to").isNull())
+    old = known.select(key, "version", F.struct(*dated.columns).alias("_old"))
+    return dated.join(old, [key, "version"], "left").where(
+        ~F.col("_old").eqNullSafe(F.struct(*(dated[c] for c in dated.columns)))).select(*(dated[c] for c in dated.columns))
+
+
 def load_history_row(spark: SparkSession, batch_id: str, pipeline: str, table: str, path: str | None,
                      source_count: int | None, staging_count: int | None, load_ts) -> DataFrame:
     """One load-history row (dw count left empty for a later backfill)."""

@@ -7,11 +7,13 @@ Each function takes the session and the folder holding the raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeyard.functions import conform
-from lakeyard.operators.joins import bounded_broadcast
+from lakeyard.operators.joins import flag_orphans
 from lakeyard.operators.loading import insert_if_absent
 from lakeyard.operators.quality import quarantine_rows
 from lakeyard.plans.star import FACT_COLUMNS, FACT_DDL, date_dimension_between, sales_summary_of
@@ -37,6 +39,20 @@ def add_default_promotion(spark: SparkSession, folder: str, dimension: DataFrame
     return insert_if_absent(dim, default, ["promotion_id"])
 
 
+def check_sales_lines(lines: DataFrame, references: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Sales lines with ``reasons``: the not-null and value rules they break and
+    the references they miss, each given as (name, column, table of members)."""
+    rules = [(f"not_null_{c}", F.col(c).isNull()) for c in FACT_COLUMNS]
+    rules += [("quantity_positive", F.col("quantity") <= 0), ("unit_price_nonnegative", F.col("unit_price") < 0),
+              ("discount_nonnegative", F.col("discount_rate") < 0),
+              ("sales_amount_nonnegative", F.col("sales_amount") < 0),
+              ("cost_amount_nonnegative", F.col("cost_amount") < 0)]
+    for name, key, members in references:
+        lines = flag_orphans(lines, key, members.select(key), f"_orphan_{name}")
+        rules.append((f"fk_{name}", F.col(f"_orphan_{name}")))
+    return quarantine_rows(lines, rules).select(*FACT_COLUMNS, "reasons")
+
+
 def load_star_schema(spark: SparkSession, folder: str, root: str | None = None,
                      first_day: str = "2023-01-01", last_day: str = "2024-12-31") -> DataFrame:
     """Load the star into typed warehouse tables under ``root`` (a new folder
@@ -46,7 +62,7 @@ def load_star_schema(spark: SparkSession, folder: str, root: str | None = None,
       unique and present (the load fails otherwise).
     - Fact lines sent twice (same ``sales_id``, identical rows) are loaded once.
     - Fact rows breaking a NOT NULL or CHECK rule, or referencing a missing
-      product, store, channel, customer or calendar day, go to a reject table
+      product, store, channel, customer, promotion or calendar day, go to a reject table
       with every reason; the rest load.
     - The promotion dimension (with its default member) and the calendar are
       written beside them, and the summary report is refreshed from the
@@ -64,24 +80,11 @@ def load_star_schema(spark: SparkSession, folder: str, root: str | None = None,
     customers = read_table(spark, folder, "src_customers").select("customer_id").distinct()
 
     fact = conform(read_table(spark, folder, "fact_sales"), FACT_DDL).dropDuplicates(["sales_id"])
-    flags = fact
-    for name, key, parent in (("product", "product_id", dims["dim_product"]), ("store", "store_id", dims["dim_store"]),
-                              ("channel", "channel_id", dims["dim_channel"]), ("customer", "customer_id", customers),
-                              ("date", "date_id", calendar)):
-        # Orphan keys first (distinct fact keys missing from the parent, one
-        # column per pass); they are few, so flagging the fact rows needs no
-        # fact shuffle even when the parent itself is too large to broadcast.
-        fact_keys = read_table(spark, folder, "fact_sales").select(key).where(F.col(key).isNotNull()).distinct()
-        orphan_keys = fact_keys.join(bounded_broadcast(parent.select(key).distinct()), key, "left_anti")
-        flags = flags.join(bounded_broadcast(orphan_keys.withColumn(f"_orphan_{name}", F.lit(True))), key, "left")
-    rules = [(f"not_null_{c}", F.col(c).isNull()) for c in FACT_COLUMNS]
-    rules += [("quantity_positive", F.col("quantity") <= 0), ("unit_price_nonnegative", F.col("unit_price") < 0),
-              ("discount_nonnegative", F.col("discount_rate") < 0),
-              ("sales_amount_nonnegative", F.col("sales_amount") < 0),
-              ("cost_amount_nonnegative", F.col("cost_amount") < 0)]
-    rules += [(f"fk_{name}", F.coalesce(F.col(f"_orphan_{name}"), F.lit(False)))
-              for name in ("product", "store", "channel", "customer", "date")]
-    checked = quarantine_rows(flags, rules)
+    promos = add_default_promotion(spark, folder)
+    checked = check_sales_lines(fact, [
+        ("product", "product_id", dims["dim_product"]), ("store", "store_id", dims["dim_store"]),
+        ("channel", "channel_id", dims["dim_channel"]), ("customer", "customer_id", customers),
+        ("promotion", "promotion_id", promos), ("date", "date_id", calendar)])
     loaded = write_parquet_counted(checked.where(F.size("reasons") == 0).select(*FACT_COLUMNS),
                                    f"{root}/fact_sales")
     rejected = write_parquet_counted(checked.where(F.size("reasons") > 0).select(*FACT_COLUMNS, "reasons"),
@@ -89,7 +92,6 @@ def load_star_schema(spark: SparkSession, folder: str, root: str | None = None,
     report = [("fact_sales", loaded, rejected)]
     for name, df in dims.items():
         report.append((name, write_parquet_counted(df, f"{root}/{name}"), 0))
-    promos = add_default_promotion(spark, folder)
     report.append(("dim_promotion", write_parquet_counted(promos, f"{root}/dim_promotion"), 0))
     report.append(("dim_date", write_parquet_counted(calendar, f"{root}/dim_date"), 0))
     # Refresh the summary report from the loaded tables.
