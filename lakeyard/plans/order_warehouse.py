@@ -4,10 +4,10 @@ Every job here works on the same tables: staged extracts, current customers
 and orders, the load history, the source inventory and the compare log. Later
 runs load only the days that are new.
 
-A load writes the next version of the warehouse beside the current one and
-then commits it with one small record, so that readers and a failed run always
-find a complete version. One load runs at a time. Replaced versions stay until
-the storage's own clean-up removes them.
+A load writes only the customers, orders and history rows that its days change,
+as new layers of their tables, and then commits them with one small record, so
+that readers and a failed run always find a complete version. One load runs at a
+time. Replaced layers stay until the storage's own clean-up removes them.
 
 Each source folder has a warehouse of its own, so two sources never mix.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +28,22 @@ from lakeyard.operators.quality import check_inputs, check_not_empty, reconcile
 from lakeyard.operators.setops import table_counts
 from lakeyard.plans.orders import (EXPECTED_COLUMNS, SOURCE_TABLES, STAGED_CUSTOMERS_DDL, STAGED_ORDERS_DDL,
                                    etl_orders_state, staged)
-from lakeyard.sources.catalog import ensure_database, point_table, warehouse_root
+from lakeyard.sources.catalog import ensure_database, point_table, publish_view, warehouse_root
+from lakeyard.sources.layered import LayeredTables, Table, open_tables
 from lakeyard.sources.tables import read_table
-from lakeyard.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 KEYS = {"customers": "customer_id", "orders": "order_id"}
 ATTRIBUTES = {"customers": ["name", "city", "updated_at"],
               "orders": ["customer_id", "amount", "status", "updated_at"]}
 STAGING_DDL = {"customers": STAGED_CUSTOMERS_DDL, "orders": STAGED_ORDERS_DDL}
-VERSIONED_DDL = {
-    "customers": ("customer_id bigint, name string, city string, updated_at timestamp, is_active boolean, "
-                  "first_batch_id string, last_batch_id string"),
-    "orders": ("order_id bigint, customer_id bigint, amount decimal(10,2), status string, updated_at timestamp, "
-               "is_active boolean, first_batch_id string, last_batch_id string"),
-    "load_history": ("batch_id string, pipeline string, table_name string, row_count_source bigint, "
-                     "row_count_staging bigint, row_count_dw bigint"),
+TABLES = {
+    "customers": Table("customer_id bigint, name string, city string, updated_at timestamp, is_active boolean, "
+                       "first_batch_id string, last_batch_id string", ["customer_id"]),
+    "orders": Table("order_id bigint, customer_id bigint, amount decimal(10,2), status string, updated_at timestamp, "
+                    "is_active boolean, first_batch_id string, last_batch_id string", ["order_id"]),
+    "load_history": Table("batch_id string, pipeline string, table_name string, row_count_source bigint, "
+                          "row_count_staging bigint, row_count_dw bigint", ["batch_id", "pipeline", "table_name"]),
+    "resets": Table("reset_at timestamp"),
 }
 AUDIT_DDL = {
     "data_inventory": ("dataset_name string, expected_columns string, actual_columns string, row_count bigint, "
@@ -54,49 +55,41 @@ AUDIT_DDL = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A committed version of a warehouse; version -1 holds nothing yet."""
+    """A committed version of a warehouse."""
 
     spark: SparkSession
     root: str
-    version: int
-    staging: int
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/versions/{self.version}/{table}"
+    tables: LayeredTables
 
     def table(self, table: str) -> DataFrame:
         """The customers, orders or load history of this version."""
-        if self.version < 0:
-            return self.spark.createDataFrame([], VERSIONED_DDL[table])
-        return self.spark.read.schema(VERSIONED_DDL[table]).parquet(self.path(table))
+        return self.tables.table(table)
 
     def staging_path(self, table: str) -> str:
-        return f"{self.root}/staging/{self.staging}/{table}"
+        """Where extracts are staged since the last reset."""
+        return f"{self.root}/staging/{sum(rows for _, rows in self.tables.layers.get('resets', ()))}/{table}"
 
     def audit_path(self, table: str) -> str:
         return f"{self.root}/metadata/{table}"
 
+    def with_tables(self, tables: LayeredTables) -> Warehouse:
+        return replace(self, tables=tables)
+
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The last committed version of the warehouse kept for the extracts in ``folder``."""
     source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
     root = f"{warehouse_root(spark)}/order-warehouse-{source}"
-    last = read_batches(spark, f"{root}/commits", "staging int").orderBy(F.desc(BATCH_COL)).first()
-    return Warehouse(spark, root, last[BATCH_COL] if last else -1, last["staging"] if last else 0)
-
-
-def _commit(warehouse: Warehouse) -> None:
-    record = warehouse.spark.createDataFrame([(warehouse.staging,)], "staging int").coalesce(1)
-    write_batch(record, f"{warehouse.root}/commits", warehouse.version)
+    return Warehouse(spark, root, open_tables(spark, f"{root}/tables", TABLES))
 
 
 def _publish(warehouse: Warehouse, prefix: str = "lakeyard_") -> None:
-    """Let the catalog's tables show this version, for SQL users."""
+    """Let the catalog show this version, for SQL users and later sessions."""
     for area in ("staging", "dw", "metadata"):
         ensure_database(warehouse.spark, prefix + area, warehouse_root(warehouse.spark))
-    for table, ddl in VERSIONED_DDL.items():
+    for table in ("customers", "orders", "load_history"):
         area = "metadata" if table == "load_history" else "dw"
-        point_table(warehouse.spark, prefix + area, table, ddl, warehouse.path(table))
+        publish_view(warehouse.spark, prefix + area, table, warehouse.tables.sql(table))
     for table, ddl in STAGING_DDL.items():
         point_table(warehouse.spark, prefix + "staging", table, ddl, warehouse.staging_path(table), ["batch_id"])
     for table, ddl in AUDIT_DDL.items():
@@ -106,7 +99,7 @@ def _publish(warehouse: Warehouse, prefix: str = "lakeyard_") -> None:
 # ----------------------------------------------------------------------- load
 
 def merge_lines(current: DataFrame, lines: DataFrame, table: str) -> DataFrame:
-    """Upsert staged lines of any number of batches into ``current``.
+    """Upsert staged lines of any number of batches into ``current`` rows.
 
     Per key the latest batch wins, and in it the first line of the file, also
     where a batch repeats the key. Update times are not compared. One
@@ -121,7 +114,7 @@ def merge_lines(current: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     merged = rows.groupBy(KEYS[table]).agg(
         F.max_by(F.struct(*values), F.struct("last_batch_id", "_place")).alias("_row"),
         F.min("first_batch_id").alias("first_batch_id"), F.max("last_batch_id").alias("last_batch_id"))
-    return conform(merged.select(KEYS[table], "_row.*", "first_batch_id", "last_batch_id"), VERSIONED_DDL[table])
+    return conform(merged.select(KEYS[table], "_row.*", "first_batch_id", "last_batch_id"), TABLES[table].ddl)
 
 
 def load_new_batches(spark: SparkSession, folder: str) -> Warehouse:
@@ -149,34 +142,29 @@ def load_new_batches(spark: SparkSession, folder: str) -> Warehouse:
     if not new_days:
         check_not_empty(old.table("customers"), "warehouse customers")
         return old
-    new = Warehouse(spark, old.root, old.version + 1, old.staging)
     dates = [dt.date.fromisoformat(day) for day in new_days]
     lines = {table: staged(spark, folder, table, load_ts, dates) for table in SOURCE_TABLES}
     for table, rows in lines.items():
         # Few files per day; a day with a large share of the rows is split.
         (rows.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(new.staging_path(table)))
+             .partitionBy("batch_id").parquet(old.staging_path(table)))
     batches = spark.createDataFrame([(day,) for day in new_days], "batch_id string")
     started = [batches.join(rows.groupBy("batch_id").agg(F.count("*").alias("n")), "batch_id", "left").select(
         "batch_id", F.lit("ELT").alias("pipeline"), F.lit(table).alias("table_name"),
         F.coalesce("n", F.lit(0)).alias("row_count_source"), F.coalesce("n", F.lit(0)).alias("row_count_staging"),
         F.lit(None).cast("bigint").alias("row_count_dw")) for table, rows in lines.items()]
-    history = (old.table("load_history").join(batches, "batch_id", "left_anti")
-                  .unionByName(started[0]).unionByName(started[1]))
-    conform(history, VERSIONED_DDL["load_history"]).write.mode("overwrite").parquet(new.path("load_history_started"))
+    new = old.with_tables(old.tables.write("load_history", started[0].unionByName(started[1])))
     for table, rows in lines.items():
-        merge_lines(old.table(table), rows, table).write.mode("overwrite").parquet(new.path(table))
+        touched = old.table(table).join(rows.select(KEYS[table]), KEYS[table], "left_semi")
+        new = new.with_tables(new.tables.write(table, merge_lines(touched, rows, table)))
     check_not_empty(new.table("customers"), "warehouse customers")
-    started_history = spark.read.schema(VERSIONED_DDL["load_history"]).parquet(new.path("load_history_started"))
     counts = [batches.join(_batch_keys(rows, table).join(new.table(table), KEYS[table], "left_semi")
                            .groupBy("batch_id").agg(F.count("*").alias("n")), "batch_id", "left").select(
         "batch_id", F.lit("ELT").alias("pipeline"), F.lit(table).alias("table_name"),
         F.coalesce("n", F.lit(0)).alias("row_count_dw")) for table, rows in lines.items()]
-    known = started_history.where(F.col("row_count_dw").isNotNull()).select("batch_id", "pipeline", "table_name",
-                                                                            "row_count_dw")
-    filled = backfill_load_counts(started_history, counts[0].unionByName(counts[1]).unionByName(known))
-    conform(filled, VERSIONED_DDL["load_history"]).write.mode("overwrite").parquet(new.path("load_history"))
-    _commit(new)
+    begun = new.table("load_history").join(batches, "batch_id", "left_semi")
+    filled = backfill_load_counts(begun, counts[0].unionByName(counts[1]))
+    new = new.with_tables(new.tables.write("load_history", filled).commit())
     _publish(new)
     return new
 
@@ -307,16 +295,14 @@ def reset_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     The history's warehouse counts become null, so the next load takes every
     day again. Returns each table with its row count."""
     old = open_warehouse(spark, folder)
-    new = Warehouse(spark, old.root, old.version + 1, old.staging + 1)
-    for table in SOURCE_TABLES:
-        spark.createDataFrame([], VERSIONED_DDL[table]).write.mode("overwrite").parquet(new.path(table))
-        spark.createDataFrame([], STAGING_DDL[table]).write.mode("overwrite").partitionBy("batch_id").parquet(
-            new.staging_path(table))
     history = old.table("load_history").withColumn("row_count_dw", F.lit(None).cast("bigint"))
-    history.write.mode("overwrite").parquet(new.path("load_history"))
+    tables = old.tables.cleared("customers").cleared("orders").write("load_history", history)
+    new = old.with_tables(tables.write("resets", spark.range(1).select(F.current_timestamp().alias("reset_at"))))
+    for table in SOURCE_TABLES:
+        spark.createDataFrame([], STAGING_DDL[table]).write.partitionBy("batch_id").parquet(new.staging_path(table))
     for table, ddl in AUDIT_DDL.items():
         spark.createDataFrame([], ddl).write.mode("append").parquet(new.audit_path(table))
-    _commit(new)
+    new = new.with_tables(new.tables.commit())
     _publish(new)
     audits = [(t, spark.read.schema(ddl).parquet(new.audit_path(t))) for t, ddl in AUDIT_DDL.items()]
-    return table_counts([(t, new.table(t)) for t in VERSIONED_DDL] + audits)
+    return table_counts([(t, new.table(t)) for t in ("customers", "orders", "load_history")] + audits)

@@ -77,6 +77,15 @@ def publish_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> list[
     return list(frames)
 
 
+def publish_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Make ``database.name`` show the result of ``query``, now and in later
+    sessions. Readers see the old or the new view; a table of that name gives way."""
+    full = f"{database}.{name}"
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+        spark.sql(f"DROP TABLE `{database}`.`{name}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query}")
+
+
 def reload_csv_table(spark: SparkSession, path: str, schema: str, database: str, table: str,
                      root: str) -> int:
     """Truncate-and-load: replace ``database.table`` with a typed CSV (header

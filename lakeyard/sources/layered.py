@@ -60,6 +60,26 @@ class LayeredTables:
             c for c in rows.columns if c not in (*table.key, "_layer")]), "_layer").alias("_row"))
         return conform(latest.select(*table.key, "_row.*"), table.ddl)
 
+    def sql(self, name: str) -> str:
+        """A query for the table's rows, for views that outlast the session."""
+        table, layers = self.tables[name], self.layers.get(name, ())
+        columns = [c.split()[0] for c in table.ddl.split(", ")]
+        if not layers:
+            empty = ", ".join(f"CAST(NULL AS {c.split(' ', 1)[1]}) AS {c.split()[0]}" for c in table.ddl.split(", "))
+            return f"SELECT {empty} WHERE false"
+        rows = " UNION ALL ".join(f"SELECT {', '.join(columns)}, {i} AS _layer FROM parquet.`{self.root}/{name}/{folder}`"
+                                  for i, (folder, _) in enumerate(layers))
+        values = [c for c in columns if c not in table.key]
+        if len(layers) == 1 or not table.key:
+            return f"SELECT {', '.join(columns)} FROM ({rows})"
+        keys = ", ".join(table.key)
+        latest = f"SELECT {keys}, max_by(struct({', '.join(values)}), _layer) AS _row FROM ({rows}) GROUP BY {keys}"
+        return f"SELECT {', '.join(c if c in table.key else f'_row.{c}' for c in columns)} FROM ({latest})"
+
+    def cleared(self, name: str) -> LayeredTables:
+        """The tables with ``name`` emptied; its layers stay in place for earlier versions."""
+        return replace(self, layers={**self.layers, name: ()})
+
     def write(self, name: str, rows: DataFrame) -> LayeredTables:
         """Add a layer. The result reads it at once, other readers after ``commit``."""
         layers = [*self.layers.get(name, ()), self._layer(name, conform(rows, self.tables[name].ddl))]

@@ -10,11 +10,14 @@ the sinks make a replayed micro-batch a no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeyard.operators.changes import change_images, decode_records
 from lakeyard.operators.ranking import sequence_number
+from lakeyard.session import materialize
+from lakeyard.sources.layered import LayeredTables, Table, open_tables
 from lakeyard.sources.tables import read_stream_files
 from lakeyard.streaming.sinks import (BATCH_COL, batch_path, batch_writer, latest_per_key, read_batches,
                                       run_available, write_batch)
@@ -71,53 +74,68 @@ def log_rows(records: DataFrame) -> DataFrame:
                       F.col("value").alias("payload"), "timestamp")
 
 
+LEDGER_DDL = "topic string, partition int, ranges array<struct<first:bigint,last:bigint>>, last_id bigint"
+
+
+def offset_ranges(positions: DataFrame) -> DataFrame:
+    """The gapless ranges that the offsets in ``positions`` (topic, partition,
+    first, last) form, one row per partition."""
+    line = Window.partitionBy("topic", "partition").orderBy("first", "last")
+    reached = F.max("last").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    marked = positions.withColumn("_gap", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+    ranges = marked.withColumn("_range", F.sum("_gap").over(line)).groupBy("topic", "partition", "_range").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    return ranges.groupBy("topic", "partition").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+
+
 def append_to_log(batch: DataFrame, log_root: str, batch_id: int) -> None:
     """Append a micro-batch's changes to the log once.
 
-    Copies inside the batch are dropped; positions already logged by earlier
-    batches are anti-joined away (only log rows at or above the batch's
-    lowest offset are read, a filter the Parquet scan applies); new rows get
-    ids after the largest id logged so far, in (record time, topic,
-    partition, offset) order. The batch lands in its own folder, replacing an
-    earlier attempt, so a replay appends nothing twice."""
+    A small ledger keeps the offset ranges that earlier batches have taken from
+    each topic partition, so records delivered again are recognised without
+    reading the log, however long it is. New rows get ids after the largest one
+    logged so far, in (record time, topic, partition, offset) order. The batch and
+    its ledger replace those of an earlier attempt, so a replay appends nothing
+    twice."""
     spark = batch.sparkSession
-    rows = log_rows(batch).dropDuplicates(["topic", "partition", "event_offset"])
-    earlier = read_batches(spark, log_root, LOG_DDL).where(F.col("batch") < batch_id)
-    top = _last_id(spark, log_root, batch_id - 1, earlier)
-    low = rows.agg(F.min("event_offset")).first()[0]
-    if low is None:
-        write_batch(spark.createDataFrame([], LOG_DDL), log_root, batch_id)
-        _write_last_id(spark, log_root, batch_id, top)
-        return
-    seen = earlier.where(F.col("event_offset") >= low).select("topic", "partition", "event_offset")
-    fresh = rows.join(seen, ["topic", "partition", "event_offset"], "left_anti")
+    ledger = _ledger(spark, log_root, batch_id - 1)
+    top = ledger.agg(F.max("last_id")).first()[0] or 0
+    taken = ledger.select("topic", "partition", "ranges")
+    fresh = log_rows(batch).dropDuplicates(["topic", "partition", "event_offset"]).join(
+        taken, ["topic", "partition"], "left").where(~F.coalesce(F.exists(
+            "ranges", lambda r: F.col("event_offset").between(r["first"], r["last"])), F.lit(False)))
     numbered = sequence_number(fresh.withColumn("_ts", F.unix_micros("timestamp")), "_ts", "id",
                                tie_breakers=[F.col("topic"), F.col("partition"), F.col("event_offset")],
                                start=top + 1)
     out = numbered.withColumn("log_ts", F.current_timestamp()).select(
         *[c.split()[0] for c in LOG_DDL.split(", ")])
     write_batch(out, log_root, batch_id)
-    written = spark.read.schema(LOG_DDL).parquet(f"{log_root}/batch={batch_id}").agg(F.max("id")).first()[0]
-    _write_last_id(spark, log_root, batch_id, max(top, int(written or 0)))
+    written = spark.read.schema(LOG_DDL).parquet(batch_path(log_root, batch_id)).agg(F.max("id")).first()[0]
+    _write_ledger(taken, batch.select("topic", "partition", "offset"), log_root, batch_id, written or top)
+
 
+def _write_ledger(taken: DataFrame, offsets: DataFrame, log_root: str, batch_id: int, last_id: int) -> None:
+    known = taken.select("topic", "partition", F.explode("ranges").alias("_r")).select("topic", "partition", "_r.*")
+    new = offsets.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last")).distinct()
+    write_batch(offset_ranges(known.unionByName(new)).withColumn("last_id", F.lit(last_id).cast("bigint")).coalesce(1),
+                f"{log_root}/_ledger", batch_id)
 
-def _last_id(spark: SparkSession, log_root: str, batch_id: int, earlier: DataFrame) -> int:
-    """Largest log id after ``batch_id``: kept beside the log per batch, so a
-    micro-batch reads one tiny file instead of the whole log (the log is read
-    only when that file is missing)."""
+
+def _ledger(spark: SparkSession, log_root: str, batch_id: int) -> DataFrame:
+    """The offsets logged up to ``batch_id``, one row per topic partition. Where a
+    log has no ledger yet, it is made from the log once."""
     if batch_id < 0:
-        return 0
+        return spark.createDataFrame([], LEDGER_DDL)
+    path = batch_path(f"{log_root}/_ledger", batch_id)
     try:
-        return int(spark.read.parquet(f"{log_root}/_last_id/batch={batch_id}").first()[0])
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        return spark.read.schema(LEDGER_DDL).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return int(earlier.agg(F.max("id")).first()[0] or 0)
-
-
-def _write_last_id(spark: SparkSession, log_root: str, batch_id: int, last: int) -> None:
-    spark.createDataFrame([(last,)], "last_id bigint").coalesce(1).write.mode("overwrite").parquet(
-        f"{log_root}/_last_id/batch={batch_id}")
+    log = read_batches(spark, log_root, LOG_DDL).where(F.col(BATCH_COL) <= batch_id)
+    none = spark.createDataFrame([], LEDGER_DDL)
+    _write_ledger(none, log.withColumnRenamed("event_offset", "offset"), log_root, batch_id, log.agg(F.max("id")).first()[0] or 0)
+    return spark.read.schema(LEDGER_DDL).parquet(path)
 
 
 def state_changes(batch: DataFrame, table: str) -> DataFrame:
@@ -242,25 +260,53 @@ def order_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Active orders and their value per (city of the active customer, status)."""
     homes = customers.where("is_active").select("customer_id", "city")
     return orders.where("is_active").join(homes, "customer_id", "left").groupBy("city", "status").agg(
-        F.count("*").alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
+        F.count("*").alias("orders"), F.count("amount").alias("amounts"),
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
 
 
-def order_value_stream(spark: SparkSession, source: str, root: str, max_per_trigger: int | None = None) -> DataFrame:
-    """Keep :func:`order_value` current and return it.
+VALUE_TABLES = {
+    "orders": Table(STATE_DDL["orders"], ["order_id"]),
+    "customers": Table(STATE_DDL["customers"], ["customer_id"]),
+    "cells": Table("city string, status string, orders bigint, amounts bigint, total_amount decimal(20,2)", ["city", "status"]),
+}
+
+
+def apply_to_order_value(tables: LayeredTables, batch: DataFrame) -> LayeredTables:
+    """Take a micro-batch into the order and customer states and the report on them.
+
+    Every order that changed, or whose customer did, leaves the report's row where
+    it was counted and enters the one where it belongs now; other orders are not
+    counted again. Changes no newer than a stored row are ignored, so a batch that
+    comes again changes nothing. States and report become visible together."""
+    new, changed = tables, {}
+    for name, (key, _, _) in STATE_TABLES.items():
+        stored = tables.table(name).select(F.col(key).alias("_key"), F.col("last_offset").alias("_seen"))
+        incoming = state_changes(batch, name)
+        changed[name] = materialize(incoming.join(stored, F.col(key) == F.col("_key"), "left").where(
+            F.col("_seen").isNull() | (F.col("last_offset") > F.col("_seen"))).select(*incoming.columns), f"changed-{name}")
+        new = new.write(name, changed[name])
+    if new is tables:
+        return tables
+    followers = new.table("orders").join(changed["customers"].select("customer_id").distinct(), "customer_id", "left_semi")
+    touched = materialize(changed["orders"].select("order_id").union(followers.select("order_id")).distinct(), "touched-orders")
+
+    def counted(version: LayeredTables, sign: int) -> DataFrame:
+        cells = order_value(version.table("orders").join(touched, "order_id", "left_semi"), version.table("customers"))
+        return cells.select("city", "status", *[(sign * F.coalesce(c, F.lit(0))).alias(c) for c in ("orders", "amounts", "total_amount")])
 
-    Each micro-batch updates both state tables and then writes the whole
-    report anew from them: so it does not matter which of an order's and its
-    customer's changes comes first, and a replay counts nothing twice."""
-    tables = {t: f"{root}/dw_{t}" for t in TOPICS}
-    report = f"{root}/order_value"
+    moves = counted(new, 1).unionByName(counted(tables, -1)).withColumn("_moved", F.lit(True))
+    cells = new.table("cells").withColumn("_moved", F.lit(False)).unionByName(moves).groupBy("city", "status").agg(
+        F.max("_moved").alias("_moved"), *[F.sum(c).alias(c) for c in ("orders", "amounts", "total_amount")])
+    return new.write("cells", cells.where("_moved"))
+
+
+def order_value_stream(spark: SparkSession, source: str, root: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Keep :func:`order_value` current with each micro-batch and return it."""
+    target = f"{root}/order_value"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        for table, path in tables.items():
-            apply_batch(batch, path, table, batch_id)
-        write_batch(order_value(*(read_state(spark, tables[t], t) for t in ("orders", "customers"))), report, batch_id)
-
-    run_available(read_change_stream(spark, source, max_per_trigger=max_per_trigger), f"{root}/checkpoint_value",
-                  sink, [*tables.values(), report])
-    reports = read_batches(spark, report, "city string, status string, orders bigint, total_amount decimal(20,2)")
-    last = reports.agg(F.max(BATCH_COL)).first()[0]
-    return reports.where(F.col(BATCH_COL).eqNullSafe(F.lit(last))).drop(BATCH_COL)
+        apply_to_order_value(open_tables(spark, target, VALUE_TABLES), batch).commit()
+
+    run_available(read_change_stream(spark, source, max_per_trigger=max_per_trigger), f"{root}/checkpoint_value", sink, [])
+    cells = open_tables(spark, target, VALUE_TABLES).table("cells").where("orders > 0")
+    return cells.select("city", "status", "orders", F.when(F.col("amounts") > 0, F.col("total_amount")).alias("total_amount"))

@@ -30,9 +30,8 @@ def arriving(spark, data_root, scratch):
 def _lose_one_order(spark, folder):
     """Rewrite the warehouse's orders without one row."""
     current = ow.open_warehouse(spark, folder)
-    kept = spark.createDataFrame(current.table("orders").orderBy("order_id").collect()[1:],
-                                 ow.VERSIONED_DDL["orders"])
-    kept.write.mode("overwrite").parquet(current.path("orders"))
+    kept = spark.createDataFrame(current.table("orders").orderBy("order_id").collect()[1:], ow.TABLES["orders"].ddl)
+    current.tables.cleared("orders").write("orders", kept).commit()
 
 
 def test_successive_and_repeated_runs_equal_one_run(spark, arriving):
@@ -52,6 +51,17 @@ def test_successive_and_repeated_runs_equal_one_run(spark, arriving):
     assert spark.table("lakeyard_dw.orders").count() == len(first)
 
 
+def test_a_day_writes_only_what_it_changes(spark, arriving):
+    _, folder, deliver = arriving
+    deliver("extract_date < '2024-12-01'")
+    base = ow.load_new_batches(spark, folder).tables.layers
+    deliver("extract_date = '2024-12-03'")
+    after = ow.load_new_batches(spark, folder).tables.layers
+    lines = spark.read.parquet(table_path(folder, "src_orders")).where("extract_date = '2024-12-03'")
+    assert after["orders"][:-1] == base["orders"]
+    assert after["orders"][-1][1] == lines.select("order_id").distinct().count()
+
+
 def test_a_lost_row_is_reported(spark, arriving):
     _, folder, deliver = arriving
     deliver("month(extract_date) = 3")

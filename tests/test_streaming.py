@@ -112,3 +112,24 @@ def test_order_value_does_not_depend_on_batches(spark, data_root, scratch):
     again = sc.order_value_stream(spark, landing, f"{scratch}/small")
     whole = sc.order_value_stream(spark, landing, f"{scratch}/whole")
     assert as_rows(small.collect()) == as_rows(whole.collect()) == as_rows(again.collect())
+
+
+def test_offset_ranges_join_up(spark):
+    rows = [("a", 0, 1, 3), ("a", 0, 4, 4), ("a", 0, 2, 2), ("a", 0, 7, 9), ("a", 1, 5, 5), ("b", 0, 1, 9), ("b", 0, 2, 3), ("b", 0, 9, 12)]
+    ranges = sc.offset_ranges(spark.createDataFrame(rows, "topic string, partition int, first long, last long")).collect()
+    assert {(r.topic, r.partition): [tuple(x) for x in r.ranges] for r in ranges} == {
+        ("a", 0): [(1, 4), (7, 9)], ("a", 1): [(5, 5)], ("b", 0): [(1, 12)]}
+
+
+def test_order_value_follows_single_changes(spark, data_root, scratch):
+    records = spark.read.parquet(table_path(os.path.join(data_root, "odd"), "change_records"))
+    late = records.where("topic = 'retaildb.source.customers'").orderBy(F.desc("offset")).limit(20)
+    early = records.exceptAll(late)
+    tables = sc.open_tables(spark, scratch, sc.VALUE_TABLES)
+    base = sc.apply_to_order_value(tables, early).commit()
+    after = sc.apply_to_order_value(base, late).commit()
+    assert sc.apply_to_order_value(after, late) == after  # delivered again
+    assert after.layers["orders"] == base.layers["orders"]
+    whole = sc.order_value(after.table("orders"), after.table("customers"))
+    kept = after.table("cells").where("orders > 0").withColumn("total_amount", F.expr("if(amounts > 0, total_amount, NULL)"))
+    assert as_rows(kept.collect()) == as_rows(whole.collect())
