@@ -84,8 +84,9 @@ SMOOTHING = 0.7
 
 def mix_evenly(docs: DataFrame) -> DataFrame:
     """Mix to shares that follow the sources' sizes to the power SMOOTHING, at
-    the input's total size, in UTF-8 bytes."""
-    return mix(docs, F.pow("amount", F.lit(SMOOTHING)), F.octet_length("text"))
+    the input's total size, in UTF-8 bytes. A null or empty text counts one byte,
+    so a source without any text keeps its share too."""
+    return mix(docs, F.pow("amount", F.lit(SMOOTHING)), F.greatest(F.octet_length("text"), F.lit(1)))
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

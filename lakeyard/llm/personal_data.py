@@ -38,11 +38,12 @@ DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split
 # In either case, letter by letter: ignoring case would also take letters such as the long s.
 DIGIT_WORD = "(?:" + "|".join("".join(f"[{c}{c.upper()}]" for c in word) for word in DIGIT_WORDS) + ")"
 DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+# A run of spaces is only entered at its start, else long runs would take quadratic time.
 DISGUISES = re.compile(
     rf"(?P<lookalike>[{re.escape(''.join(LOOKALIKES))}])"
     rf"|(?P<digit>\b{DIGIT_WORD}\b(?=[\s-]+(?:{DIGIT_WORD}\b|[0-9]))|(?<=[0-9A-Za-z][ -]){DIGIT_WORD}\b)"
     rf"|(?P<plus>\b[Pp][Ll][Uu][Ss]\s+(?={DIGIT_WORD}\b|[0-9]))"
-    rf"|(?P<at>(?i:\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+{DOT}[a-z])))"
+    rf"|(?P<at>(?i:(?:(?<!\s)\s+)?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<!\s)\s+at\s+(?=[a-z0-9-]+{DOT}[a-z])))"
     rf"|(?P<dot>(?i:(?<=[a-z0-9]){DOT}(?=[a-z0-9])))")
 
 # Whether a text can hold any find at all, and any disguise. Arrow matches these

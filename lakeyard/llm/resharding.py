@@ -8,7 +8,8 @@ files, so rows move in blocks and only files that lose rows are rewritten.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import defaultdict
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,62 +24,22 @@ def least_moves(sizes: list[int], capacities: list[int]) -> list[tuple[int, int,
     """(old shard, new shard, bytes) transfers that place all bytes at least cost.
 
     Old shard i and new shard i share a place: bytes that stay there cost
-    nothing, all others one each. The capacities must add up to the sizes. The
-    network has one node per shard and a hub that all moved bytes cross, so it
-    grows with the number of shards, not with its square.
-    """
-    source, sink, hub = "source", "sink", "hub"
-    room: dict[tuple, int] = defaultdict(int)
-    cost: dict[tuple, int] = {}
-    near: dict[object, set] = defaultdict(set)
-
-    def connect(a, b, capacity: int, price: int) -> None:
-        room[a, b] += capacity
-        cost[a, b], cost[b, a] = price, -price
-        near[a].add(b)
-        near[b].add(a)
-
-    total = sum(sizes)
+    nothing, all others one each. The capacities must add up to the sizes. As a
+    flow, each old shard has a free arc to its own place and one of cost one to a
+    hub that leads to every new shard. The cheapest flow fills the free arcs, since
+    a byte sent through the hub instead never frees more than itself, and takes the
+    surplus through the hub, in any pairing. That takes one pass over the shards."""
+    moves = [(i, i, min(size, room)) for i, (size, room) in enumerate(zip(sizes, capacities)) if min(size, room)]
+    spare = [max(0, room - (sizes[j] if j < len(sizes) else 0)) for j, room in enumerate(capacities)]
+    to = 0
     for i, size in enumerate(sizes):
-        connect(source, ("old", i), size, 0)
-        connect(("old", i), hub, total, 1)
-        if i < len(capacities):
-            connect(("old", i), ("new", i), total, 0)
-    for j, capacity in enumerate(capacities):
-        connect(hub, ("new", j), total, 0)
-        connect(("new", j), sink, capacity, 0)
-
-    while True:  # fill the cheapest path that has room
-        price, came_from, queue = {source: 0}, {}, deque([source])
-        while queue:
-            a = queue.popleft()
-            for b in near[a]:
-                if room[a, b] > 0 and price[a] + cost[a, b] < price.get(b, total + 1):
-                    price[b], came_from[b] = price[a] + cost[a, b], a
-                    queue.append(b)
-        if sink not in came_from:
-            break
-        path = [sink]
-        while path[-1] != source:
-            path.append(came_from[path[-1]])
-        steps = list(zip(path[1:], path))
-        amount = min(room[s] for s in steps)
-        for a, b in steps:
-            room[a, b] -= amount
-            room[b, a] += amount
-
-    stay = [(i, i, room[("new", i), ("old", i)]) for i in range(min(len(sizes), len(capacities)))]
-    leaving = [[i, room[hub, ("old", i)]] for i in range(len(sizes))]
-    arriving = deque([j, room[("new", j), hub]] for j in range(len(capacities)))
-    moves = [s for s in stay if s[2]]
-    for i, left in leaving:
+        left = size - min(size, capacities[i] if i < len(capacities) else 0)
         while left:
-            while not arriving[0][1]:
-                arriving.popleft()
-            amount = min(left, arriving[0][1])
-            moves.append((i, arriving[0][0], amount))
-            left -= amount
-            arriving[0][1] -= amount
+            while not spare[to]:
+                to += 1
+            amount = min(left, spare[to])
+            moves.append((i, to, amount))
+            left, spare[to] = left - amount, spare[to] - amount
     return moves
 
 
@@ -118,8 +79,8 @@ def reshard(spark: SparkSession, path: str, shards: int, folder: str) -> DataFra
     asked = spark.createDataFrame(cuts[["_file", "_block", "start", "until"]])  # one row per transfer
     in_order = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     reach = F.sum("_size").over(in_order) - F.col("_size") / 2
-    inside = (sized.join(F.broadcast(asked.select("_file", "_block").distinct()), ["_file", "_block"])
-              .withColumn("middle", reach).join(F.broadcast(asked), ["_file", "_block"])
+    inside = (sized.join(asked.select("_file", "_block").distinct(), ["_file", "_block"])
+              .withColumn("middle", reach).join(asked, ["_file", "_block"])
               .groupBy("_file", "until").agg(F.count_if(F.col("start") + F.col("middle") <= F.col("until")).alias("inside")).toPandas())
     cuts = cuts.merge(inside, on=["_file", "until"]).sort_values(["_file", "until"])
     cuts["to_row"] = cuts._block * BLOCK_ROWS + cuts.inside
@@ -135,16 +96,18 @@ def reshard(spark: SparkSession, path: str, shards: int, folder: str) -> DataFra
                                    "_range_file string, from_row long, to_row long, _shard int, first_slot long")
     parts = []
     if len(whole) < len(files):
-        affected = spark.read.parquet(*sorted(set(files.index) - whole)) if whole else spark.read.parquet(path)
+        affected = spark.read.parquet(*map(unquote, sorted(set(files.index) - whole))) if whole else spark.read.parquet(path)
         (affected.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-         .join(F.broadcast(ranges), (F.col("_file") == F.col("_range_file"))
+         .join(ranges, (F.col("_file") == F.col("_range_file"))
                & (F.col("_row") >= F.col("from_row")) & (F.col("_row") < F.col("to_row")))
          .select(*kept, F.col("_shard").alias("shard"), (F.col("first_slot") + F.col("_row") - F.col("from_row")).alias("slot"))
          .write.partitionBy("shard").parquet(folder))
         parts.append(spark.read.parquet(folder).select(*kept, "shard", "slot"))
-    for name in sorted(whole):
-        parts.append(spark.read.parquet(name).select(
-            *kept, F.lit(own[name]).alias("shard"), F.col("_metadata.row_index").alias("slot")))
+    if whole:
+        places = spark.createDataFrame([(name, own[name]) for name in sorted(whole)], "_file string, shard int")
+        parts.append(spark.read.parquet(*map(unquote, sorted(whole))).select(
+            *kept, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("slot"))
+            .join(places, "_file").select(*kept, "shard", "slot"))
     result = parts[0]
     for part in parts[1:]:
         result = result.union(part)

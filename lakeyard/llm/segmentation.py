@@ -9,7 +9,8 @@ forward pass solves each distinct word once, and the search only enters those
 words of a text whose runner-up can be among its best.
 
 The vocabulary file ranks pieces by frequency. A piece costs the logarithm of
-its rank, which by Zipf's law stands for minus its log-probability.
+its rank, which by Zipf's law stands for minus its log-probability. Costs are
+whole multiples of 2 ** -20, so that sums are exact and equal paths stay equal.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import heapq
 import math
 import os
 import re
+from bisect import insort
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count
 from struct import pack
 
 import numpy as np
@@ -33,6 +35,7 @@ from lakeyard.llm.columns import in_slices
 WORDS = re.compile(r" *[^ \n]+|\n| +")
 REMEMBERED = 150_000  # words whose solution a task keeps
 SHORT = 48  # words up to this length are solved many at a time
+KEPT_LENGTH = 1_000  # longer words are solved each time
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,15 +45,19 @@ def read_pieces(path: str) -> list[str]:
     return [model.id_to_piece(i).replace("▁", " ") for i in range(model.get_piece_size())]
 
 
+def exact_log(x: float) -> float:
+    return round(math.log(x) * (1 << 20)) / (1 << 20)
+
+
 class Segmenter:
     """Finds the cheapest segmentations of texts over one vocabulary."""
 
     def __init__(self, pieces: list[str]) -> None:
         byte_ids = {int(p[3:5], 16): i for i, p in enumerate(pieces) if re.fullmatch("<0x[0-9A-F]{2}>", p)}
         first = max(byte_ids.values(), default=-1) + 1  # control pieces and bytes come first
-        self.edges = {p: (i, math.log(i - first + 2)) for i, p in reversed(list(enumerate(pieces))) if i >= first}
+        self.edges = {p: (i, exact_log(i - first + 2)) for i, p in reversed(list(enumerate(pieces))) if i >= first}
         self.longest = max(map(len, self.edges), default=1)
-        self.byte_ids, self.byte_cost = byte_ids, math.log(len(pieces) + 2)
+        self.byte_ids, self.byte_cost = byte_ids, exact_log(len(pieces) + 2)
         self.solved: dict[str, tuple[bytes, float, float]] = {}
         self.ranked: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
         hashes = np.array([self._hash(p) for p in self.edges], dtype=np.uint64)
@@ -68,13 +75,14 @@ class Segmenter:
         return value
 
     def edge(self, part: str) -> tuple[tuple[int, ...], float] | None:
-        """Ids and cost of one lattice edge; a character without a piece is its bytes."""
+        """Ids and cost of one lattice edge; a character without a piece is
+        its bytes, and a byte without one the unknown piece 0."""
         if found := self.edges.get(part):
             return (found[0],), found[1]
         if len(part) > 1:
             return None
         coded = part.encode("utf-8", "replace")
-        return tuple(self.byte_ids[b] for b in coded), self.byte_cost * len(coded)
+        return tuple(self.byte_ids.get(b, 0) for b in coded), self.byte_cost * len(coded)
 
     def forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
         """Least and second least cost of reaching each position, and where the
@@ -152,37 +160,61 @@ class Segmenter:
         """A word's best ids (packed 32-bit numbers), their cost, and how much
         more the next best segmentation costs."""
         least, second, back = self.forward(word)
-        ids: list[int] = []
-        end = len(word)
+        parts, end = [], len(word)
         while end:
-            ids[:0] = self.edge(word[back[end]:end])[0]
+            parts.append(self.edge(word[back[end]:end])[0])
             end = back[end]
-        if len(self.solved) >= REMEMBERED:
-            self.solved.clear()
-        self.solved[word] = found = pack(f"<{len(ids)}i", *ids), least[-1], second[-1] - least[-1]
+        ids = [i for part in reversed(parts) for i in part]
+        found = pack(f"<{len(ids)}i", *ids), least[-1], second[-1] - least[-1]
+        if len(word) <= KEPT_LENGTH:
+            if len(self.solved) >= REMEMBERED:
+                self.solved.clear()
+            self.solved[word] = found
         return found
 
-    def alternatives(self, word: str) -> Iterator[tuple[float, tuple[int, ...]]]:
-        """All segmentations of a word, cheapest first, by backward A* search."""
+    def alternatives(self, word: str, n_best: int) -> Iterator[tuple[float, tuple[int, ...]]]:
+        """The ``n_best`` cheapest segmentations of a word, cheapest first, by
+        backward A* search.
+
+        An open path stands for all segmentations that end like it, and its total
+        is the cheapest one's cost. Going on from it, one path keeps the total; the
+        others are new and only followed if fewer than ``n_best`` paths cost less."""
         least, _, _ = self.forward(word)
-        queue = [(least[-1], len(word), 0.0, ())]
-        while queue:
-            total, end, behind, ids = heapq.heappop(queue)
+        known, order, wanted = [least[-1]], count(), n_best
+        queue = [(least[-1], len(word), next(order), 0.0, None)]
+        while queue and n_best:
+            total, end, _, behind, path = heapq.heappop(queue)
             if end == 0:
-                yield total, ids
+                n_best -= 1
+                ids = []
+                while path:
+                    part, path = path
+                    ids += part
+                yield total, tuple(ids)
                 continue
+            kept = False
             for start in range(max(0, end - self.longest), end):
                 if found := self.edge(word[start:end]):
                     cost = behind + found[1]
-                    heapq.heappush(queue, (least[start] + cost, start, cost, found[0] + ids))
+                    if kept or least[start] + cost > total:
+                        if len(known) >= wanted and least[start] + cost >= known[-1]:
+                            continue
+                        insort(known, least[start] + cost)
+                        del known[wanted:]
+                    else:
+                        kept = True
+                    heapq.heappush(queue, (least[start] + cost, start, next(order), cost, (found[0], path)))
 
     def best_of(self, word: str, n_best: int) -> list[tuple[float, tuple[int, ...]]]:
         """The first ``n_best`` alternatives of a word, remembered."""
-        if word not in self.ranked:
+        if found := self.ranked.get(word):
+            return found
+        found = list(self.alternatives(word, n_best))
+        if len(word) <= KEPT_LENGTH:
             if len(self.ranked) >= REMEMBERED // 10:
                 self.ranked.clear()
-            self.ranked[word] = list(islice(self.alternatives(word), n_best))
-        return self.ranked[word]
+            self.ranked[word] = found
+        return found
 
     def segment_all(self, texts: list[str], n_best: int) -> list[tuple[bytes, float, list[dict]]]:
         """``segment`` for many texts, whose new words are solved together."""
@@ -256,18 +288,6 @@ def with_pieces(docs: DataFrame, pieces: list[str], n_best: int = 3) -> DataFram
                          *(F.col("found")[c].alias(c) for c in added))
 
 
-def decoder(spark: SparkSession, pieces: list[str]):
-    """A column function that turns arrays of ids back into text."""
-    shared = spark.sparkContext.broadcast(piece_bytes(pieces))
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in in_slices(batches):
-            yield pa.array([None if ids is None else decode(ids, shared.value) for ids in batch.to_pylist()], pa.string())
-
-    return decoded
-
-
 def default_vocabulary() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
