@@ -18,11 +18,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeyard.plans import (activity, changes, customer_sales, multisource, order_warehouse, orders,
-                            sales_warehouse, star, star_load)
+                            sales_summary, sales_warehouse, star, star_load)
 
 MODULES = {"star": star, "star_load": star_load, "multisource": multisource, "activity": activity,
            "orders": orders, "order_warehouse": order_warehouse, "changes": changes, "customer_sales": customer_sales,
-           "sales_warehouse": sales_warehouse}
+           "sales_warehouse": sales_warehouse, "sales_summary": sales_summary}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

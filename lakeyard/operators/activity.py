@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,18 @@ def event_funnel(events: DataFrame, steps: Sequence[str], user: str = "user_id",
                       F.col("users").cast("bigint")).orderBy("step")
 
 
+def sessions(events: DataFrame, user: str, ts: str, pause: str, measures: Mapping[str, Column]) -> DataFrame:
+    """One row per session: a user's events up to the first ``pause`` of that
+    length or longer. Gives ``session_start`` and ``session_end``, the times of the
+    first and last event, and the given aggregates. Events are sorted and
+    joined one after another, so a very active user takes no more memory."""
+    # A session window ends one pause after its last event and still takes an event
+    # at that very moment, so the pause is set one microsecond shorter.
+    out = events.groupBy(user, F.session_window(ts, f"{pause} -1 microseconds").alias("_session")).agg(
+        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), *[c.alias(name) for name, c in measures.items()])
+    return out.drop("_session")
+
+
 def epoch_seconds_ntz(c: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp, from its
     fields, so the session time zone plays no part."""

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, StringType, TimestampNTZType, TimestampType
 
 from lakeyard.operators.joins import BROADCAST_ROW_LIMIT, proven_rows
 
@@ -181,6 +181,75 @@ def reconcile(pairs: Sequence[tuple[str, DataFrame, DataFrame]], spark: SparkSes
     return out.withColumn("status", F.when(same, "OK").otherwise("MISMATCH"))
 
 
+# Keys whose rows share one checksum when two tables are compared.
+RANGE_KEYS = 4_096
+
+
+def locate_differences(source: DataFrame, target: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ between two tables with a whole-number ``key``.
+
+    Each side is first summed up in one checksum per range of keys. Only rows in
+    ranges whose checksums differ are then compared one by one, so equal tables of
+    any size shuffle nothing but the checksums. Returns ``key_id``, ``difference``
+    ('missing_in_target', 'missing_in_source' or 'changed') and, for changed
+    rows, ``changed_columns``. Nulls are equal to each other."""
+    key_range = F.floor(F.col(key) / RANGE_KEYS).alias("_range")
+
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key_range).agg(F.struct(F.count("*"), F.sum(row_checksum([key, *columns]))).alias(name))
+
+    differing = summed(source, "_s").join(summed(target, "_t"), "_range", "full").where(
+        ~F.col("_s").eqNullSafe(F.col("_t"))).select("_range")
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, key_range, F.struct(*columns).alias(name)).join(differing, "_range", "left_semi").drop("_range")
+
+    both = rows(source, "_s").join(rows(target, "_t"), key, "full")
+    changed = F.filter(F.array(*[F.when(~F.col("_s")[c].eqNullSafe(F.col("_t")[c]), F.lit(c)) for c in columns]), lambda c: c.isNotNull())
+    missing = F.when(F.col("_t").isNull(), "missing_in_target").when(F.col("_s").isNull(), "missing_in_source")
+    return both.select(F.col(key).alias("key_id"), F.coalesce(missing, F.lit("changed")).alias("difference"),
+                       F.when(missing.isNull(), changed).otherwise(F.array().cast("array<string>")).alias("changed_columns")).where(
+        (F.col("difference") != "changed") | (F.size("changed_columns") > 0))
+
+
+# Largest counting error of frequent values, as a share of the rows, is about 3.5 divided by this.
+TRACKED_VALUES = 16_384
+
+
+def profile_values(df: DataFrame, share: float = 0.01, points: Sequence[float] = (0.01, 0.25, 0.5, 0.75, 0.99)) -> DataFrame:
+    """One row per column: ``row_count``, the ``frequent_values`` that at least
+    ``share`` of the rows have, with their counts, and for numbers, dates and times
+    the values at ``points``, as ``quantiles``.
+
+    All come from mergeable sketches in one pass over the table, whatever the
+    number of distinct values. Counts are off by less than 0.03% of the rows and
+    quantiles by 0.01%; a value within 0.05% of the limit may or may not be listed."""
+    results, rendered = [F.count("*").alias("n")], []
+    for i, field in enumerate(df.schema.fields):
+        ordered = not isinstance(field.dataType, (StringType, BinaryType, BooleanType))
+        results.append(F.expr(f"approx_top_k(`{field.name}`, {int(1 / share) + 20}, {TRACKED_VALUES})").alias(f"top{i}"))
+        number = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, TimestampNTZType):
+            number = F.unix_micros(number.cast("timestamp"))  # percentile_approx takes no times without a zone
+        results.append((F.percentile_approx(number, list(points), 10_000) if ordered else F.lit(None)).alias(f"q{i}"))
+
+        def text(value: Column, kind=field.dataType) -> Column:
+            if isinstance(kind, (TimestampType, TimestampNTZType)):
+                micros = F.pmod(F.unix_micros(value.cast("timestamp")), F.lit(1_000_000))
+                return F.concat(F.date_format(value, "yyyy-MM-dd HH:mm:ss."), F.lpad(micros.cast("string"), 6, "0"))
+            return value.cast("string")
+
+        quantiles = F.col(f"q{i}")
+        if isinstance(field.dataType, TimestampNTZType):
+            quantiles = F.transform(quantiles, F.timestamp_micros)
+        frequent = F.filter(f"top{i}", lambda v: v["item"].isNotNull() & (v["count"] >= (share - 0.0005) * F.col("n")))
+        rendered.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.col("n").alias("row_count"),
+            F.transform(frequent, lambda v: F.struct(text(v["item"]).alias("value"), v["count"].alias("n_rows"))).alias("frequent_values"),
+            (F.transform(quantiles, text) if ordered else F.lit(None).cast("array<string>")).alias("quantiles")))
+    return df.agg(*results).select(F.explode(F.array(*rendered)).alias("r")).select("r.*")
+
+
 def row_checksum(cols: Sequence[str]) -> Column:
     """Per-row content hash as decimal(38,0): the first 15 hex digits of the
     MD5 of a null-marked, length-prefixed encoding of ``cols``, so that

@@ -248,3 +248,25 @@ def stream_time_bucket_batches(spark: SparkSession, folder: str, root: str | Non
     return conform(load_batches_stream(spark, folder, root),
                    "batch_id bigint, batch_start timestamp_ntz, batch_end timestamp_ntz, n_rows bigint, "
                    "n_users bigint, min_event_time timestamp_ntz, max_event_time timestamp_ntz")
+
+
+USER_SESSIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (event_id) user_id, event_time,
+         lower(trim(event_name, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160))) = 'purchase' AS bought
+  FROM app_events WHERE user_id IS NOT NULL),
+g AS (SELECT *, event_time - LAG(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS pause FROM e),
+s AS (SELECT *, COUNT(*) FILTER (WHERE pause IS NULL OR pause >= INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY user_id ORDER BY event_time) AS session FROM g)
+SELECT user_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end, COUNT(*) AS events, BOOL_OR(bought) AS purchased
+FROM s GROUP BY user_id, session
+"""
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's events split wherever the user paused for 30 minutes or more,
+    with the session's length and whether it led to a purchase."""
+    ev = events(spark, folder, "event_id", "user_id", "event_time", "event_name").where("user_id IS NOT NULL")
+    return act.sessions(ev.dropDuplicates(["event_id"]).withColumn(
+        "purchased", normalize_name("event_name") == "purchase"), "user_id", "event_time", "30 minutes", {
+            "events": F.count("*"), "purchased": F.max("purchased")})

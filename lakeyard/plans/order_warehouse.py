@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from lakeyard.functions import conform, parse_utc_timestamp
 from lakeyard.operators.joins import missing_keys
 from lakeyard.operators.loading import backfill_load_counts
-from lakeyard.operators.quality import check_inputs, check_not_empty, reconcile
+from lakeyard.operators.quality import check_inputs, check_not_empty, locate_differences, reconcile
 from lakeyard.operators.setops import table_counts
 from lakeyard.plans.orders import (EXPECTED_COLUMNS, SOURCE_TABLES, STAGED_CUSTOMERS_DDL, STAGED_ORDERS_DDL,
-                                   etl_orders_state, staged)
+                                   etl_customers_state, etl_orders_state, staged)
 from lakeyard.sources.catalog import ensure_database, point_table, publish_view, warehouse_root
 from lakeyard.sources.layered import LayeredTables, Table, open_tables
 from lakeyard.sources.tables import read_table
@@ -243,6 +243,19 @@ def reconcile_checksums(spark: SparkSession, folder: str) -> DataFrame:
                         "dw_checksum decimal(38,0), status string")
 
 
+def locate_mismatched_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what is new, then name the customers and orders whose stored content
+    differs from the cleansed source, and the columns that differ."""
+    warehouse = load_new_batches(spark, folder)
+    columns = {"customers": ["name", "city", "is_active", "updated_at"],
+               "orders": ["customer_id", "amount", "status", "is_active", "updated_at"]}
+    sources = {"customers": etl_customers_state(spark, folder), "orders": etl_orders_state(spark, folder)}
+    parts = [locate_differences(sources[table], warehouse.table(table), KEYS[table], columns[table]).withColumn(
+        "table_name", F.lit(table)) for table in KEYS]
+    out = parts[0].unionByName(parts[1]).withColumn("difference", F.replace("difference", F.lit("target"), F.lit("warehouse")))
+    return conform(out, "table_name string, key_id bigint, difference string, changed_columns array<string>")
+
+
 def missing_loaded_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Load what is new, then list each batch's keys that the warehouse lacks.
 

@@ -14,6 +14,7 @@ Each query function takes the session and the folder holding the raw tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from lakeyard.operators.loading import history_scd2
 from lakeyard.operators.quality import (
     check_inputs,
     check_not_empty,
+    profile_values,
     profile_columns as profile_table_columns,
     quarantine_rows,
     schema_drift as drift_report,
@@ -391,6 +393,15 @@ def orphan_order_customers(spark: SparkSession, folder: str) -> DataFrame:
     return conform(out, "order_id bigint, customer_id bigint, n_lines bigint")
 
 
+def profile_column_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent values of every column of the large source tables, and the spread
+    of their numbers, dates and times, each table read once."""
+    parts = [profile_values(read_table(spark, folder, name)).withColumn("table_name", F.lit(name))
+             for name in ("fact_sales", "src_customers", "src_orders", "app_events")]
+    return conform(reduce(DataFrame.unionByName, parts), "table_name string, column_name string, row_count bigint, "
+                   "frequent_values array<struct<value:string,n_rows:bigint>>, quantiles array<string>")
+
+
 # ------------------------------------------------------------ catalog and jdbc
 
 def export_orders_jdbc(spark: SparkSession, folder: str, url: str | None = None,

@@ -47,7 +47,7 @@ from lakeyard.operators.ranking import (
     top_n_per_group,
     top_percent,
 )
-from lakeyard.session import run_folder
+from lakeyard.session import materialize, run_folder
 from lakeyard.sources.files import export_csv, read_csv
 from lakeyard.sources.tables import read_table
 
@@ -772,10 +772,12 @@ def active_customers(spark: SparkSession, folder: str, as_of: str = "2024-12-31"
 
 def export_monthly_sales_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write :func:`monthly_sales` as UTF-8 CSV with a header and return the
-    file read back with the same schema."""
+    file read back with the same schema. The number of rows written is kept
+    beside it, in ``<target>_row_count``."""
     path = target or f"{run_folder(spark, 'monthly_sales_csv')}/monthly_sales"
     report = monthly_sales(spark, folder)
-    export_csv(report, path)
+    written = export_csv(report, path)
+    spark.createDataFrame([(path, written)], "path string, row_count bigint").coalesce(1).write.mode("overwrite").json(f"{path}_row_count")
     return read_csv(spark, path, "year int, month int, total_sales decimal(24,2)")
 
 
@@ -879,7 +881,7 @@ SELECT rule, CAST(violations AS BIGINT) FROM (UNPIVOT c ON COLUMNS(*) INTO NAME
 
 def check_star_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """One violation count per declared rule of the fact table (all 19 rules,
-    zero counts included)."""
+    zero counts included), written as a report and read back."""
     from lakeyard.operators.quality import check_constraints
     f = fact(spark, folder)
     rules = {f"not_null_{c}": F.col(c).isNull() for c in FACT_COLUMNS}
@@ -890,7 +892,7 @@ def check_star_constraints(spark: SparkSession, folder: str) -> DataFrame:
         "sales_amount_nonnegative": F.col("sales_amount") < 0,
         "cost_amount_nonnegative": F.col("cost_amount") < 0,
     })
-    return check_constraints(f, rules, unique={"sales_id_unique": ["sales_id"]})
+    return materialize(check_constraints(f, rules, unique={"sales_id_unique": ["sales_id"]}).coalesce(1), "star-constraints")
 
 
 CHECK_STAR_FOREIGN_KEYS_SQL = """
