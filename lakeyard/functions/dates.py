@@ -48,12 +48,9 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     its instant is unknown.
     """
     t = trim_whitespace(_col(text))
-    t = F.regexp_replace(t, r"[zZ]$", "+00:00")
-    form = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(?:\.(\d{1,9}))?([+-]\d{2}):?(\d{2})?$"
-    date, minute, second, fraction, hours, minutes = (F.regexp_extract(t, form, i) for i in range(1, 7))
-    whole = F.concat(date, F.lit("T"), minute, F.when(second == "", ":00").otherwise(second), F.lit("."),
-                     F.rpad(F.substring(fraction, 1, 6), 6, "0"), hours, F.lit(":"), F.rpad(minutes, 2, "0"))
-    return F.when(t.rlike(form), F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    form = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([zZ]|[+-]\d{2}(:?\d{2})?)$"
+    with_seconds = F.regexp_replace(F.upper(t), r"^(.{16})([Z+-])", "$1:00$2")
+    return F.when(t.rlike(form), with_seconds.try_cast("timestamp"))
 
 
 def hour_start_ntz(c: Column | str) -> Column:

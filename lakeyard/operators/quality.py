@@ -246,7 +246,7 @@ def profile_values(df: DataFrame, share: float = 0.01, points: Sequence[float] =
         rendered.append(F.struct(
             F.lit(field.name).alias("column_name"), F.col("n").alias("row_count"),
             F.transform(frequent, lambda v: F.struct(text(v["item"]).alias("value"), v["count"].alias("n_rows"))).alias("frequent_values"),
-            (F.transform(quantiles, text) if ordered else F.lit(None).cast("array<string>")).alias("quantiles")))
+            (F.transform(quantiles, lambda v: text(v)) if ordered else F.lit(None).cast("array<string>")).alias("quantiles")))
     return df.agg(*results).select(F.explode(F.array(*rendered)).alias("r")).select("r.*")
 
 

@@ -417,3 +417,50 @@ def stream_order_value_by_city(spark: SparkSession, folder: str, root: str | Non
     from both change topics."""
     root = root or run_folder(spark, "order_value_by_city")
     return sc.order_value_stream(spark, table_path(folder, "change_records"), root)
+
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH r AS (
+  SELECT DISTINCT partition, "offset", key,
+         CASE WHEN json_type(value, '$.payload') = 'OBJECT' THEN json_extract(value, '$.payload')
+              ELSE CAST(value AS JSON) END AS e
+  FROM change_records WHERE topic = 'retaildb.source.orders' AND value IS NOT NULL),
+c AS (
+  SELECT CAST(json_extract(key, '$.*')[1] AS BIGINT) AS order_id, "offset" AS place,
+         json_extract_string(e, '$.op') = 'd' AS gone, json_extract_string(e, '$.after.status') AS status,
+         CAST(json_extract_string(e, '$.after.amount') AS DECIMAL(10,2)) AS amount,
+         CAST(make_timestamp(CAST(json_extract(e, '$.ts_ms') AS BIGINT) * 1000) AS DATE) AS changed FROM r),
+d AS (SELECT CAST(UNNEST(generate_series(MIN(changed), MAX(changed), INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+s AS (
+  SELECT day, c.*, ROW_NUMBER() OVER (PARTITION BY day, order_id ORDER BY place DESC) AS n
+  FROM d JOIN c ON changed <= day)
+SELECT day, status, COUNT(*) AS orders, CAST(SUM(amount) AS DECIMAL(20,2)) AS total_amount
+FROM s WHERE n = 1 AND NOT gone GROUP BY day, status
+"""
+
+
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and their value in each status at the end of every day.
+
+    A change takes an order out of its old status and into the new one, so each
+    change counts once however long the order stays. A change that arrives after a
+    later one of the same order is passed over from then on."""
+    found = ch.change_images(records(spark, folder).where(F.col("topic") == ORDERS_TOPIC), "status string, amount decimal(10,2)")
+    day = F.date_from_unix_date(F.floor(F.col("ts_ms") / 86_400_000).cast("int"))
+    last = found.groupBy("key_id", day.alias("day")).agg(F.max("offset").alias("offset"), F.max_by(F.struct(
+        (F.col("op") != ch.DELETE_OP).alias("stands"), "after.status", "after.amount"), "offset").alias("state"))
+    line = Window.partitionBy("key_id").orderBy("day")  # one row per day on which an order changed
+    earlier = F.max("offset").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    states = last.withColumn("earlier", earlier).where(F.col("earlier").isNull() | (F.col("offset") > F.col("earlier")))
+    moves = states.withColumn("before", F.lag("state").over(line)).select("day", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("state")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("state")))).alias("m"))
+    daily = moves.where("m.state.stands").groupBy("day", "m.state.status").agg(
+        F.sum("m.sign").alias("orders"), F.sum(F.when(F.col("m.state.amount").isNotNull(), F.col("m.sign"))).alias("amounts"),
+        F.sum(F.col("m.sign") * F.col("m.state.amount")).alias("total_amount"))
+    in_status = Window.partitionBy("status").orderBy("day")
+    end = last.agg(F.max("day").alias("end"))  # one row
+    reached = daily.select("status", "day", F.date_sub(F.lead("day").over(in_status), 1).alias("until"),
+                           *[F.sum(c).over(in_status).alias(c) for c in ("orders", "amounts", "total_amount")])
+    held = reached.crossJoin(F.broadcast(end)).withColumn("day", F.explode(F.sequence("day", F.coalesce("until", "end"))))
+    return conform(held.where("orders > 0").withColumn("total_amount", F.when(F.col("amounts") > 0, F.col("total_amount"))),
+                   "day date, status string, orders bigint, total_amount decimal(20,2)")

@@ -4,8 +4,6 @@ published views."""
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -69,14 +67,6 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     return location
 
 
-def publish_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> list[str]:
-    """Drop and recreate a (non-materialized) temporary view per frame, so
-    later SQL can query the warehouse by name."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return list(frames)
-
-
 def publish_view(spark: SparkSession, database: str, name: str, query: str) -> None:
     """Make ``database.name`` show the result of ``query``, now and in later
     sessions. Readers see the old or the new view; a table of that name gives way."""

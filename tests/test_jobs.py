@@ -74,9 +74,9 @@ def test_feed_reload_replaces_and_repeats(spark, odd):
 def test_warehouse_views_equal_the_reports(spark, odd):
     counts = dict(multisource.build_multisource_warehouse(spark, odd, database="lakeyard_t_src").collect())
     assert counts["fact_clubs"] == spark.read.parquet(table_path(odd, "club_ledgers")).count()
-    assert as_rows(spark.table("fact_property_l2").collect()) == as_rows(
+    assert as_rows(spark.table("lakeyard_t_src.fact_property_l2").collect()) == as_rows(
         multisource.property_by_month(spark, odd).collect())
-    assert as_rows(spark.table("events_l1_user_day").collect()) == as_rows(
+    assert as_rows(spark.table("lakeyard_t_src.events_l1_userday").collect()) == as_rows(
         activity.events_user_day(spark, odd).collect())
 
 

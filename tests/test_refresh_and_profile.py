@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeyard.operators.activity import sessions
 from lakeyard.operators.quality import locate_differences
-from lakeyard.plans import order_warehouse, orders, sales_summary, star
+from lakeyard.plans import activity, multisource, order_warehouse, orders, sales_summary, star
 from lakeyard.sources.jdbc import read_jdbc, write_jdbc
 from table_compare import as_rows, duck
 
@@ -104,3 +104,18 @@ def test_a_failed_database_write_keeps_earlier_commits(spark):
 def test_reports_leave_their_files(spark, folder, scratch):
     star.export_monthly_sales_csv(spark, folder, f"{scratch}/monthly")
     assert spark.read.json(f"{scratch}/monthly_row_count").first().row_count == 24
+
+
+def test_views_outlast_the_session_and_follow_reloads(spark, folder, data_root):
+    rows = multisource.warehouse_data_dictionary(spark, os.path.join(data_root, "odd"), "lakeyard_t_views").collect()
+    assert len({r.object_name for r in rows}) == 13
+    multisource.reload_feeds(spark, folder, "lakeyard_t_views")  # other rows, same views
+    expected = {
+        "fact_clubs": multisource.stack_club_ledgers, "fact_clubs_l1": multisource.club_finance_by_date,
+        "fact_clubs_l2": multisource.club_finance_by_year, "fact_property_l1": multisource.property_fact,
+        "fact_property_l2": multisource.property_by_month, "events_l1_userday": activity.events_user_day,
+        "events_l2_userweek": activity.events_user_week}
+    later = spark.newSession()
+    for name, report in expected.items():
+        view, table = later.table(f"lakeyard_t_views.{name}"), report(spark, folder)
+        assert view.dtypes == table.dtypes and as_rows(view.collect()) == as_rows(table.collect()), name
