@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeyard.session import run_folder
+from lakeyard.session import materialize, run_folder
 
 BLOCK_ROWS = 65_536  # rows whose sizes are summed up for the planning
 
@@ -76,7 +76,8 @@ def reshard(spark: SparkSession, path: str, shards: int, folder: str) -> DataFra
         cuts.append({"_file": files.index[old], "shard": new, "until": reached[old]})
     cuts = pd.merge_asof(pd.DataFrame(cuts).sort_values("until"), blocks.sort_values("start")[["_file", "_block", "start"]],
                          left_on="until", right_on="start", by="_file", allow_exact_matches=False)
-    asked = spark.createDataFrame(cuts[["_file", "_block", "start", "until"]])  # one row per transfer
+    # One row per transfer. Written first, so that Spark knows the size when it plans the joins.
+    asked = materialize(spark.createDataFrame(cuts[["_file", "_block", "start", "until"]]), "cuts")
     in_order = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     reach = F.sum("_size").over(in_order) - F.col("_size") / 2
     inside = (sized.join(asked.select("_file", "_block").distinct(), ["_file", "_block"])
@@ -92,8 +93,9 @@ def reshard(spark: SparkSession, path: str, shards: int, folder: str) -> DataFra
     cuts["first_slot"] = cuts.groupby("shard").rows.cumsum() - cuts.rows
 
     whole = set(cuts._file) - set(cuts._file[cuts.moved])
-    ranges = spark.createDataFrame(cuts[~cuts._file.isin(whole)][["_file", "from_row", "to_row", "shard", "first_slot"]],
-                                   "_range_file string, from_row long, to_row long, _shard int, first_slot long")
+    ranges = materialize(spark.createDataFrame(
+        cuts[~cuts._file.isin(whole)][["_file", "from_row", "to_row", "shard", "first_slot"]],
+        "_range_file string, from_row long, to_row long, _shard int, first_slot long"), "ranges")
     parts = []
     if len(whole) < len(files):
         affected = spark.read.parquet(*map(unquote, sorted(set(files.index) - whole))) if whole else spark.read.parquet(path)
@@ -104,7 +106,7 @@ def reshard(spark: SparkSession, path: str, shards: int, folder: str) -> DataFra
          .write.partitionBy("shard").parquet(folder))
         parts.append(spark.read.parquet(folder).select(*kept, "shard", "slot"))
     if whole:
-        places = spark.createDataFrame([(name, own[name]) for name in sorted(whole)], "_file string, shard int")
+        places = materialize(spark.createDataFrame([(name, own[name]) for name in sorted(whole)], "_file string, shard int"), "places")
         parts.append(spark.read.parquet(*map(unquote, sorted(whole))).select(
             *kept, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("slot"))
             .join(places, "_file").select(*kept, "shard", "slot"))
