@@ -257,19 +257,67 @@ def test_elias_fano_finds_every_number():
         assert (sequence.at(np.arange(len(values))) == values).all()
 
 
-def test_language_model_counts_exactly_and_sums_to_one(spark, docs, empty):
-    trained = spark.createDataFrame([("a b a b c",), ("A b c d a b",), (None,)], "text string")
-    trie, counts, totals = language_model.train(trained)
-    name = language_model._store(spark, trie)
-    known = language_model.load(name)
-    vocabulary = np.concatenate([known.words, [np.uint64(1)]])  # the last stands for the rare class
-    for context in known.words:
-        ids = known.ids(np.array([[context, w] for w in vocabulary]).ravel())
-        chances = known.log_probabilities(ids, np.arange(len(ids)) % 2 == 0)[1::2]
-        if context != language_model.END:
-            assert (10 ** chances).sum() == pytest.approx(1.0, abs=0.15)  # contexts of two words share the mass
-    scored = language_model.score(docs, trie, counts, totals)
+def plain_scores(texts, trained):
+    """n_tokens, n_known, train_tokens, base_score and score of each text, by counting in dictionaries."""
+    lower = {i: i + 32 for i in range(65, 91)}
+    tokens = [re.findall(r"[^ \t-\r]+", (t or "").translate(lower)) + [None] for t in texts]
+    learnt = [t for t, yes in zip(tokens, trained) if yes]
+    one, two, three = Counter(), Counter(), Counter()
+    followed, context = Counter(), Counter()
+    for t in learnt:
+        one.update(t)
+        for before, c in zip([None, *t], t):
+            two[before, c] += 1
+            followed[before] += 1
+        for a, b, c in zip([None, *t], t, t[1:]):
+            three[a, b, c] += 1
+            context[a, b] += 1
+    n, pair, triple = one.total(), language_model.PAIR_WEIGHT, language_model.TRIPLE_WEIGHT
+
+    def short(b, c):
+        alone = (one[c] or 1 / language_model.GROUPS) / (n + 1)
+        return (two[b, c] + pair * alone) / (followed[b] + pair)
+
+    for t in tokens:
+        score = math.log10(short(None, t[0])) + sum(
+            math.log10((three[a, b, c] + triple * short(b, c)) / (context[a, b] + triple)) for a, b, c in zip([None, *t], t, t[1:]))
+        yield (len(t), sum(one[c] > 0 for c in t), n, sum(math.log10((one[c] + 1) / (n + len(one) + 1)) for c in t), score)
+
+
+@pytest.mark.parametrize("shard_tokens", [10 ** 6, 100])  # one shard; many, with spread words
+def test_language_model_matches_plain_counts(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(k)}" for k in rng.zipf(1.5, rng.integers(1, 40)) % 90) for _ in range(150)]
+    texts += [None, "", " \n\t", "W1 w2", "w1 W2", "\u00c9t\u00e9 \u65e5\u672c never\u00a0split", "w1 " * 3_000, texts[0], texts[0]]
+    trained = [i % 4 != 1 for i in range(len(texts))]
+    rows = spark.createDataFrame([(i, t, y, "kept") for i, (t, y) in enumerate(zip(texts, trained))],
+                                 "doc_id long, text string, learn boolean, score string").repartition(3)
+    found = {r.doc_id: r for r in language_model.score(rows, F.col("learn")).collect()}
+    assert len(found) == len(texts)
+    for i, (n_tokens, n_known, n, base, score) in enumerate(plain_scores(texts, trained)):
+        r = found[i]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (n_tokens, n_known, n)
+        assert r.base_score == pytest.approx(base, abs=1e-6)
+        assert r.score == pytest.approx(score, abs=0.02 * n_tokens)  # values are rounded
+
+
+def test_language_model_keeps_rare_phrases_however_large_the_corpus(spark):
+    """A phrase read once in training stays likelier than the same words in another order."""
+    rng = np.random.default_rng(6)
+    phrase, other = "amber badger climbs distant elms", "elms climbs amber distant badger"
+    for size in (200, 20_000):
+        filler = [" ".join(f"f{k}" for k in rng.integers(0, 5_000, 30)) for _ in range(size)]
+        rows = spark.createDataFrame([(i, t) for i, t in enumerate([phrase, other, phrase, *filler])], "doc_id long, text string")
+        first, second = (r.score for r in language_model.score(rows, F.col("doc_id") > 1).where("doc_id < 2").orderBy("doc_id").collect())
+        assert first > second + 3
+
+
+def test_language_model_survives_odd_rows(docs, empty):
+    scored = language_model.score(docs, F.col("doc_id") != 5)
+    assert scored.columns[:4] == ["doc_id", "source", "n_chars", "document"]
     assert scored.count() == docs.count() and scored.where("score IS NULL OR score > 0").count() == 0
     assert scored.where("doc_id = 3").first().n_tokens == 1
-    assert language_model.score(empty, trie, counts, totals).count() == 0
-    language_model.train(empty)
+    untrained = language_model.score(docs, F.lit(False))
+    assert untrained.where("score IS NULL OR n_known > 0").count() == 0
+    assert language_model.score(empty, F.lit(True)).count() == 0
