@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeyard.functions.dates import week_start
@@ -41,29 +41,38 @@ def event_funnel(events: DataFrame, steps: Sequence[str], user: str = "user_id",
     """Users reaching each step of an ordered funnel.
 
     Step 1 is reached at a user's earliest event named ``steps[0]``; step k at
-    the earliest event named ``steps[k-1]`` strictly after step k-1 was
-    reached. Each step is a join of that step's events to the per-user time of
-    the previous step, followed by a per-user minimum (combined map-side; a
-    skewed user in the join is split by adaptive execution), so no user's
-    events are gathered in one place. Each step's per-user times are
-    written once under the session's checkpoint folder, so every step scans
-    the events once instead of recomputing the steps before it.
+    the earliest event named ``steps[k-1]`` strictly after step k-1 was reached.
+
+    The events are read and shuffled once, by user and hour, so that no task
+    gathers a very active user. One pass in time order tells for each hour how
+    far it takes a user who enters it with 0, 1, 2, ... steps done. A user's hours
+    are then chained, one small row each.
     """
-    from lakeyard.session import materialize
-    ev = events.where(F.col(user).isNotNull() & F.col(name).isin(list(steps))).select(
-        F.col(user).alias("_u"), F.col(ts).alias("_t"), F.col(name).alias("_n"))
-    reached = materialize(ev.where(F.col("_n") == steps[0]).groupBy("_u").agg(F.min("_t").alias("_at")), "step1")
-    counts = [reached.agg(F.count("*").alias("users")).select(F.lit(1).alias("step"), "users")]
-    for k, step in enumerate(steps[1:], start=2):
-        cand = ev.where(F.col("_n") == step).join(reached, "_u").where(F.col("_t") > F.col("_at"))
-        reached = materialize(cand.groupBy("_u").agg(F.min("_t").alias("_at")), f"step{k}")
-        counts.append(reached.agg(F.count("*").alias("users")).select(F.lit(k).alias("step"), "users"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    names = F.element_at(F.array(*[F.lit(s) for s in steps]), F.col("step"))
-    return out.select(F.col("step").cast("int"), names.alias("step_name"),
-                      F.col("users").cast("bigint")).orderBy("step")
+    hour = ["_u", "_day", "_hour"]
+    so_far = Window.partitionBy(*hour).orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull() & F.col(name).isin(list(steps))).select(
+        F.col(user).alias("_u"), F.to_date(ts).alias("_day"), F.hour(ts).alias("_hour"), F.col(ts).alias("_t"),
+        F.col(name).alias("_n"))
+    # _at_i_k: when step k is reached in this hour by a user who enters it with i steps done.
+    for ahead in range(1, len(steps) + 1):
+        reached = {}
+        for done in range(len(steps) - ahead + 1):
+            k = done + ahead
+            next_step = F.col("_n") == steps[k - 1]
+            if ahead > 1:
+                next_step &= F.col("_t") > F.col(f"_at_{done}_{k - 1}")
+            reached[f"_at_{done}_{k}"] = F.min(F.when(next_step, F.col("_t"))).over(so_far)
+        ev = ev.withColumns(reached)
+    leaves_with = F.array(*(
+        F.lit(done) + sum((F.count(f"_at_{done}_{k}") > 0).cast("int") for k in range(done + 1, len(steps) + 1))
+        for done in range(len(steps))), F.lit(len(steps)))
+    hours = ev.groupBy(*hour).agg(leaves_with.alias("_after"))
+    users = hours.groupBy("_u").agg(F.array_sort(F.collect_list(F.struct("_day", "_hour", "_after"))).alias("_hours")).select(
+        F.aggregate("_hours", F.lit(0), lambda done, h: F.element_at(h["_after"], done + 1)).alias("_done"))
+    counts = users.agg(F.array(*(
+        F.struct(F.lit(k).alias("step"), F.lit(step).alias("step_name"), F.count_if(F.col("_done") >= k).alias("users"))
+        for k, step in enumerate(steps, start=1))).alias("_steps"))
+    return counts.select(F.inline("_steps")).orderBy("step")
 
 
 def sessions(events: DataFrame, user: str, ts: str, pause: str, measures: Mapping[str, Column]) -> DataFrame:

@@ -4,6 +4,7 @@ values worked out by hand."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -110,6 +111,27 @@ def test_funnel_needs_steps_in_time_order(spark):
     assert [r["users"] for r in out.collect()] == [3, 1, 1, 1]
 
 
+@pytest.mark.parametrize("steps", [["open", "view", "buy"], ["open", "view", "open", "buy"], ["open"]])
+def test_funnel_matches_a_walk_over_each_users_events(spark, steps):
+    # Made-up users with few or thousands of events, many at the same moment, around hour and day ends.
+    rng = random.Random(5)
+    start = dt.datetime(2024, 2, 28, 21)
+    rows = [(user, start + dt.timedelta(minutes=rng.randrange(0, 400, 10)), rng.choice(["open", "view", "buy", "other"]))
+            for user in range(300) for _ in range(3_000 if user == 7 else rng.randrange(9))]
+    reached = [0] * len(steps)
+    for user in range(300):
+        at = dt.datetime.min
+        for k, step in enumerate(steps):
+            later = [t for u, t, n in rows if u == user and n == step and t > at]
+            if not later:
+                break
+            at, reached[k] = min(later), reached[k] + 1
+    out = act.event_funnel(spark.createDataFrame(rows, EVENTS), steps).collect()
+    assert [tuple(r) for r in out] == list(zip(range(1, len(steps) + 1), steps, reached))
+    none = act.event_funnel(spark.createDataFrame([], EVENTS), steps).collect()
+    assert [r["users"] for r in none] == [0] * len(steps)
+
+
 def test_rollup_and_cube_of_one_row_and_of_none(spark):
     one = spark.createDataFrame([("X", "R", "S", Decimal("1.00"))], "a string, b string, c string, v decimal(14,2)")
     assert subtotals(one, ["a", "b", "c"], {"t": "v"}, "rollup").count() == 4

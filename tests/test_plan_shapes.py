@@ -85,3 +85,8 @@ def test_fact_scan_reads_only_the_columns_a_report_uses(spark, data_root):
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert "ReadSchema: struct<product_id:bigint,quantity:int,sales_amount:decimal(14,2)>" in schemas
     assert not any("cost_amount" in s or "customer_id" in s for s in schemas)
+
+
+def test_funnel_reads_the_events_once(spark, data_root):
+    tree = plan_tree(activity.event_funnel(spark, os.path.join(data_root, "sf0.001")))
+    assert tree.count("Scan parquet") == 1 and "Join" not in tree
