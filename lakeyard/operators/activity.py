@@ -113,3 +113,17 @@ def time_bucket_batches(events: DataFrame, ts: str = "received_at", width_second
     return out.select("batch_id", start.alias("batch_start"),
                       (start + F.make_dt_interval(secs=F.lit(width_seconds))).alias("batch_end"),
                       "n_rows", "n_users", "min_event_time", "max_event_time")
+
+
+def late_arrivals(arrived: DataFrame, reported: DataFrame) -> DataFrame:
+    """Rows that came too late for their load batch.
+
+    Both inputs have a row per batch (``batch_id``, ``n_rows``): ``arrived`` counts
+    all rows that are there now, ``reported`` those counted when the batch closed.
+    Gives every batch up to the last reported one, also those whose rows all came late."""
+    last = reported.agg(F.max("batch_id")).first()[0]
+    counted = reported.select("batch_id", F.col("n_rows").alias("n_reported"))
+    n_reported = F.coalesce("n_reported", F.lit(0))
+    return (arrived.where(F.col("batch_id") <= F.lit(last)).join(counted, "batch_id", "left")
+            .select("batch_id", "batch_start", F.col("n_rows").alias("n_arrived"), n_reported.alias("n_reported"),
+                    (F.col("n_rows") - n_reported).alias("n_late")))

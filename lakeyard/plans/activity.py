@@ -250,6 +250,20 @@ def stream_time_bucket_batches(spark: SparkSession, folder: str, root: str | Non
                    "n_users bigint, min_event_time timestamp_ntz, max_event_time timestamp_ntz")
 
 
+STREAM_LATE_ARRIVALS_SQL = f"""
+SELECT batch_id, batch_start, n_rows AS n_arrived, n_rows AS n_reported, 0 AS n_late
+FROM ({STREAM_TIME_BUCKET_BATCHES_SQL}) closed
+"""
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """How many events each closed load batch missed because they came after
+    it had been reported. A first run over all events misses none."""
+    reported = stream_time_bucket_batches(spark, folder, root)
+    return conform(act.late_arrivals(time_bucket_batches(spark, folder), reported),
+                   "batch_id bigint, batch_start timestamp_ntz, n_arrived bigint, n_reported bigint, n_late bigint")
+
+
 USER_SESSIONS_SQL = """
 WITH e AS (
   SELECT DISTINCT ON (event_id) user_id, event_time,

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Most files that one micro-batch of a stream reads unless the caller says otherwise.
+FILES_PER_BATCH = 256
 # Declared schemas of the raw inputs, as Spark DDL.
 RAW_SCHEMAS: dict[str, str] = {
     "fact_sales": (
@@ -71,7 +73,8 @@ def read_stream_table(spark: SparkSession, folder: str, name: str,
 
 def read_stream_files(spark: SparkSession, path: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files at ``path`` (a folder, or a single file) as a stream.
+    """Parquet files at ``path`` (a folder, or a single file) as a stream, by default
+    ``FILES_PER_BATCH`` files a micro-batch, so that a backlog is worked off in steps.
 
     The last path segment is given as a one-choice glob (``{name}``), which
     matches exactly that file or folder; a plain path would be taken as the
@@ -79,7 +82,5 @@ def read_stream_files(spark: SparkSession, path: str, schema: str,
     parent, _, last = path.rstrip("/").rpartition("/")
     if not any(ch in last for ch in "{}[]*?"):
         path = f"{parent}/{{{last}}}"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH)).parquet(path))

@@ -28,8 +28,7 @@ ORDER_IMAGE_DDL = ("order_id bigint, customer_id bigint, amount decimal(10,2), s
                    "updated_at string")
 CUSTOMER_IMAGE_DDL = "customer_id bigint, name string, city string, updated_at string"
 TOPICS = {"orders": "retaildb.source.orders", "customers": "retaildb.source.customers"}
-# Most files, or Kafka records, that one micro-batch reads unless the caller says otherwise.
-FILES_PER_BATCH = 256
+# Most Kafka records that one micro-batch reads unless the caller says otherwise.
 RECORDS_PER_BATCH = 20_000_000
 # Current-state tables kept from each topic: key, attributes, image schema.
 STATE_TABLES = {
@@ -62,7 +61,7 @@ def read_change_stream(spark: SparkSession, source: str, topics: list[str] | Non
         raw = reader.option("maxOffsetsPerTrigger", str(max_per_trigger or RECORDS_PER_BATCH)).load()
         return raw.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"), "timestamp")
-    stream = read_stream_files(spark, source, CHANGE_RECORD_DDL, max_per_trigger or FILES_PER_BATCH)
+    stream = read_stream_files(spark, source, CHANGE_RECORD_DDL, max_per_trigger)
     return stream.where(F.col("topic").isin(topics)) if topics else stream
 
 

@@ -3,6 +3,7 @@ results equal the batch ones."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -133,3 +134,19 @@ def test_order_value_follows_single_changes(spark, data_root, scratch):
     whole = sc.order_value(after.table("orders"), after.table("customers"))
     kept = after.table("cells").where("orders > 0").withColumn("total_amount", F.expr("if(amounts > 0, total_amount, NULL)"))
     assert as_rows(kept.collect()) == as_rows(whole.collect())
+
+
+def test_late_events_are_counted(spark, scratch):
+    """Made-up events in three files, the last with two rows for long closed batches."""
+    schema = "event_id bigint, user_id bigint, event_time timestamp_ntz, received_at timestamp_ntz"
+    files = [["09:01", "09:02", "09:06"], ["11:00"], ["09:03", "09:31", "13:00"]]
+    root, number = f"{scratch}/stream", 0
+    for times in files:
+        rows = [(number + i, 1, dt.datetime.fromisoformat(f"2024-01-01 {t}"), dt.datetime.fromisoformat(f"2024-01-01 {t}"))
+                for i, t in enumerate(times)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/app_events.parquet")
+        activity.stream_time_bucket_batches(spark, scratch, root)
+        number += len(rows)
+    found = activity.stream_late_arrivals(spark, scratch, root).orderBy("batch_id").collect()
+    assert [(f"{r.batch_start:%H:%M}", r.n_arrived, r.n_reported, r.n_late) for r in found] == [
+        ("09:00", 3, 2, 1), ("09:05", 1, 1, 0), ("09:30", 1, 0, 1), ("11:00", 1, 1, 0)]
