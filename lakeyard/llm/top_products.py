@@ -90,23 +90,30 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     # The fullest level holds the first bucket of each dimension.
     first = buckets.join(levels.groupBy("dimension").agg(F.max_by("level", "count").alias("level")),
                          ["dimension", "level"]).where("part = 0")
-    start = _search(bucketed, asked.withColumn("floor", F.lit(float("-inf"))), first, blocks, k)
+    start = _search(bucketed, asked.withColumn("floor", F.lit(float("-inf"))), first, k)
     floors = start.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("found"))
     informed = asked.join(floors, "query_id", "left").withColumn(
         "floor", F.when(F.col("found") >= k, F.col("least").cast("double")).otherwise(float("-inf"))).drop("least", "found")
     rest = buckets.join(first, ["dimension", "level", "part"], "left_anti")
-    hits = start.union(_search(bucketed, informed, rest, blocks, k))
+    hits = start.union(_search(bucketed, informed, rest, k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 
-def _search(bucketed: DataFrame, asked: DataFrame, buckets: DataFrame, blocks: int, k: int) -> DataFrame:
-    """Compare each block of queries with each of ``buckets``, one task at a time."""
+def _search(bucketed: DataFrame, asked: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
+    """Compare each block of queries with those of ``buckets`` that can still win, one
+    task at a time. Neither a query nor a copy of a vector is sent elsewhere."""
     key = ["dimension", "level", "part", "block"]
     met = F.broadcast(buckets)  # one row per bucket
-    sides = (bucketed.join(met, key[:3]).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-             asked.join(met, "dimension"))
+    longest = F.exp((F.col("level") + 1) / 10) * (1 + SLACK)  # of any vector in the level
+    size = F.sqrt(F.aggregate("query", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
+    # The length that a vector needs to reach the query's floor.
+    needing = asked.withColumn("needed", F.when(F.col("floor") <= 0, 0.0).when(size > 0, F.col("floor") / size).otherwise(
+        float("inf")))
+    wanted = needing.groupBy("dimension", "block").agg(F.min("needed").alias("needed"))  # a row per QUERY_ROWS queries
+    sides = (bucketed.join(met, key[:3]).join(F.broadcast(wanted), "dimension").where(F.col("needed") <= longest),
+             needing.join(met, "dimension").where(F.col("needed") <= longest))
 
     def compared(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         hits = []
