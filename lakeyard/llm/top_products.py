@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeyard.session import materialize
+
 BUCKET_ROWS = 8_192  # vectors compared at a time
 QUERY_ROWS = 4_096  # queries compared at a time
 FOCUS = 3  # largest coordinates of a query that are tried for pruning
@@ -90,7 +92,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     # The fullest level holds the first bucket of each dimension.
     first = buckets.join(levels.groupBy("dimension").agg(F.max_by("level", "count").alias("level")),
                          ["dimension", "level"]).where("part = 0")
-    start = _search(bucketed, asked.withColumn("floor", F.lit(float("-inf"))), first, k)
+    start = materialize(_search(bucketed, asked.withColumn("floor", F.lit(float("-inf"))), first, k), "first-hits")
     floors = start.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("found"))
     informed = asked.join(floors, "query_id", "left").withColumn(
         "floor", F.when(F.col("found") >= k, F.col("least").cast("double")).otherwise(float("-inf"))).drop("least", "found")
