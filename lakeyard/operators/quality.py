@@ -123,23 +123,27 @@ def schema_drift(actual: Mapping[str, Sequence[str]], expected: Mapping[str, Seq
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: Spark type name, null count, exact distinct count of
     non-null values, and minimum and maximum (in the column's own order)
-    rendered as text. All counts come from a single aggregation pass; the
-    distinct counts are planned by Spark as one expanded aggregation."""
+    rendered as text.
+
+    Nulls, minimum and maximum come from one pass over the table. Each column's
+    distinct values are counted apart from the others, so that a task holds
+    values of one column only, each once, and a columnar table is still read
+    about once. ``df`` should therefore be a stored table."""
     fields = df.schema.fields
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}"),
-                 F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
     one = df.agg(*aggs)
     rendered = []
     for i, f in enumerate(fields):
         lo = _render_value(F.col(f"lo{i}"), f.dataType)
         hi = _render_value(F.col(f"hi{i}"), f.dataType)
+        values = df.select(F.col(f"`{f.name}`").alias("value")).where(F.col("value").isNotNull()).distinct()
         rendered.append(F.struct(F.lit(f.name).alias("column_name"),
                                  F.lit(f.dataType.simpleString()).alias("data_type"),
                                  F.col(f"n{i}").cast("bigint").alias("null_count"),
-                                 F.col(f"d{i}").cast("bigint").alias("distinct_count"),
+                                 values.agg(F.count("*")).scalar().alias("distinct_count"),
                                  lo.alias("min_value"), hi.alias("max_value")))
     return one.select(F.explode(F.array(*rendered)).alias("r")).select("r.*")
 

@@ -90,3 +90,8 @@ def test_fact_scan_reads_only_the_columns_a_report_uses(spark, data_root):
 def test_funnel_reads_the_events_once(spark, data_root):
     tree = plan_tree(activity.event_funnel(spark, os.path.join(data_root, "sf0.001")))
     assert tree.count("Scan parquet") == 1 and "Join" not in tree
+
+
+def test_column_profile_copies_no_rows(spark, data_root):
+    # Several distinct counts in one aggregation would copy and sort every row once per column.
+    assert "Expand" not in plan_text(orders.profile_columns(spark, os.path.join(data_root, "sf0.001")))
