@@ -35,6 +35,7 @@ from lakeyard.llm.columns import in_slices
 WORDS = re.compile(r" *[^ \n]+|\n| +")
 REMEMBERED = 150_000  # words whose solution a task keeps
 SHORT = 48  # words up to this length are solved many at a time
+TOGETHER = 5_000  # words solved at a time
 KEPT_LENGTH = 1_000  # longer words are solved each time
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,6 +67,7 @@ class Segmenter:
         self.hashed_ids, self.hashed_costs = np.array(list(self.edges.values())).reshape(-1, 2)[order].T
         self.maybe = np.zeros(1 << 22, dtype=bool)
         self.maybe[self.hashes >> np.uint64(42)] = True
+        self.powers = np.cumprod(np.full(self.longest + 1, SPREAD)) * np.uint64(pow(int(SPREAD), -1, 1 << 64))
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -108,50 +110,58 @@ class Segmenter:
         return least, second, back
 
     def solve_many(self, words: set[str]) -> None:
-        """``solve`` for many short words, one array operation for all of a length."""
-        new = words - self.solved.keys()
+        """``solve`` for many short words at once."""
+        new = sorted(w for w in words - self.solved.keys() if len(w) <= SHORT)
         if len(self.solved) + len(new) > REMEMBERED:
-            self.solved.clear()
-            new = words
-        by_length: dict[int, list[str]] = {}
-        for word in new:
-            if len(word) <= SHORT:
-                by_length.setdefault(len(word), []).append(word)
-        for n, group in by_length.items():
-            for start in range(0, len(group), 20_000):
-                self._solve_equal_lengths(group[start:start + 20_000], n)
-
-    def _solve_equal_lengths(self, words: list[str], n: int) -> None:
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "replace"), "<u4").reshape(-1, n).T.astype(np.uint64)
-        count = len(words)
-        least, second = np.full((n + 1, count), np.inf), np.full((n + 1, count), np.inf)
-        back, piece = np.zeros((n + 1, count), np.int32), np.full((n + 1, count), -1, np.int32)
+            self.solved = {w: self.solved[w] for w in words & self.solved.keys()}
+        for start in range(0, len(new), TOGETHER):
+            self._solve_sorted(new[start:start + TOGETHER])
+
+    def _solve_sorted(self, words: list[str]) -> None:
+        """The forward pass for sorted words, one array operation for all words at a
+        position. What it finds there depends on the letters before only, so words
+        that begin alike, which are neighbours, share the work."""
+        count, lengths = len(words), np.fromiter(map(len, words), np.int64, len(words))
+        width, everyone = int(lengths.max()), np.arange(count)
+        codes = np.zeros((count, width), np.uint64)  # 0 is past the word's end
+        codes[np.arange(width) < lengths[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "replace"), "<u4") + np.uint64(1)
+        codes = np.ascontiguousarray(codes.T)
+        hashes = np.zeros((width + 1, count), np.uint64)  # of each word's first letters
+        least, second = np.full((width + 1, count), np.inf), np.full((width + 1, count), np.inf)
+        back, piece = np.zeros((width + 1, count), np.int32), np.full((width + 1, count), -1, np.int32)
         least[0] = 0.0
-        for start in range(n):
-            hashed = np.zeros(count, np.uint64)
-            for end in range(start + 1, min(n, start + self.longest) + 1):
-                hashed = (hashed + codes[end - 1] + np.uint64(1)) * SPREAD
-                at = np.flatnonzero(self.maybe[hashed >> np.uint64(42)])
-                found = np.minimum(np.searchsorted(self.hashes, hashed[at]), len(self.hashes) - 1)
-                real = self.hashes[found] == hashed[at]
-                at, found = at[real], found[real]
-                if len(at):
-                    cost = self.hashed_costs[found]
-                    total, known = least[start, at] + cost, least[end, at]
-                    second[end, at] = np.minimum(np.minimum(second[end, at], second[start, at] + cost), np.maximum(known, total))
-                    better = total < known
-                    at = at[better]
-                    least[end, at], back[end, at], piece[end, at] = total[better], start, self.hashed_ids[found[better]]
-        everyone, end, steps = np.arange(count), np.full(count, n), []
+        differs = everyone == 0  # from the word before, up to the position
+        for end in range(1, width + 1):
+            letter = codes[end - 1]
+            hashes[end] = (hashes[end - 1] + letter) * SPREAD
+            differs[1:] |= letter[1:] != letter[:-1]
+            first = differs & (letter > 0)
+            rows, same = np.flatnonzero(first), np.cumsum(first) - 1
+            begin = max(0, end - self.longest)
+            parts = hashes[end, rows] - hashes[begin:end].take(rows, axis=1) * self.powers[end - begin:0:-1, None]
+            at = np.flatnonzero(self.maybe[parts >> np.uint64(42)])
+            hashed = parts.ravel()[at]
+            found = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
+            real = self.hashes[found] == hashed
+            at, found = at[real], found[real]
+            cost, used = np.full(parts.shape, np.inf), np.full(parts.shape, -1, np.int32)
+            cost.ravel()[at], used.ravel()[at] = self.hashed_costs[found], self.hashed_ids[found]
+            total, columns = least[begin:end].take(rows, axis=1) + cost, np.arange(len(rows))
+            best = total.argmin(axis=0), columns
+            least[end], back[end], piece[end] = total[best][same], (best[0] + begin)[same], used[best][same]
+            total[best] = np.inf
+            second[end] = np.minimum(total, second[begin:end].take(rows, axis=1) + cost).min(axis=0)[same]
+        end, steps = lengths, []
+        least, second = least[lengths, everyone], second[lengths, everyone]
         while end.any():
             steps.append(piece[end, everyone])
             end = back[end, everyone]
         ids = np.stack(steps[::-1], axis=1)
         flat, ends = ids[ids >= 0].astype("<i4").tobytes(), 4 * np.cumsum((ids >= 0).sum(axis=1))
-        whole = np.isfinite(least[n])  # the rest hold characters without a piece
+        whole = np.isfinite(least)  # the rest hold characters without a piece
         begin = 0
-        for word, stop, cost, gap, ok in zip(words, ends.tolist(), least[n].tolist(), (
-                second[n] - np.where(whole, least[n], 0)).tolist(), whole.tolist()):
+        for word, stop, cost, gap, ok in zip(words, ends.tolist(), least.tolist(), (
+                second - np.where(whole, least, 0)).tolist(), whole.tolist()):
             if ok:
                 self.solved[word] = flat[begin:stop], cost, gap
             begin = stop
@@ -225,11 +235,13 @@ class Segmenter:
     def segment(self, words: list[str], n_best: int) -> tuple[bytes, float, list[dict]]:
         """The best ids (packed), their cost, and up to ``n_best - 1`` runners-up
         as edits of the best. Without words there are no ids and no runners-up."""
-        solved = [self.solved.get(w) or self.solve(w) for w in words]
+        solved = list(map(self.solved.get, words))
+        if None in solved:
+            solved = [found or self.solve(w) for found, w in zip(solved, words)]
         packed, costs, gaps = zip(*solved) if solved else ((), (), ())
         cost = sum(costs)
         # Only words with one of the smallest gaps can differ in the n best.
-        close = [i for i in heapq.nsmallest(n_best - 1, range(len(gaps)), key=gaps.__getitem__) if gaps[i] < math.inf]
+        close = [i for i in np.argsort(gaps, kind="stable")[:n_best - 1].tolist() if gaps[i] < math.inf]
         ranked: list[tuple[float, tuple]] = [(0.0, ())]
         for i in close:
             choices = [(more - costs[i], ids) for more, ids in self.best_of(words[i], n_best)]

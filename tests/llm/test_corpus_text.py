@@ -164,6 +164,22 @@ def test_best_segmentations_match_enumeration(pieces, text):
         assert tuple(ids) in {i for _, i in _all_segmentations(segmenter, " " + text)}
 
 
+def test_words_solved_together_match_words_solved_alone(pieces):
+    together, alone = segmentation.Segmenter(pieces), segmentation.Segmenter(pieces)
+    words = {" the", " then", " thenceforth", " th", "t", " worthless", "ééé", "x" * 48, "  a", " naïve"}
+    together.solve_many(words)
+    assert together.solved == {w: alone.solve(w) for w in words}
+
+
+def test_known_words_are_not_solved_again_when_the_memory_is_full(pieces, monkeypatch):
+    monkeypatch.setattr(segmentation, "REMEMBERED", 3)
+    segmenter = segmentation.Segmenter(pieces)
+    segmenter.solve_many({" the", " cat"})
+    known = segmenter.solved[" the"]
+    segmenter.solve_many({" the", " dog", " sat"})
+    assert segmenter.solved[" the"] is known and " cat" not in segmenter.solved
+
+
 def test_encoding_decodes_to_the_same_text(docs, empty):
     encoded = segmentation.encode_documents(docs).select("doc_id", "ids", "decodes").collect()
     assert all(r.decodes if r.ids is not None else r.decodes is None for r in encoded)
